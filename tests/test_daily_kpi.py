@@ -1,0 +1,10 @@
+from conftest import assert_same_rows, duck_frame, sf_dir
+
+from kpiflow.plans import daily
+from kpiflow.plans.reference_sql import load_sql
+
+
+def test_daily_video_kpi_matches_reference_sql(spark):
+    folder = sf_dir("sf0.01")
+    got = daily.daily_video_kpi(spark, folder)
+    assert_same_rows(got, duck_frame(load_sql("daily_video_kpi"), folder))
