@@ -93,3 +93,15 @@ def previous_month_id(run_date) -> int:
     d = as_date(run_date)
     y, m = (d.year, d.month - 1) if d.month > 1 else (d.year - 1, 12)
     return y * 100 + m
+
+
+def month_start_date(mid: int) -> _dt.date:
+    """First day of a yyyymm month id, as a Python date."""
+    return _dt.date(mid // 100, mid % 100, 1)
+
+
+def month_end_date(mid: int) -> _dt.date:
+    """Last day of a yyyymm month id, as a Python date."""
+    y, m = mid // 100, mid % 100
+    nxt = _dt.date(y + (m == 12), m % 12 + 1, 1)
+    return nxt - _dt.timedelta(days=1)

@@ -17,7 +17,7 @@ def _col(c) -> Column:
 def iso_date_or_null(text) -> Column:
     """Date of a trimmed ``yyyy-mm-dd`` text that names a real calendar day, else NULL."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def month_label_id(label) -> Column:

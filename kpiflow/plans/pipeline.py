@@ -50,23 +50,41 @@ def scope_column(scopes: tuple[RuleScope, ...]) -> tuple[Column, bool]:
     return F.filter(names, lambda x: x.isNotNull()), True
 
 
-def rule_rows(tables: Tables, scopes: tuple[RuleScope, ...] = WAREHOUSE_SCOPE, *,
-              hits: DataFrame | None = None, exclusions: Exclusions = DEFAULT_EXCLUSIONS,
-              broadcast_catalog: bool | None = None) -> DataFrame:
-    """Row-level rule view: one row per joined hit row and scope, repeats kept.
-
-    The worksheets are read once and checked before any data is touched; a
-    missing or unusable rule raises :class:`~kpiflow.operators.rules.RuleError`.
-    ``hits`` may be a streaming DataFrame; the catalog and sheet stay static.
-    """
+def joined_hits(tables: Tables, scopes: tuple[RuleScope, ...], hits: DataFrame | None = None,
+                exclusions: Exclusions = DEFAULT_EXCLUSIONS,
+                broadcast_catalog: bool | None = None) -> DataFrame:
+    """Wanted hits of the scopes' feeds, left-joined to the catalog."""
     hits = tables.hits() if hits is None else hits
     feeds = sorted({f for s in scopes for f in s.feeds})
     kept = drop_unwanted_traffic(hits.where(F.col("feed").isin(*feeds)), exclusions)
-    joined = attach_catalog(kept, tables.catalog(), broadcast=broadcast_catalog)
+    return attach_catalog(kept, tables.catalog(), broadcast=broadcast_catalog)
+
 
+def load_rule_sheets(tables: Tables, scopes: tuple[RuleScope, ...]) -> dict:
+    """Read the scopes' worksheets once and check every rule at its stage.
+
+    Raises :class:`~kpiflow.operators.rules.RuleError` naming each missing
+    or unusable rule, before any data is touched.
+    """
     sheets = fetch_worksheets(tables.rules(), sorted({s.worksheet for s in scopes}))
+    schema = joined_hits(tables, scopes, broadcast_catalog=True).schema
     for ws, rules in sheets.items():
-        require_usable(tables.spark, ws, rules, joined.schema)
+        require_usable(tables.spark, ws, rules, schema)
+    return sheets
+
+
+def rule_rows(tables: Tables, scopes: tuple[RuleScope, ...] = WAREHOUSE_SCOPE, *,
+              hits: DataFrame | None = None, exclusions: Exclusions = DEFAULT_EXCLUSIONS,
+              broadcast_catalog: bool | None = None, sheets: dict | None = None) -> DataFrame:
+    """Row-level rule view: one row per joined hit row and scope, repeats kept.
+
+    ``sheets`` are rules already read by :func:`load_rule_sheets`; without
+    them the worksheets are read and checked here. ``hits`` may be a
+    streaming DataFrame; the catalog and sheet stay static.
+    """
+    joined = joined_hits(tables, scopes, hits, exclusions, broadcast_catalog)
+    if sheets is None:
+        sheets = load_rule_sheets(tables, scopes)
 
     scope_expr, fan_out = scope_column(scopes)
     if fan_out:
