@@ -14,8 +14,11 @@ from kpiflow.functions.dates import MICROS_PER_DAY
 
 
 def _cut(df: DataFrame, part_cols, start_col: str, end_col: str, gap_micros: int) -> DataFrame:
-    w = Window.partitionBy(*part_cols).orderBy(start_col, end_col)
-    prev_end = F.lag(F.unix_micros(F.col(end_col))).over(w)
+    """Number runs of intervals (ordered by start) whose gap to the furthest
+    end seen so far is at most ``gap_micros``."""
+    before = Window.partitionBy(*part_cols).orderBy(start_col, end_col) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    prev_end = F.max(F.unix_micros(F.col(end_col))).over(before)
     gap = F.unix_micros(F.col(start_col)) - prev_end
     is_new = F.when(prev_end.isNull() | (gap > F.lit(gap_micros)), 1).otherwise(0)
     run = Window.partitionBy(*part_cols).orderBy(start_col, end_col) \
@@ -41,6 +44,18 @@ def sessionize(events: DataFrame, user: str, ts: str, measures: dict[str, str],
              .agg(F.min("_ts").alias("_start"), F.max("_ts").alias("_end"),
                   F.count(F.lit(1)).alias("hits"),
                   *[F.sum(name).alias(name) for name in measures]))
+    return stitch_fragments(frags, user, gap_minutes, tuple(measures))
+
+
+def stitch_fragments(frags: DataFrame, user: str, gap_minutes: int = 30,
+                     measures: tuple[str, ...] = ("starts", "watch_sec")) -> DataFrame:
+    """Merge session fragments (``_start``, ``_end``, ``hits`` and summed
+    measures) of each user whose gaps are at most ``gap_minutes``.
+
+    Fragments may overlap or nest; sums skip NULLs and stay NULL when every
+    fragment's sum is NULL.
+    """
+    gap = gap_minutes * 60 * 1_000_000
     stitched = _cut(frags, [user], "_start", "_end", gap)
     return (stitched.groupBy(user, "_sid")
             .agg(F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),

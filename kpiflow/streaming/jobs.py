@@ -1,30 +1,389 @@
-"""Streaming jobs (being written)."""
+"""Structured Streaming versions of the KPI jobs.
 
-def stream_daily_kpi_upsert(spark, source_dir):
-    raise NotImplementedError
+Each job reads the hit stream, keeps its progress in a checkpoint folder
+and updates partitioned parquet tables from ``foreachBatch``. Nothing is
+dropped for lateness: stateful aggregations keep one state row per output
+group (not per hit), and late hits update the groups they belong to.
+Every ``run_*`` function processes what is available and returns the
+output table; the ``(spark, source_dir)`` functions run one job over a
+folder's ``video_hits`` into a fresh work folder.
+"""
 
+from __future__ import annotations
 
-def stream_dedup_hits(spark, source_dir):
-    raise NotImplementedError
+import datetime as _dt
+import os
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-def stream_late_hits_quarantine(spark, source_dir):
-    raise NotImplementedError
+from kpiflow.functions.dates import month_id, utc_midnight
+from kpiflow.operators.dedup import first_by_time
+from kpiflow.operators.measures import DAILY_KEYS, RULE_KEYS, minutes, string_keys
+from kpiflow.operators.sessions import stitch_fragments
+from kpiflow.plans.loads import DAILY_KPI_SCHEMA
+from kpiflow.plans.pipeline import TITLE_SCOPES, WAREHOUSE_SCOPE, rule_rows
+from kpiflow.session import new_work_dir
+from kpiflow.sources.sinks import overwrite_partitions, read_partitioned, read_table_or_none
+from kpiflow.sources.tables import VIDEO_HITS, Tables, table_path
+from kpiflow.streaming.source import (hit_stream, run_to_completion, stream_folder_of,
+                                      upsert_partitions, utc_day)
 
+VIDEO_FIELDS = {f.name: f for f in VIDEO_HITS.fields}
 
-def stream_mtd_by_title(spark, source_dir):
-    raise NotImplementedError
+# How far back (days of arrival) a redelivered hit is looked for. Redeliveries
+# arrive within hours; a week leaves ample margin while keeping the lookup
+# to a bounded number of arrival-day partitions.
+DEFAULT_REDELIVERY_DAYS = 7
 
 
-def stream_freshness_monitor(spark, source_dir):
-    raise NotImplementedError
+def _stream(spark: SparkSession, hits_path: str, max_files: int | None = None) -> DataFrame:
+    folder, pattern = stream_folder_of(hits_path)
+    return hit_stream(spark, folder, pattern, max_files)
 
 
-def stream_hourly_starts(spark, source_dir):
-    raise NotImplementedError
+# ---------------------------------------------------------------- daily KPI upsert
 
+def run_daily_kpi_upsert(tables: Tables, hits_path: str, work_dir: str,
+                         max_files: int | None = None) -> DataFrame:
+    """Keep the daily KPI table current from the hit stream.
 
-def stream_viewing_sessions(spark, source_dir):
-    raise NotImplementedError
+    A streaming aggregation holds the running integer sums of every
+    (day, 16 keys) group; each micro-batch emits the groups it changed and
+    they replace their rows in the table, day partition by day partition.
+    """
+    spark = tables.spark
+    target = os.path.join(work_dir, "daily_kpi")
+    rows = string_keys(rule_rows(tables, WAREHOUSE_SCOPE, hits=_stream(spark, hits_path, max_files)),
+                       RULE_KEYS)
+    start = F.col("media_start_cnt")
+    agg = rows.groupBy(*DAILY_KEYS).agg(
+        F.sum(start).alias("_streams"), F.sum("watch_sec").alias("_watch"),
+        F.sum("total_sec").alias("_total"),
+        F.sum(F.when(start > 0, F.col("length_sec")).otherwise(F.lit(0))).alias("_avail"))
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(*DAILY_KEYS, F.col("_streams").cast("bigint").alias("streams"),
+                               minutes(F.col("_watch")).alias("watch_min"),
+                               minutes(F.col("_total")).alias("total_min"),
+                               minutes(F.col("_avail")).alias("available_min"))
+        upsert_partitions(changed, target, DAILY_KEYS, "day_dt", DAILY_KPI_SCHEMA)
+
+    run_to_completion(agg, upsert, os.path.join(work_dir, "_checkpoint_daily_kpi"))
+    return read_partitioned(spark, target, DAILY_KPI_SCHEMA)
+
+
+def stream_daily_kpi_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily KPI table built by the streaming upsert job over all hits."""
+    return run_daily_kpi_upsert(Tables(spark, source_dir), table_path(source_dir, "video_hits"),
+                                new_work_dir(spark, "stream_daily_kpi"))
+
+
+# ---------------------------------------------------------------- first-arrival dedup
+
+DEDUP_COLUMNS = ("hit_id", "day_dt", "hit_ts", "received_ts", "feed", "video_guid",
+                 "registration_id", "media_start_cnt", "duration_sec")
+
+
+def _seen_store_schema(columns) -> T.StructType:
+    fields = [VIDEO_FIELDS[c] for c in columns]
+    return T.StructType(fields + [T.StructField("arrival_day", T.DateType()),
+                                  T.StructField("batch_id", T.LongType())])
+
+
+def _first_arrivals(batch: DataFrame, store: str, batch_id: int, columns,
+                    lookback_days: int) -> DataFrame:
+    """Rows of the batch whose hit id has not passed before, one per hit id.
+
+    The store of passed rows is partitioned by arrival day and batch, so the
+    lookup reads only recent arrival days, and a replayed batch ignores its
+    own earlier output.
+    """
+    spark = batch.sparkSession
+    first = first_by_time(batch.select(*columns), "hit_id", "received_ts") \
+        .withColumn("arrival_day", utc_day("received_ts"))
+    schema = _seen_store_schema(columns)
+    existing = read_table_or_none(spark, store, schema)
+    if existing is not None:
+        lo = first.agg(F.min("arrival_day")).collect()[0][0]
+        if lo is not None:
+            seen = existing.where((F.col("arrival_day") >= F.lit(lo - _dt.timedelta(days=lookback_days)))
+                                  & (F.col("batch_id") < F.lit(batch_id))).select("hit_id")
+            first = first.join(seen, "hit_id", "left_anti")
+    return first.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
+def run_dedup_stream(spark: SparkSession, hits_path: str, work_dir: str,
+                     lookback_days: int = DEFAULT_REDELIVERY_DAYS,
+                     max_files: int | None = None) -> DataFrame:
+    """Pass each hit id once, at its first arrival; later redeliveries are dropped."""
+    out = os.path.join(work_dir, "first_arrivals")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        passed = _first_arrivals(batch, out, batch_id, DEDUP_COLUMNS, lookback_days)
+        overwrite_partitions(passed, out, ["arrival_day", "batch_id"])
+
+    run_to_completion(_stream(spark, hits_path, max_files), step,
+                      os.path.join(work_dir, "_checkpoint_dedup"), "append")
+    return read_partitioned(spark, out, _seen_store_schema(DEDUP_COLUMNS)).select(*DEDUP_COLUMNS)
+
+
+def stream_dedup_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First arrivals of every hit id from the hit stream."""
+    return run_dedup_stream(spark, table_path(source_dir, "video_hits"),
+                            new_work_dir(spark, "stream_dedup"))
+
+
+# ---------------------------------------------------------------- late-hit quarantine
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("hit_id", T.LongType()), T.StructField("feed", T.StringType()),
+    T.StructField("day_dt", T.DateType()), T.StructField("hit_ts", T.TimestampType()),
+    T.StructField("received_ts", T.TimestampType()), T.StructField("delay_hours", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
+def run_late_hit_split(spark: SparkSession, hits_path: str, work_dir: str,
+                       max_hours: float = 24.0, max_files: int | None = None) -> DataFrame:
+    """Send hits that arrive more than ``max_hours`` after they happened to a
+    quarantine table; the others pass on unchanged to the normal output."""
+    quarantine = os.path.join(work_dir, "late_hits")
+    passed = os.path.join(work_dir, "on_time_hits")
+    delay_us = F.unix_micros("received_ts") - F.unix_micros("hit_ts")
+    late = delay_us > F.lit(int(max_hours * 3_600_000_000))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        try:
+            overwrite_partitions(
+                tagged.where(late).select("hit_id", "feed", "day_dt", "hit_ts", "received_ts",
+                                          (delay_us / F.lit(3_600_000_000.0)).alias("delay_hours"),
+                                          "batch_id"), quarantine, ["batch_id"])
+            overwrite_partitions(tagged.where(~late | late.isNull()), passed, ["batch_id"])
+        finally:
+            tagged.unpersist()
+
+    run_to_completion(_stream(spark, hits_path, max_files), step,
+                      os.path.join(work_dir, "_checkpoint_late"), "append")
+    return read_partitioned(spark, quarantine, QUARANTINE_SCHEMA).drop("batch_id")
+
+
+def stream_late_hits_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late hits of the stream, as collected in the quarantine table."""
+    return run_late_hit_split(spark, table_path(source_dir, "video_hits"),
+                              new_work_dir(spark, "stream_late"))
+
+
+# ---------------------------------------------------------------- month-to-date titles
+
+MTD_SCHEMA = T.StructType([
+    T.StructField("scope", T.StringType()), T.StructField("title", T.StringType()),
+    T.StructField("day_dt", T.DateType()), T.StructField("day_streams", T.LongType()),
+    T.StructField("day_watch_min", T.DoubleType()), T.StructField("mtd_streams", T.LongType()),
+    T.StructField("mtd_watch_min", T.DoubleType()), T.StructField("month_id", T.IntegerType()),
+])
+
+
+def _with_mtd(df: DataFrame) -> DataFrame:
+    w = (Window.partitionBy("scope", "title", "month_id").orderBy("day_dt")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return df.withColumns({"mtd_streams": F.sum("day_streams").over(w).cast("bigint"),
+                           "mtd_watch_min": F.sum("day_watch_min").over(w).cast("double")})
+
+
+def run_mtd_by_title_stream(tables: Tables, hits_path: str, work_dir: str,
+                            max_files: int | None = None) -> DataFrame:
+    """Month-to-date title totals for the three scopes, kept current from the stream.
+
+    The streaming aggregation keeps per-(scope, title, day) integer sums; a
+    changed day replaces its row and the running sums of its month are
+    recomputed within that month's partition.
+    """
+    spark = tables.spark
+    target = os.path.join(work_dir, "mtd_by_title")
+    rows = rule_rows(tables, TITLE_SCOPES, hits=_stream(spark, hits_path, max_files))
+    kept = rows.where(F.coalesce(F.col("discard") != F.lit("Y"), F.lit(True)))
+    agg = (kept.withColumn("title", F.col("video_title"))
+           .groupBy("scope", "title", "day_dt")
+           .agg(F.sum("media_start_cnt").alias("_streams"), F.sum("watch_sec").alias("_watch")))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select("scope", "title", "day_dt",
+                               F.col("_streams").cast("bigint").alias("day_streams"),
+                               minutes(F.col("_watch")).alias("day_watch_min"),
+                               F.lit(None).cast("bigint").alias("mtd_streams"),
+                               F.lit(None).cast("double").alias("mtd_watch_min"),
+                               month_id("day_dt").alias("month_id"))
+        upsert_partitions(changed, target, ["scope", "title", "day_dt"], "month_id", MTD_SCHEMA,
+                          recompute=_with_mtd)
+
+    run_to_completion(agg, upsert, os.path.join(work_dir, "_checkpoint_mtd"))
+    return read_partitioned(spark, target, MTD_SCHEMA).drop("month_id")
+
+
+def stream_mtd_by_title(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-to-date title table maintained by the streaming job."""
+    return run_mtd_by_title_stream(Tables(spark, source_dir), table_path(source_dir, "video_hits"),
+                                   new_work_dir(spark, "stream_mtd"))
+
+
+# ---------------------------------------------------------------- freshness monitor
+
+FRESHNESS_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("latest_day", T.DateType()),
+    T.StructField("latest_received", T.TimestampType()), T.StructField("hits", T.LongType()),
+    T.StructField("late_hits", T.LongType()), T.StructField("late_share", T.DoubleType()),
+])
+
+
+def run_freshness_monitor(spark: SparkSession, hits_path: str, work_dir: str,
+                          max_files: int | None = None) -> DataFrame:
+    """Running freshness state per feed (one small row per feed)."""
+    target = os.path.join(work_dir, "freshness")
+    late = F.col("received_ts") >= utc_midnight("day_dt", 2)
+    agg = (_stream(spark, hits_path, max_files).groupBy("feed")
+           .agg(F.max("day_dt").alias("latest_day"), F.max("received_ts").alias("latest_received"),
+                F.count(F.lit(1)).alias("hits"), F.count(F.when(late, 1)).alias("late_hits")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Complete mode hands over the whole (per-feed) state each batch.
+        batch.select(*FRESHNESS_SCHEMA.fieldNames()[:-1],
+                     (F.col("late_hits") / F.col("hits")).cast("double").alias("late_share")) \
+            .coalesce(1).write.mode("overwrite").parquet(target)
+
+    run_to_completion(agg, publish, os.path.join(work_dir, "_checkpoint_freshness"), "complete")
+    return spark.read.schema(FRESHNESS_SCHEMA).parquet(target)
+
+
+def stream_freshness_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freshness per feed after the whole hit stream."""
+    return run_freshness_monitor(spark, table_path(source_dir, "video_hits"),
+                                 new_work_dir(spark, "stream_freshness"))
+
+
+# ---------------------------------------------------------------- hourly windows
+
+VIEWER_HOUR_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("registration_id", T.LongType()), T.StructField("hits", T.LongType()),
+    T.StructField("starts", T.LongType()), T.StructField("window_day", T.DateType()),
+])
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("hits", T.LongType()), T.StructField("starts", T.LongType()),
+    T.StructField("viewers", T.LongType()), T.StructField("window_day", T.DateType()),
+])
+
+
+def run_hourly_starts(spark: SparkSession, hits_path: str, work_dir: str,
+                      max_files: int | None = None) -> DataFrame:
+    """Hourly event-time windows per feed: hits, starts and exact distinct viewers.
+
+    Exact distinct counts are kept additive by holding state per
+    (feed, hour, viewer); the hourly rollup of a changed day is recomputed
+    from that table, one day partition at a time.
+    """
+    viewer_hours = os.path.join(work_dir, "viewer_hours")
+    target = os.path.join(work_dir, "hourly_starts")
+    stream = _stream(spark, hits_path, max_files)
+    agg = (stream.groupBy("feed", F.window("hit_ts", "1 hour").start.alias("window_start"),
+                          "registration_id")
+           .agg(F.count(F.lit(1)).alias("hits"), F.sum("media_start_cnt").alias("starts")))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("window_day", utc_day("window_start"))
+        upsert_partitions(changed, viewer_hours, ["feed", "window_start", "registration_id"],
+                          "window_day", VIEWER_HOUR_SCHEMA)
+        days = [r[0] for r in changed.select("window_day").distinct().collect()]
+        vh = read_partitioned(spark, viewer_hours, VIEWER_HOUR_SCHEMA) \
+            .where(F.col("window_day").isin(*days))
+        hourly = (vh.groupBy("feed", "window_start", "window_day")
+                  .agg(F.sum("hits").cast("bigint").alias("hits"),
+                       F.sum("starts").cast("bigint").alias("starts"),
+                       F.count("registration_id").alias("viewers")))
+        overwrite_partitions(hourly.select(*HOURLY_SCHEMA.fieldNames()), target, ["window_day"])
+
+    run_to_completion(agg, upsert, os.path.join(work_dir, "_checkpoint_hourly"))
+    return read_partitioned(spark, target, HOURLY_SCHEMA).drop("window_day")
+
+
+def stream_hourly_starts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly starts, hits and viewers per feed from the hit stream."""
+    return run_hourly_starts(spark, table_path(source_dir, "video_hits"),
+                             new_work_dir(spark, "stream_hourly"))
+
+
+# ---------------------------------------------------------------- viewing sessions
+
+SESSION_COLUMNS = ("hit_id", "received_ts", "registration_id", "hit_ts", "media_start_cnt",
+                   "duration_sec")
+SESSIONS_SCHEMA = T.StructType([
+    T.StructField("registration_id", T.LongType()),
+    T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()), T.StructField("hits", T.LongType()),
+    T.StructField("starts", T.LongType()), T.StructField("watch_sec", T.LongType()),
+    T.StructField("last_batch", T.LongType()), T.StructField("bucket", T.IntegerType()),
+])
+
+
+def run_viewing_sessions_stream(spark: SparkSession, hits_path: str, work_dir: str,
+                                gap_minutes: int = 30, buckets: int = 64,
+                                lookback_days: int = DEFAULT_REDELIVERY_DAYS,
+                                max_files: int | None = None) -> DataFrame:
+    """Sessions of registered viewers kept exact under any arrival order.
+
+    New first-arrival hits become one-hit fragments and are stitched with
+    the stored sessions of the same viewers by the gap rule, so a late hit
+    can extend a session or join two. Sessions live in viewer-hash buckets;
+    a bucket records the last batch applied to it, which makes a replayed
+    batch a no-op for buckets it already reached.
+    """
+    seen = os.path.join(work_dir, "registered_hits")
+    target = os.path.join(work_dir, "sessions")
+    bucket_of = F.pmod(F.xxhash64("registration_id"), F.lit(buckets)).cast("int")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        reg = batch.where(F.col("registration_id").isNotNull())
+        fresh = _first_arrivals(reg, seen, batch_id, SESSION_COLUMNS, lookback_days).checkpoint()
+        overwrite_partitions(fresh, seen, ["arrival_day", "batch_id"])
+        new = fresh.withColumn("bucket", bucket_of)
+        existing = read_table_or_none(spark, target, SESSIONS_SCHEMA)
+        if existing is not None:
+            done = existing.where(F.col("last_batch") >= batch_id).select("bucket").distinct()
+            new = new.join(done, "bucket", "left_anti")
+        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        frags = new.select("registration_id", F.col("hit_ts").alias("_start"),
+                           F.col("hit_ts").alias("_end"), F.lit(1).cast("bigint").alias("hits"),
+                           F.col("media_start_cnt").alias("starts"),
+                           F.col("duration_sec").alias("watch_sec"))
+        rest = None
+        if existing is not None:
+            in_buckets = existing.where(F.col("bucket").isin(*touched))
+            viewers = new.select("registration_id").distinct()
+            old = in_buckets.join(viewers, "registration_id", "left_semi")
+            rest = in_buckets.join(viewers, "registration_id", "left_anti")
+            frags = frags.unionByName(old.select(
+                "registration_id", F.col("session_start").alias("_start"),
+                F.col("session_end").alias("_end"), "hits", "starts", "watch_sec"))
+        sessions = stitch_fragments(frags, "registration_id", gap_minutes)
+        merged = sessions.withColumn("bucket", bucket_of)
+        if rest is not None:
+            merged = rest.drop("last_batch").unionByName(merged)
+        merged = merged.withColumn("last_batch", F.lit(batch_id).cast("long"))
+        overwrite_partitions(merged.select(*SESSIONS_SCHEMA.fieldNames()).checkpoint(), target,
+                             ["bucket"])
+
+    run_to_completion(_stream(spark, hits_path, max_files), step,
+                      os.path.join(work_dir, "_checkpoint_sessions"), "append")
+    return read_partitioned(spark, target, SESSIONS_SCHEMA).drop("last_batch", "bucket")
+
+
+def stream_viewing_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Viewing sessions maintained by the streaming job over all hits."""
+    return run_viewing_sessions_stream(spark, table_path(source_dir, "video_hits"),
+                                       new_work_dir(spark, "stream_sessions"))
 
