@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -45,7 +46,7 @@ def duck_frame(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -54,7 +55,7 @@ def _norm(v):
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        v = v.replace(tzinfo=None)
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -81,6 +82,8 @@ def spark_rows(df):
 
 def assert_same_rows(spark_df, duck_pdf, rel=1e-9):
     cols = spark_df.columns
+    missing = [c for c in cols if c not in duck_pdf.columns]
+    assert not missing, missing
     left = spark_rows(spark_df)
     right = rows_of(duck_pdf, cols)
     assert len(left) == len(right), (len(left), len(right))
