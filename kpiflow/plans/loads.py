@@ -329,10 +329,11 @@ def _replace_days_with_nothing(spark: SparkSession, target: str, schema: T.Struc
               f"LOCATION '{target}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        data_cols = ", ".join(f"`{f.name}`" for f in schema.fields if f.name != "day_dt")
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                            for f in schema.fields if f.name != "day_dt")
         for d in days:
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (day_dt = DATE'{d.isoformat()}') "
-                      f"SELECT {data_cols} FROM {name} WHERE false")
+                      f"SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 

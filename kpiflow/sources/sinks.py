@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # CSV dialect of the report folders: one header row, ISO dates, NULL as an
-# empty unquoted field, fields with commas, quotes or line breaks quoted and
-# inner quotes doubled.
+# empty unquoted field (an empty string is written as ""), fields with commas,
+# quotes or line breaks quoted and inner quotes doubled.
 CSV_OPTIONS = {
     "header": "true",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "nullValue": "",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST")
+# On read, an unquoted empty field becomes NULL and a quoted "" the empty
+# string: the reader maps unquoted empties to ``nullValue`` and quoted ones to
+# ``emptyValue``, so ``nullValue`` gets a marker that cannot occur in text.
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST",
+                        nullValue="\u0000", emptyValue="")
 
 
 def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> str:
