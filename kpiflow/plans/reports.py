@@ -276,13 +276,41 @@ def approx_monthly_viewers_by_series(spark: SparkSession, source_dir: str) -> Da
                  .alias("viewers_est")))
 
 
+SMALL_GROUP_ROWS = 200
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def group_percentiles(rows: DataFrame, keys, value: str, quantiles=QUANTILES,
+                      small: int = SMALL_GROUP_ROWS) -> DataFrame:
+    """Row count and percentiles of ``value`` per group.
+
+    Large groups use the mergeable ``percentile_approx`` sketch (rank error
+    far below 1% of the group). Groups under ``small`` rows, where one rank
+    is more than 1% of the group, take the exact nearest-rank value with a
+    window that never holds more than ``small`` rows.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")) \
+        .select(*[F.col(k).alias(f"_s_{k}") for k in keys], "rows")
+    sized = rows.join(sizes, [rows[k].eqNullSafe(sizes[f"_s_{k}"]) for k in keys]) \
+        .select(*keys, value, "rows")
+    names = [f"p{round(q * 100)}" for q in quantiles]
+    big = (sized.where(F.col("rows") >= small).groupBy(*keys, "rows")
+           .agg(F.percentile_approx(F.col(value), list(quantiles), 10_000).alias("_q"))
+           .select(*keys, "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
+    w = Window.partitionBy(*keys).orderBy(value)
+    ranked = sized.where(F.col("rows") < small).withColumn("_rank", F.row_number().over(w))
+    picks = [F.max(F.when(F.col("_rank") == F.greatest(F.lit(1), F.least(
+        F.col("rows"), F.floor(F.col("rows") * q + 0.5))), F.col(value))).alias(n)
+        for q, n in zip(quantiles, names)]
+    exact = ranked.groupBy(*keys, "rows").agg(*picks)
+    return big.unionByName(exact)
+
+
 def approx_watch_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate median, p90 and p99 of capped watch seconds per month and video form."""
+    """Median, p90 and p99 of capped watch seconds per month and video form."""
     rows = rule_rows(Tables(spark, source_dir), WAREHOUSE_SCOPE).where(F.col("watch_sec").isNotNull())
-    q = F.percentile_approx(F.col("watch_sec").cast("bigint"), [0.5, 0.9, 0.99], 10_000)
-    agg = (rows.groupBy(month_id("day_dt").alias("month_id"),
-                        F.col("video_form").cast("string").alias("video_form"))
-           .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")))
-    return agg.select("month_id", "video_form", "rows",
-                      F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                      F.col("_q")[2].alias("p99"))
+    keyed = rows.select(month_id("day_dt").alias("month_id"),
+                        F.col("video_form").cast("string").alias("video_form"),
+                        F.col("watch_sec").cast("bigint").alias("watch_sec"))
+    out = group_percentiles(keyed, ["month_id", "video_form"], "watch_sec")
+    return out.select("month_id", "video_form", "rows", "p50", "p90", "p99")
