@@ -21,6 +21,8 @@ CSV_OPTIONS = {
 # On read, an unquoted empty field becomes NULL and a quoted "" the empty
 # string: the reader maps unquoted empties to ``nullValue`` and quoted ones to
 # ``emptyValue``, so ``nullValue`` gets a marker that cannot occur in text.
+WRITE_MIN_PARTITION_SIZE = "16k"
+
 CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST",
                         nullValue="\u0000", emptyValue="")
 
@@ -58,8 +60,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols) -> None:
     into evenly sized tasks, so each partition gets few files and a large
     one is still split across tasks.
     """
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    conf = df.sparkSession.conf
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = conf.get(key, None)
+    # A small output spread over many partition folders would otherwise be
+    # coalesced into one task that writes every folder in turn; large
+    # outputs are far above this size and are unaffected.
+    conf.set(key, WRITE_MIN_PARTITION_SIZE)
+    try:
+        (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_cols).parquet(path))
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
