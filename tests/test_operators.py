@@ -106,12 +106,12 @@ def test_sessions_match_brute_force_across_midnight(spark):
     got_rows = sorted((r["u"], r["session_start"], r["session_end"], r["hits"], r["starts"],
                        r["watch"]) for r in got.collect())
     want = []
-    for u, start, end, hits, s, w in _sessions_reference(events):
+    for u, start, end, hits, s, w in _sessions_brute_force(events):
         want.append((u, start, end, hits, s, w))
     assert got_rows == sorted(want)
 
 
-def _sessions_reference(events):
+def _sessions_brute_force(events):
     gap = dt.timedelta(minutes=30)
     rows = []
     for u in sorted({e[0] for e in events}):

@@ -16,7 +16,7 @@ from kpiflow.streaming import jobs
 
 @pytest.fixture(scope="module")
 def split_stream(spark):
-    """The sf0.001 hits cut by arrival into four files, written in two rounds."""
+    """The sf0.001 hits cut by arrival into four files, exposed to the stream in steps."""
     src = f"{data_root()}/sf0.001"
     folder = tempfile.mkdtemp(prefix="kpiflow-stream-")
     h = Tables(spark, src).hits()
