@@ -61,21 +61,26 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols) -> None:
     one is still split across tasks.
     """
     conf = df.sparkSession.conf
-    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = conf.get(key, None)
-    # A small output spread over many partition folders would otherwise be
-    # coalesced into one task that writes every folder in turn; large
-    # outputs are far above this size and are unaffected.
-    conf.set(key, WRITE_MIN_PARTITION_SIZE)
+    # Streaming micro-batches run with adaptive execution off, which would
+    # ignore the hint and let every task write every partition folder. A
+    # small output spread over many folders would otherwise be coalesced
+    # into one task that writes every folder in turn; large outputs are far
+    # above this size and are unaffected.
+    overrides = {"spark.sql.adaptive.enabled": "true",
+                 "spark.sql.adaptive.coalescePartitions.minPartitionSize": WRITE_MIN_PARTITION_SIZE}
+    before = {k: conf.get(k, None) for k in overrides}
+    for k, v in overrides.items():
+        conf.set(k, v)
     try:
         (df.hint("rebalance", *partition_cols).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols).parquet(path))
     finally:
-        if before is None:
-            conf.unset(key)
-        else:
-            conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                conf.unset(k)
+            else:
+                conf.set(k, v)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
