@@ -81,17 +81,45 @@ def _analyse(frame: DataFrame, text: str) -> T.DataType:
     return frame.select(F.expr(text).alias("_rule")).schema["_rule"].dataType
 
 
+LATERAL_ALIAS_CONF = "spark.sql.lateralColumnAlias.enableImplicitResolution"
+
+
+def _analyse_stage(frame: DataFrame, texts: dict[str, str]) -> dict[str, T.DataType] | None:
+    """Types of all of a stage's rules from one analysis, or None if any fails.
+
+    Lateral alias resolution is switched off for the check, so a rule that
+    reads a sibling of its own stage fails as it should.
+    """
+    conf = frame.sparkSession.conf
+    before = conf.get(LATERAL_ALIAS_CONF, None)
+    conf.set(LATERAL_ALIAS_CONF, "false")
+    try:
+        schema = frame.select(*[F.expr(t).alias(n) for n, t in texts.items()]).schema
+        return {n: schema[n].dataType for n in texts}
+    except (ParseException, AnalysisException):
+        return None
+    finally:
+        if before is None:
+            conf.unset(LATERAL_ALIAS_CONF)
+        else:
+            conf.set(LATERAL_ALIAS_CONF, before)
+
+
 def check_worksheet(spark, rules: dict[str, Rule], base_schema: T.StructType,
                     stages=RULE_STAGES) -> list[tuple[str, int | None, str, str]]:
     """Status of each required rule: 'ok', 'missing' or 'invalid', with a reason.
 
-    Each rule is analysed alone against what its stage can see: the joined
-    columns and the rules of earlier stages, never a sibling of its own stage.
+    Each rule is analysed against what its stage can see: the joined
+    columns and the rules of earlier stages, never a sibling of its own
+    stage. A stage whose rules all analyse together costs one analysis; only
+    a failing stage is analysed rule by rule to name the culprits.
     """
     out = []
     visible = T.StructType(list(base_schema.fields))
     for stage in stages:
         frame = _empty_frame(spark, visible)
+        present = {n: rules[n].text for n in stage if rules[n].text is not None}
+        types = _analyse_stage(frame, present) if present else {}
         produced = []
         for name in stage:
             rule = rules[name]
@@ -99,14 +127,17 @@ def check_worksheet(spark, rules: dict[str, Rule], base_schema: T.StructType,
                 out.append((name, None, "missing", "no row with this exact name"))
                 produced.append(T.StructField(name, T.NullType()))
                 continue
-            try:
-                dtype = _analyse(frame, rule.text)
-            except (ParseException, AnalysisException) as exc:
-                lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
-                reason = (lines[0] if lines else type(exc).__name__)[:300]
-                out.append((name, rule.row_no, "invalid", reason))
-                produced.append(T.StructField(name, T.NullType()))
-                continue
+            if types is not None:
+                dtype = types[name]
+            else:
+                try:
+                    dtype = _analyse(frame, rule.text)
+                except (ParseException, AnalysisException) as exc:
+                    lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
+                    reason = (lines[0] if lines else type(exc).__name__)[:300]
+                    out.append((name, rule.row_no, "invalid", reason))
+                    produced.append(T.StructField(name, T.NullType()))
+                    continue
             out.append((name, rule.row_no, "ok", ""))
             produced.append(T.StructField(name, dtype))
         names = {f.name for f in produced}

@@ -209,6 +209,15 @@ def split_hit_quality(hits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, good
 
 
+def run_hit_quality_check(hits: DataFrame, quarantine_path: str, clean_path: str) -> None:
+    """Write failing rows with their reason to a quarantine table and pass the
+    other rows on unchanged to ``clean_path``; both partitioned by day."""
+    from kpiflow.sources.sinks import overwrite_partitions
+    bad, good = split_hit_quality(hits)
+    overwrite_partitions(bad, quarantine_path, ["day_dt"])
+    overwrite_partitions(good, clean_path, ["day_dt"])
+
+
 def hit_quality_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of raw hits that fail a check, one row per failed check with its reason."""
     bad, _ = split_hit_quality(Tables(spark, source_dir).hits())

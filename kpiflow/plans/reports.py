@@ -65,11 +65,7 @@ def subscriber_paywall_monthly(spark: SparkSession, source_dir: str) -> DataFram
 
 def title_day_rows(tables: Tables, scopes: tuple[RuleScope, ...] = TITLE_SCOPES) -> DataFrame:
     """Streams and minutes per scope, catalog title and day (discarded rows left out)."""
-    rows = rule_rows(tables, scopes)
-    kept = rows.where(F.coalesce(F.col("discard") != F.lit("Y"), F.lit(True)))
-    return (kept.withColumn("title", F.col("video_title"))
-            .groupBy("scope", "title", "day_dt")
-            .agg(_streams().alias("day_streams"), _minutes("watch_sec").alias("day_watch_min")))
+    return title_day_rows_from(rule_rows(tables, scopes))
 
 
 def month_to_date(daily: DataFrame, keys, day_col: str, measures: dict[str, str]) -> DataFrame:
@@ -314,3 +310,56 @@ def approx_watch_time_percentiles(spark: SparkSession, source_dir: str) -> DataF
                         F.col("watch_sec").cast("bigint").alias("watch_sec"))
     out = group_percentiles(keyed, ["month_id", "video_form"], "watch_sec")
     return out.select("month_id", "video_form", "rows", "p50", "p90", "p99")
+
+
+MTD_TABLE_COLUMNS = ("scope", "title", "day_dt", "day_streams", "day_watch_min", "mtd_streams",
+                     "mtd_watch_min", "month_id")
+
+
+def load_mtd_by_title(tables: Tables, target: str, from_day) -> DataFrame:
+    """Refresh the month-to-date title table for every day from ``from_day`` on.
+
+    Month-to-date values depend on the whole month, so each month that holds
+    a loaded day is recomputed from its first day and its partition replaced
+    whole; earlier months stay as they were.
+    """
+    from kpiflow.functions.dates import as_date
+    from kpiflow.sources.sinks import overwrite_partitions, read_partitioned
+    from pyspark.sql import types as T
+    start = as_date(from_day).replace(day=1)
+    hits = tables.hits().where(F.col("day_dt") >= F.lit(start))
+    daily = title_day_rows_from(rule_rows(tables, TITLE_SCOPES, hits=hits))
+    out = month_to_date(daily, ["scope", "title"], "day_dt",
+                        {"mtd_streams": "day_streams", "mtd_watch_min": "day_watch_min"})
+    out = out.select("scope", "title", "day_dt", "day_streams", "day_watch_min",
+                     F.col("mtd_streams").cast("bigint").alias("mtd_streams"),
+                     F.col("mtd_watch_min").cast("double").alias("mtd_watch_min"),
+                     month_id("day_dt").alias("month_id"))
+    overwrite_partitions(out, target, ["month_id"])
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in out.schema.fields])
+    return read_partitioned(tables.spark, target, schema)
+
+
+def title_day_rows_from(rows: DataFrame) -> DataFrame:
+    """Day totals per scope and title from rule-derived rows (discarded rows left out)."""
+    kept = rows.where(F.coalesce(F.col("discard") != F.lit("Y"), F.lit(True)))
+    return (kept.withColumn("title", F.col("video_title"))
+            .groupBy("scope", "title", "day_dt")
+            .agg(_streams().alias("day_streams"), _minutes("watch_sec").alias("day_watch_min")))
+
+
+def publish_checked_days(tables: Tables, target: str) -> DataFrame:
+    """Write the daily KPI days whose totals reconcile with the row view.
+
+    Days that fail the check are left out of the write (and returned), so a
+    bad day never replaces a published one.
+    """
+    from kpiflow.plans.loads import DAILY_KPI_SCHEMA
+    from kpiflow.sources.sinks import overwrite_partitions
+    rows = rule_rows(tables, WAREHOUSE_SCOPE)
+    kpi = daily_kpi_from_rows(rows)
+    check = totals_check(kpi, rows).checkpoint()
+    good = check.where("ok").select("day_dt")
+    overwrite_partitions(kpi.join(good, "day_dt", "left_semi")
+                         .select(*DAILY_KPI_SCHEMA.fieldNames()), target, ["day_dt"])
+    return check.where(~F.col("ok"))

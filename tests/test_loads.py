@@ -134,3 +134,38 @@ def test_csv_report_round_trips_awkward_text(spark):
 def test_daily_kpi_csv_export_equals_the_table(spark, small):
     assert spark_rows(export_daily_kpi_csv(spark, small)) == \
         spark_rows(daily.daily_video_kpi(spark, small))
+
+
+def test_mtd_table_refresh_replaces_loaded_months(spark, small):
+    from kpiflow.plans import reports
+    t = Tables(spark, small)
+    target = os.path.join(_dir("mtd"), "t")
+    reports.load_mtd_by_title(t, target, "2023-01-01")
+    again = reports.load_mtd_by_title(t, target, "2024-12-15")
+    assert spark_rows(again.drop("month_id")) == spark_rows(reports.mtd_by_title_daily(spark, small))
+
+
+def test_quarantine_split_is_complete(spark, small):
+    from kpiflow.plans.hits import run_hit_quality_check
+    base = _dir("quarantine")
+    h = Tables(spark, small).hits()
+    run_hit_quality_check(h, f"{base}/bad", f"{base}/good")
+    bad = spark.read.parquet(f"{base}/bad")
+    good = spark.read.parquet(f"{base}/good")
+    from kpiflow.plans.hits import quality_reasons
+    n = h.withColumn("_n", F.size(quality_reasons())).groupBy().agg(
+        F.count(F.when(F.col("_n") == 0, 1)).alias("clean"), F.sum("_n").alias("reasons")).first()
+    assert good.count() == n["clean"] and bad.count() == n["reasons"]
+    assert good.where(F.col("duration_sec") < 0).count() == 0
+    assert set(r[0] for r in bad.select("reason").distinct().collect()) <= {
+        "negative_duration", "duration_over_day", "missing_starts", "missing_video", "late_arrival"}
+
+
+def test_publish_checked_days_writes_reconciled_days(spark, small):
+    from kpiflow.plans import reports
+    target = os.path.join(_dir("publish"), "t")
+    failed = reports.publish_checked_days(Tables(spark, small), target)
+    assert failed.count() == 0
+    got = spark.read.schema(loads.DAILY_KPI_SCHEMA).parquet(target).select(
+        *loads.DAILY_KPI_SCHEMA.fieldNames())
+    assert spark_rows(got) == spark_rows(daily.daily_video_kpi(spark, small))
