@@ -54,3 +54,16 @@ def month_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     hits = Tables(spark, source_dir).hits()
     bounds = hits.agg(F.min("day_dt").alias("start"), F.max("day_dt").alias("end"))
     return windows_of(bounds)
+
+
+def next_month_window(current, last) -> tuple[F.Column, F.Column]:
+    """(start, end) of the month after ``current``, clipped to ``last``.
+
+    Both are NULL when that month starts after ``last``: the range is done.
+    """
+    cur = F.col(current) if isinstance(current, str) else current
+    lst = F.col(last) if isinstance(last, str) else last
+    start = F.date_add(F.last_day(cur), 1)
+    end = F.least(F.last_day(start), lst)
+    done = start > lst
+    return F.when(~done, start), F.when(~done, end)

@@ -81,6 +81,14 @@ def snapshot_dates(archive: DataFrame) -> DataFrame:
     return parse_archive(archive).where("valid").select(F.col("eff_date").alias("snapshot_date"))
 
 
+def snapshot_in_force(archive: DataFrame, on_date) -> DataFrame:
+    """One row: the latest valid snapshot date on or before ``on_date`` (inclusive),
+    NULL when no snapshot is that early."""
+    from kpiflow.functions.dates import as_date
+    return snapshot_dates(archive).where(F.col("snapshot_date") <= F.lit(as_date(on_date))) \
+        .agg(F.max("snapshot_date").alias("snapshot_date"))
+
+
 def snapshot_as_of_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest valid snapshot date on or before each reporting day of the hits."""
     t = Tables(spark, source_dir)

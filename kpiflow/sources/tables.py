@@ -114,3 +114,14 @@ class Tables:
 
     def goals(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "pacing_goals")
+
+
+def read_rule_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a rule sheet exported as CSV (header row, quoted multi-line cells).
+
+    Rule expressions often hold commas, quotes and line breaks, so cells are
+    parsed with quotes doubled inside quoted fields; an empty quoted cell
+    stays an empty string (an empty name is a blank sheet row, not NULL).
+    """
+    from kpiflow.sources.sinks import CSV_READ_OPTIONS
+    return spark.read.schema(FILTER_RULES).options(**CSV_READ_OPTIONS).csv(path)

@@ -93,3 +93,40 @@ def test_sheet_text_parsers(spark):
                     typed_count("g").alias("g")).collect()
     assert [tuple(r) for r in got] == [("2024-07-22", 202407, 1234567), (None, None, None),
                                        (None, 202502, None), ("2024-02-29", None, 12)]
+
+
+def test_next_month_window(spark):
+    from kpiflow.plans.calendar import next_month_window
+    cases = [("2024-01-01", "2024-12-31", "2024-02-01", "2024-02-29"),
+             ("2023-12-15", "2024-01-10", "2024-01-01", "2024-01-10"),
+             ("2024-03-01", "2024-03-20", None, None)]
+    df = spark.createDataFrame(cases, "c string, l string, s string, e string") \
+        .withColumns({"c": F.col("c").cast("date"), "l": F.col("l").cast("date")})
+    start, end = next_month_window("c", "l")
+    got = df.select(start.cast("string").alias("s"), end.cast("string").alias("e"), "s", "e") \
+        .collect()
+    assert [(r[0], r[1]) for r in got] == [(r[2], r[3]) for r in got]
+
+
+def test_snapshot_in_force_is_inclusive(spark):
+    from kpiflow.plans.network import snapshot_in_force
+    arch = spark.createDataFrame(
+        [(" 2024-01-01", "p", "N", "owned", "US", None), ("2024-02-01", "p", "M", "owned", "US", None),
+         ("2024/01/15", "p", "X", "owned", "US", None)],
+        "effective_date string, partner_key string, network_nm string, partner_type string, "
+        "territory_cd string, rev_share_pct double")
+    pick = {d: snapshot_in_force(arch, d).first()[0] for d in ("2024-01-31", "2024-02-01",
+                                                               "2023-12-31")}
+    assert pick == {"2024-01-31": dt.date(2024, 1, 1), "2024-02-01": dt.date(2024, 2, 1),
+                    "2023-12-31": None}
+
+
+def test_rule_sheet_csv_round_trip(spark, tmp_path):
+    from kpiflow.sources.sinks import write_csv_report
+    from kpiflow.sources.tables import FILTER_RULES, read_rule_sheet_csv
+    rows = [("w", 1, "region", 'CASE WHEN a = \'x, y\' THEN "q"\nELSE \'z\' END', None),
+            ("w", 2, "", "", "blank row")]
+    df = spark.createDataFrame(rows, FILTER_RULES)
+    write_csv_report(df, str(tmp_path / "sheet"))
+    assert sorted(map(tuple, read_rule_sheet_csv(spark, str(tmp_path / "sheet")).collect()),
+                  key=lambda r: r[1]) == rows
