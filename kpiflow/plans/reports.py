@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from kpiflow.functions.dates import month_id
 from kpiflow.operators.measures import RULE_KEYS, rollup_sums
 from kpiflow.plans.pipeline import (FEED_SCOPES, TITLE_SCOPES, WAREHOUSE_SCOPE, RuleScope,
-                                    daily_kpi, daily_kpi_from_rows, daily_kpi_per_feed,
-                                    rule_rows)
+                                    daily_kpi, daily_kpi_from_rows, rule_rows)
 from kpiflow.sources.tables import Tables
 
 
@@ -35,9 +34,16 @@ def _qualified_streams() -> F.Column:
 
 
 def device_platform_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily streams by platform and device group with each one's share of the day."""
-    kpi = daily_kpi(Tables(spark, source_dir), WAREHOUSE_SCOPE)
-    mix = kpi.groupBy("day_dt", "platform", "device").agg(_sum_or_zero("streams").alias("streams"))
+    """Daily streams by platform and device group with each one's share of the day.
+
+    Summing the rule rows by (day, platform, device) equals summing the
+    daily KPI table's groups, without first building the 17-key table.
+    """
+    rows = rule_rows(Tables(spark, source_dir), WAREHOUSE_SCOPE)
+    mix = (rows.withColumns({"platform": F.col("platform").cast("string"),
+                             "device": F.col("device").cast("string")})
+           .groupBy("day_dt", "platform", "device")
+           .agg(_sum_or_zero("media_start_cnt").alias("streams")))
     day_total = F.sum("streams").over(Window.partitionBy("day_dt"))
     return mix.withColumn("share", F.when(day_total != 0, F.col("streams") / day_total)
                           .cast("double"))
@@ -220,9 +226,13 @@ def rule_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_daily_streams(tables: Tables) -> DataFrame:
-    """Total streams per feed and day of the per-feed KPI table (NULL as 0)."""
-    kpi = daily_kpi_per_feed(tables, FEED_SCOPES)
-    return kpi.groupBy("feed", "day_dt").agg(_sum_or_zero("streams").alias("streams"))
+    """Total streams per feed and day of the per-feed KPI table (NULL as 0).
+
+    Summed straight from the rule rows: the total of a day's KPI groups is
+    the total of its rows, so the 17-key table need not be built.
+    """
+    rows = rule_rows(tables, FEED_SCOPES)
+    return rows.groupBy("feed", "day_dt").agg(_sum_or_zero("media_start_cnt").alias("streams"))
 
 
 def _median(arr: F.Column) -> F.Column:

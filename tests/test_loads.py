@@ -169,3 +169,10 @@ def test_publish_checked_days_writes_reconciled_days(spark, small):
     got = spark.read.schema(loads.DAILY_KPI_SCHEMA).parquet(target).select(
         *loads.DAILY_KPI_SCHEMA.fieldNames())
     assert spark_rows(got) == spark_rows(daily.daily_video_kpi(spark, small))
+
+
+def test_feed_day_totals_equal_kpi_table_totals(spark, small):
+    from kpiflow.plans.reports import feed_daily_streams
+    kpi = daily.daily_kpi_by_feed(spark, small).groupBy("feed", "day_dt").agg(
+        F.coalesce(F.sum("streams"), F.lit(0)).cast("bigint").alias("streams"))
+    assert spark_rows(feed_daily_streams(Tables(spark, small))) == spark_rows(kpi)
