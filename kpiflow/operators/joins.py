@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from kpiflow.functions.dates import local_date
 
-# Largest dimension (rows) that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest dimension (rows) that is shipped whole to every executor: about
+# 200 MB for catalog-sized rows, well inside executor memory.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 BROADCAST_ROWS_CONF = "kpiflow.broadcast.maxRows"
 
 
