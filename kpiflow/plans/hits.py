@@ -219,9 +219,20 @@ def run_hit_quality_check(hits: DataFrame, quarantine_path: str, clean_path: str
 
 
 def hit_quality_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of raw hits that fail a check, one row per failed check with its reason."""
-    bad, _ = split_hit_quality(Tables(spark, source_dir).hits())
-    return bad.select("hit_id", "received_ts", "reason")
+    """Rows of raw hits that fail a check, one row per failed check with its reason.
+
+    The check writes a quarantine table and a table of the clean rows under a
+    fresh work folder and returns the quarantine as written.
+    """
+    from kpiflow.session import new_work_dir
+    from kpiflow.sources.sinks import read_partitioned
+    from kpiflow.sources.tables import VIDEO_HITS
+    from pyspark.sql import types as T
+    work = new_work_dir(spark, "hit_quality")
+    run_hit_quality_check(Tables(spark, source_dir).hits(), f"{work}/quarantine", f"{work}/clean")
+    schema = T.StructType(list(VIDEO_HITS.fields) + [T.StructField("reason", T.StringType())])
+    return read_partitioned(spark, f"{work}/quarantine", schema) \
+        .select("hit_id", "received_ts", "reason")
 
 
 def title_class() -> F.Column:

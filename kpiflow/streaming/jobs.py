@@ -328,9 +328,49 @@ SESSIONS_SCHEMA = T.StructType([
 ])
 
 
+EMITTED_SCHEMA = T.StructType([
+    T.StructField("registration_id", T.LongType()),
+    T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()), T.StructField("hits", T.LongType()),
+    T.StructField("starts", T.LongType()), T.StructField("watch_sec", T.LongType()),
+    T.StructField("horizon", T.TimestampType()), T.StructField("batch_id", T.LongType()),
+])
+# Hits can arrive up to about eleven days after they happen.
+DEFAULT_ALLOWED_LATENESS_DAYS = 12
+
+
+def _emit_closed(spark: SparkSession, sessions: str, emitted: str, seen: str, batch_id: int,
+                 gap_minutes: int, lateness_days: int) -> None:
+    """Append sessions that no hit can extend any more.
+
+    The horizon is the latest hit time seen minus the allowed lateness and
+    the gap; sessions ending between the previous horizon and this one are
+    emitted once, in a partition of this batch (a replay rewrites it).
+    """
+    latest = read_partitioned(spark, seen, _seen_store_schema(SESSION_COLUMNS)) \
+        .agg(F.max("hit_ts")).collect()[0][0]
+    if latest is None:
+        return
+    horizon = latest - _dt.timedelta(days=lateness_days, minutes=gap_minutes)
+    before = read_table_or_none(spark, emitted, EMITTED_SCHEMA)
+    prev = None
+    if before is not None:
+        prev = before.where(F.col("batch_id") < batch_id).agg(F.max("horizon")).collect()[0][0]
+    if prev is not None and horizon <= prev:
+        return
+    closed = read_partitioned(spark, sessions, SESSIONS_SCHEMA) \
+        .where(F.col("session_end") < F.lit(horizon))
+    if prev is not None:
+        closed = closed.where(F.col("session_end") >= F.lit(prev))
+    out = closed.select(*EMITTED_SCHEMA.fieldNames()[:-2], F.lit(horizon).alias("horizon"),
+                        F.lit(batch_id).cast("long").alias("batch_id"))
+    overwrite_partitions(out, emitted, ["batch_id"])
+
+
 def run_viewing_sessions_stream(spark: SparkSession, hits_path: str, work_dir: str,
                                 gap_minutes: int = 30, buckets: int = 64,
                                 lookback_days: int = DEFAULT_REDELIVERY_DAYS,
+                                lateness_days: int = DEFAULT_ALLOWED_LATENESS_DAYS,
                                 max_files: int | None = None) -> DataFrame:
     """Sessions of registered viewers kept exact under any arrival order.
 
@@ -338,10 +378,13 @@ def run_viewing_sessions_stream(spark: SparkSession, hits_path: str, work_dir: s
     the stored sessions of the same viewers by the gap rule, so a late hit
     can extend a session or join two. Sessions live in viewer-hash buckets;
     a bucket records the last batch applied to it, which makes a replayed
-    batch a no-op for buckets it already reached.
+    batch a no-op for buckets it already reached. Sessions that no hit
+    within the allowed lateness can extend are also emitted, once, to a
+    ``closed_sessions`` table. Returns the full sessions table.
     """
     seen = os.path.join(work_dir, "registered_hits")
     target = os.path.join(work_dir, "sessions")
+    emitted = os.path.join(work_dir, "closed_sessions")
     bucket_of = F.pmod(F.xxhash64("registration_id"), F.lit(buckets)).cast("int")
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -355,6 +398,7 @@ def run_viewing_sessions_stream(spark: SparkSession, hits_path: str, work_dir: s
             new = new.join(done, "bucket", "left_anti")
         touched = [r[0] for r in new.select("bucket").distinct().collect()]
         if not touched:
+            _emit_closed(spark, target, emitted, seen, batch_id, gap_minutes, lateness_days)
             return
         frags = new.select("registration_id", F.col("hit_ts").alias("_start"),
                            F.col("hit_ts").alias("_end"), F.lit(1).cast("bigint").alias("hits"),
@@ -376,6 +420,7 @@ def run_viewing_sessions_stream(spark: SparkSession, hits_path: str, work_dir: s
         merged = merged.withColumn("last_batch", F.lit(batch_id).cast("long"))
         overwrite_partitions(merged.select(*SESSIONS_SCHEMA.fieldNames()).checkpoint(), target,
                              ["bucket"])
+        _emit_closed(spark, target, emitted, seen, batch_id, gap_minutes, lateness_days)
 
     run_to_completion(_stream(spark, hits_path, max_files), step,
                       os.path.join(work_dir, "_checkpoint_sessions"), "append")

@@ -81,3 +81,17 @@ def test_mtd_and_hourly_streams_equal_batch(spark, split_stream):
         F.count(F.lit(1)).alias("hits"), F.sum("media_start_cnt").alias("starts"),
         F.countDistinct("registration_id").alias("viewers"))
     assert spark_rows(hourly) == spark_rows(want)
+
+
+def test_closed_sessions_are_emitted_once(spark, split_stream):
+    src, folder, paths = split_stream
+    work = tempfile.mkdtemp(prefix="kpiflow-closed-")
+    live = _stage(folder, paths, 4)
+    got = jobs.run_viewing_sessions_stream(spark, live, work, max_files=1, buckets=4,
+                                           lateness_days=3)
+    closed = spark.read.parquet(os.path.join(work, "closed_sessions"))
+    keys = closed.select("registration_id", "session_start")
+    assert keys.count() == keys.distinct().count() > 0
+    final = {(r[0], r[1]): tuple(r) for r in got.collect()}
+    for r in closed.select(*got.columns).collect():
+        assert final[(r[0], r[1])] == tuple(r)
