@@ -33,21 +33,55 @@ def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     return dim.limit(limit + 1).count() <= limit
 
 
+# How many of the most frequent fact keys are checked for heat, and the share
+# of fact rows above which a key counts as hot.
+HOT_KEY_CANDIDATES = 32
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(fact: DataFrame, key: str, candidates: int = HOT_KEY_CANDIDATES,
+             share: float = HOT_KEY_SHARE) -> list:
+    """Fact keys holding at least ``share`` of the rows (at most ``candidates``).
+
+    Counts per key use partial aggregation; only the top candidates and one
+    total reach the driver.
+    """
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).count()
+    top = counts.orderBy(F.desc("count")).limit(candidates).collect()
+    if not top:
+        return []
+    total = fact.count()
+    return [r[key] for r in top if r["count"] >= share * total]
+
+
 def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                        broadcast: bool | None = None) -> DataFrame:
+                        broadcast: bool | None = None, split_hot_keys: bool = True
+                        ) -> DataFrame:
     """Left outer equi-join; NULL keys never match and every match yields a row.
 
-    ``broadcast=None`` decides by the checked row count of ``dim``.
+    ``broadcast=None`` decides by the checked row count of ``dim``. On the
+    shuffle path, NULL-keyed facts skip the shuffle, and the dimension rows
+    of hot keys (keys with a large share of the facts) are broadcast to a
+    separate join of the hot facts, so no reducer receives a hot key.
     """
     if broadcast is None:
         broadcast = fits_broadcast(dim)
     if broadcast:
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], "left")
-    # Shuffle path: NULL-keyed facts would all land in one reducer, so they
-    # bypass the join and rejoin with NULL dimension columns.
     keyed = fact.where(F.col(fact_key).isNotNull())
     unkeyed = fact.where(F.col(fact_key).isNull())
-    joined = keyed.join(dim, keyed[fact_key] == dim[dim_key], "left")
+    hot = hot_keys(keyed, fact_key) if split_hot_keys and not fact.isStreaming else []
+    hot_dim = dim.where(F.col(dim_key).isin(*hot)) if hot else None
+    if hot and fits_broadcast(hot_dim):
+        is_hot = F.col(fact_key).isin(*hot)
+        hot_part = keyed.where(is_hot).join(F.broadcast(hot_dim),
+                                            F.col(fact_key) == hot_dim[dim_key], "left")
+        cold_dim = dim.where(~F.col(dim_key).isin(*hot))
+        cold_part = keyed.where(~is_hot).join(cold_dim, F.col(fact_key) == cold_dim[dim_key],
+                                              "left")
+        joined = hot_part.unionByName(cold_part)
+    else:
+        joined = keyed.join(dim, keyed[fact_key] == dim[dim_key], "left")
     return joined.unionByName(unkeyed, allowMissingColumns=True)
 
 

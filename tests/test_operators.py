@@ -169,3 +169,17 @@ def test_anomaly_flags_use_median_and_mad_of_same_weekday(spark):
     d5 = start + dt.timedelta(days=35)     # history 10, 12, 11, 13, 50 -> median 12, MAD 1
     assert got[d5]["baseline"] == 12.0 and got[d5]["mad"] == 1.0 and not got[d5]["flagged"]
     assert got[start]["baseline"] is None and not got[start]["flagged"]
+
+
+def test_hot_keys_join_apart_with_same_result(spark):
+    from kpiflow.operators.joins import hot_keys
+    # Made-up facts: key "hot" holds half of the rows.
+    facts = [(i, "hot" if i % 2 == 0 else f"k{i % 7}") for i in range(400)] + [(999, None)]
+    fact = spark.createDataFrame(facts, "id int, k string")
+    dim = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("k3", 4)], "dk string, v int")
+    assert hot_keys(fact, "k")[0] == "hot"
+    split = left_join_dimension(fact, dim, "k", "dk", broadcast=False)
+    plain = left_join_dimension(fact, dim, "k", "dk", broadcast=False, split_hot_keys=False)
+    assert sorted(map(tuple, split.select("id", "v").collect()), key=str) == \
+        sorted(map(tuple, plain.select("id", "v").collect()), key=str)
+    assert split.count() == 200 * 2 + 200 + 1
