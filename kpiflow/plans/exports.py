@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiflow.functions.dates import month_end_date, month_id, month_start_date, previous_month_id
-from kpiflow.plans.loads import DAILY_KPI_SCHEMA, FULL_EPISODE_SCHEMA, full_episode_rows
+from kpiflow.plans.loads import DAILY_KPI_SCHEMA, full_episode_rows
 from kpiflow.plans.network import monthly_partner_table, prior_month_partner_report
 from kpiflow.plans.pipeline import FEED_SCOPES, WAREHOUSE_SCOPE, daily_kpi, rule_rows
 from kpiflow.plans.reports import _pct_change, year_over_year
@@ -142,7 +142,3 @@ def monthly_partner_backfill(spark: SparkSession, source_dir: str, target: str |
     """Monthly partner table over every month of the hits, built in one run."""
     target = target or new_work_dir(spark, "monthly_partner")
     return backfill_monthly_partner(Tables(spark, source_dir), target)
-
-
-__all__ = ["export_daily_kpi_csv", "late_night_monthly_export", "yoy_full_episode_export",
-           "prior_month_by_partner", "monthly_partner_backfill", "FULL_EPISODE_SCHEMA"]

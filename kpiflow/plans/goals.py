@@ -115,7 +115,3 @@ def pacing(tables: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 def mtd_pacing_vs_goal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-to-date pacing against goals as of the default date."""
     return pacing(Tables(spark, source_dir), DEFAULT_AS_OF)
-
-
-__all__ = ["parse_goals", "parse_goal_sheet", "goal_report", "monthly_goal_sheet_export",
-           "pacing", "mtd_pacing_vs_goal"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiflow.operators.rules import (REQUIRED_RULES, check_worksheet, fetch_worksheets,
+from kpiflow.operators.rules import (check_worksheet, fetch_worksheets,
                                      resolve_rule_sheet as _resolve)
 from kpiflow.plans.pipeline import FEED_SCOPES, joined_hits
 from kpiflow.sources.tables import Tables
@@ -68,7 +68,3 @@ def sheet_diff(sheet: DataFrame, worksheet_a: str, worksheet_b: str,
 def rule_sheet_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule expressions that differ between 'warehouse_main' and 'site_feed'."""
     return sheet_diff(Tables(spark, source_dir).rules(), "warehouse_main", "site_feed")
-
-
-__all__ = ["REQUIRED_RULES", "resolve_rule_sheet", "validate_rule_sheet", "rule_sheet_diff",
-           "validate_worksheets", "sheet_diff"]
