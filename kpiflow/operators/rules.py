@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException, ParseException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,26 +154,9 @@ def require_usable(spark, worksheet: str, rules: dict[str, Rule], base_schema: T
         raise RuleError(f"worksheet {worksheet!r}: {detail}")
 
 
-def apply_rule_stages(df: DataFrame, rules_by_scope: dict[str, dict[str, Rule]],
-                      scope_col: str | None = None, stages=RULE_STAGES) -> DataFrame:
-    """Add one column per rule, stage by stage.
-
-    With one scope the rule texts become plain expressions. With several,
-    each column is a CASE over ``scope_col`` choosing that scope's rule, so
-    every scope is derived in the same pass over the joined rows.
-    """
-    scopes = list(rules_by_scope)
+def apply_rule_stages(df: DataFrame, rules: dict[str, Rule], stages=RULE_STAGES) -> DataFrame:
+    """Add one column per rule, stage by stage (a rule named like an input
+    column replaces it, as ``media_start_cnt`` does)."""
     for stage in stages:
-        cols: dict[str, Column] = {}
-        for name in stage:
-            if len(scopes) == 1 and scope_col is None:
-                cols[name] = F.expr(rules_by_scope[scopes[0]][name].text)
-                continue
-            expr = None
-            for scope in scopes:
-                branch = F.expr(rules_by_scope[scope][name].text)
-                cond = F.col(scope_col) == F.lit(scope)
-                expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
-            cols[name] = expr
-        df = df.withColumns(cols)
+        df = df.withColumns({name: F.expr(rules[name].text) for name in stage})
     return df

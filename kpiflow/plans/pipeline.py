@@ -2,18 +2,18 @@
 
 ``rule_rows`` builds the row-level view every KPI report starts from. A rule
 scope names which feeds it covers and which worksheet supplies its rules; a
-run with several scopes derives all of them in one pass over the hits.
+run with several scopes derives each in its own branch and unions them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiflow.operators.exclusions import DEFAULT_EXCLUSIONS, Exclusions, drop_unwanted_traffic
-from kpiflow.operators.joins import attach_catalog
+from kpiflow.operators.joins import attach_catalog, fits_broadcast
 from kpiflow.operators.measures import DAILY_KEYS, RULE_KEYS, kpi_sums, string_keys
 from kpiflow.operators.rules import apply_rule_stages, fetch_worksheets, require_usable
 from kpiflow.sources.tables import Tables
@@ -37,19 +37,6 @@ FEED_SCOPES = (RuleScope("site", ("site",), "site_feed"),
 TITLE_SCOPES = FEED_SCOPES + (RuleScope("all", ("site", "ott"), "all_feeds"),)
 
 
-def scope_column(scopes: tuple[RuleScope, ...]) -> tuple[Column, bool]:
-    """Expression giving each hit its scope, and whether a hit can have several."""
-    feeds = [f for s in scopes for f in s.feeds]
-    if len(feeds) == len(set(feeds)):
-        expr = None
-        for s in scopes:
-            cond = F.col("feed").isin(*s.feeds)
-            expr = F.when(cond, F.lit(s.name)) if expr is None else expr.when(cond, F.lit(s.name))
-        return expr, False
-    names = F.array(*[F.when(F.col("feed").isin(*s.feeds), F.lit(s.name)) for s in scopes])
-    return F.filter(names, lambda x: x.isNotNull()), True
-
-
 def joined_hits(tables: Tables, scopes: tuple[RuleScope, ...], hits: DataFrame | None = None,
                 exclusions: Exclusions = DEFAULT_EXCLUSIONS,
                 broadcast_catalog: bool | None = None) -> DataFrame:
@@ -81,20 +68,24 @@ def rule_rows(tables: Tables, scopes: tuple[RuleScope, ...] = WAREHOUSE_SCOPE, *
     ``sheets`` are rules already read by :func:`load_rule_sheets`; without
     them the worksheets are read and checked here. ``hits`` may be a
     streaming DataFrame; the catalog and sheet stay static.
+
+    Each scope is its own branch (its feeds, its worksheet's expressions),
+    and the branches are unioned. Per-row ``CASE`` over the scope inside one
+    projection was measured three to five times slower in CPU; a branch
+    reads only its own feeds, so disjoint scopes still read each hit once
+    when the hits are laid out by feed.
     """
-    joined = joined_hits(tables, scopes, hits, exclusions, broadcast_catalog)
     if sheets is None:
         sheets = load_rule_sheets(tables, scopes)
-
-    scope_expr, fan_out = scope_column(scopes)
-    if fan_out:
-        joined = joined.withColumn("scope", F.explode(scope_expr))
-    else:
-        joined = joined.withColumn("scope", scope_expr)
-    by_scope = {s.name: sheets[s.worksheet] for s in scopes}
-    if len(scopes) == 1:
-        return apply_rule_stages(joined, by_scope)
-    return apply_rule_stages(joined, by_scope, scope_col="scope")
+    if broadcast_catalog is None:
+        broadcast_catalog = fits_broadcast(tables.catalog())
+    out = None
+    for scope in scopes:
+        joined = joined_hits(tables, (scope,), hits, exclusions, broadcast_catalog) \
+            .withColumn("scope", F.lit(scope.name))
+        ruled = apply_rule_stages(joined, sheets[scope.worksheet])
+        out = ruled if out is None else out.unionByName(ruled)
+    return out
 
 
 def daily_kpi_from_rows(rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:

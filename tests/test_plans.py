@@ -36,7 +36,7 @@ def test_day_bounds_reach_the_scan(spark):
     hits = t.hits().where(F.col("day_dt") > F.lit("2024-06-30").cast("date"))
     plan = _plan(daily_kpi_from_rows(rule_rows(t, FEED_SCOPES, hits=hits), ("feed",)))
     assert "GreaterThan(day_dt,2024-06-30)" in plan
-    assert "In(feed, [ott,site])" in plan
+    assert "EqualTo(feed,site)" in plan and "EqualTo(feed,ott)" in plan
 
 
 def test_catalog_shuffle_path_when_over_the_bound(spark):
