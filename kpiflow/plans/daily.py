@@ -25,10 +25,20 @@ def daily_video_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_kpi(Tables(spark, source_dir), WAREHOUSE_SCOPE)
 
 
+# Rules that measure seconds or counts; every other rule is a text dimension.
+NUMERIC_RULES = ("watch_sec", "watch_ad_sec", "total_sec", "media_start_cnt")
+
+
 def rule_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row-level view of the 20 rule columns for every joined site hit."""
+    """Row-level view of the 20 rule columns for every joined site hit.
+
+    Measures are bigint and dimensions string, whatever literal types a
+    rule's text happens to produce.
+    """
     rows = rule_rows(Tables(spark, source_dir), WAREHOUSE_SCOPE)
-    return rows.select("hit_id", "received_ts", "day_dt", "updated_ts", *REQUIRED_RULES)
+    typed = [F.col(n).cast("bigint" if n in NUMERIC_RULES else "string").alias(n)
+             for n in REQUIRED_RULES]
+    return rows.select("hit_id", "received_ts", "day_dt", "updated_ts", *typed)
 
 
 def daily_kpi_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
