@@ -301,3 +301,43 @@ def viewing_sessions_of(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def viewing_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Viewing sessions of registered viewers with a 30-minute inactivity gap."""
     return viewing_sessions_of(Tables(spark, source_dir).hits())
+
+
+CHANGE_COLUMNS = ("video_title", "series_nm", "primary_category_nm", "category_level1_nm",
+                  "content_owner_nm", "length_sec", "air_ts_utc")
+
+
+def catalog_changes(catalog: DataFrame) -> DataFrame:
+    """Each catalog record beside the previous record of the same video key.
+
+    Records are ordered by ``updated_ts`` (ties by the other columns). The
+    previous record is found within (key, month of update) slices first; the
+    first record of a slice takes the last record of the key's previous
+    slice, found on a per-slice summary whose size is bounded by months, so
+    a key with very many records never lands in one task.
+    """
+    from pyspark.sql import Window
+    cols = ["updated_ts", *CHANGE_COLUMNS]
+    c = (catalog.where(F.col("video_guid").isNotNull())
+         .withColumn("_slice", F.year("updated_ts") * 100 + F.month("updated_ts"))
+         .withColumn("_rec", F.struct(*cols)))
+    in_slice = Window.partitionBy("video_guid", "_slice").orderBy("_rec")
+    c = c.withColumn("_prev", F.lag("_rec").over(in_slice))
+    last = c.groupBy("video_guid", "_slice").agg(F.max("_rec").alias("_last"))
+    by_key = Window.partitionBy("video_guid").orderBy("_slice")
+    carry = last.withColumn("_carry", F.lag("_last").over(by_key)).drop("_last")
+    c = c.join(carry, ["video_guid", "_slice"]) \
+        .withColumn("_prev", F.coalesce("_prev", "_carry"))
+    changed = F.filter(F.array(*[F.when(~F.col(f"_rec.{n}").eqNullSafe(F.col(f"_prev.{n}")),
+                                        F.lit(n)) for n in CHANGE_COLUMNS]),
+                       lambda x: x.isNotNull())
+    return c.where(F.col("_prev").isNotNull()).select(
+        "video_guid", F.col("_prev.updated_ts").alias("prev_updated_ts"), "updated_ts",
+        F.array_join(changed, ",").alias("changed_columns"),
+        F.col("_prev.video_title").alias("prev_video_title"), "video_title",
+        F.col("_prev.length_sec").alias("prev_length_sec"), "length_sec")
+
+
+def catalog_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed between consecutive catalog records of each video key."""
+    return catalog_changes(Tables(spark, source_dir).catalog())

@@ -183,3 +183,21 @@ def test_hot_keys_join_apart_with_same_result(spark):
     assert sorted(map(tuple, split.select("id", "v").collect()), key=str) == \
         sorted(map(tuple, plain.select("id", "v").collect()), key=str)
     assert split.count() == 200 * 2 + 200 + 1
+
+
+def test_catalog_changes_stitch_across_month_slices(spark):
+    from kpiflow.plans.hits import catalog_changes
+    from kpiflow.sources.tables import VIDEO_CATALOG
+    ts = [dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 20), dt.datetime(2024, 3, 2),
+          dt.datetime(2024, 7, 9)]
+    # Made-up catalog versions of one key across three months, plus a single-record key.
+    rows = [("v1", "A", "s", None, None, None, 100, None, ts[0]),
+            ("v1", "A", "s", None, None, None, 120, None, ts[1]),
+            ("v1", "B", "s", None, None, None, 120, None, ts[2]),
+            ("v1", "B", None, None, None, None, 120, None, ts[3]),
+            ("v2", "C", "s", None, None, None, 5, None, ts[0]),
+            (None, "D", "s", None, None, None, 5, None, ts[0])]
+    got = sorted((r["prev_updated_ts"], r["updated_ts"], r["changed_columns"]) for r in
+                 catalog_changes(spark.createDataFrame(rows, VIDEO_CATALOG)).collect())
+    assert got == [(ts[0], ts[1], "length_sec"), (ts[1], ts[2], "video_title"),
+                   (ts[2], ts[3], "series_nm")]
