@@ -85,6 +85,8 @@ def upsert_partitions(changed: DataFrame, target: str, keys, partition_col: str,
         merged = null_safe_anti(touched, fresh, keys).unionByName(merged)
     if recompute is not None:
         merged = recompute(merged)
-    # Materialise before the write: the rewritten partitions are also read above.
-    merged = merged.select(*schema.fieldNames()).checkpoint()
+    merged = merged.select(*schema.fieldNames())
+    if existing is not None:
+        # Materialise before the write: the rewritten partitions are also read above.
+        merged = merged.checkpoint()
     overwrite_partitions(merged, target, [partition_col])
