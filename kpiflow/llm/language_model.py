@@ -31,8 +31,9 @@ COMMON = 2_048
 WINDOW, SCORED, DEPTH = 32, 16, 16
 #: Words and word beginnings that workers hold: those with at least this share of all tokens.
 LEAST_SHARE = 1 / 4_000_000
-#: Weight of the plain prediction against counts of word beginnings.
-PRIOR = 2.0
+#: The plain prediction weighs as much as this power of a word beginning's count: the more often
+#: it came up, the more ways to go on are known, but new ones keep turning up.
+NOVELTY = 0.6
 #: Bytes of a training excerpt.
 EXCERPT = 240
 #: Windows that are scored in one step.
@@ -251,8 +252,10 @@ class _Windows:
         last = np.append(len(stream.ids) - 1, stream.source[:-1])
         inside = np.append(False, (stream.source[1:] == last[1:] + 1) & (stream.word_of[stream.source[1:]] == stream.word_of[last[1:]]))
         seen, whole = counts[last], words[stream.word_of[last]]
-        self.counted = np.where(inside, (counts[stream.source] + PRIOR * follows) / (seen + PRIOR),
-                                follows * (whole / tables.new_word[before] + PRIOR) / (np.maximum(seen, whole) + PRIOR)).astype("f4")
+        total = np.maximum(seen, whole)
+        plain = (total + 1.0) ** NOVELTY
+        known = np.where(inside, counts[stream.source], follows * whole / tables.new_word[before])
+        self.counted = ((known + plain * follows) / (total + plain)).astype("f4")
         self.target, self.within, self.frequency = target, tables.within[ids], tables.share[target]
         steps = -(-self.n // SCORED)
         pad = steps * SCORED - self.n
