@@ -53,18 +53,19 @@ class Pieces:
             raise ValueError("a piece has a space after another character")
         self.scores = np.array([read.get_score(i) for i in range(size)])
         self.unknown = float(self.scores.min()) - 10
-        ids, data = np.array(list(self.by_text.values())), np.frombuffer(b"".join(self.by_text), np.uint8)
-        sizes = np.array(list(map(len, self.by_text)))
+        begun = {text[:k]: -1 for text in self.by_text for k in range(1, len(text))} | self.by_text
+        data, sizes = np.frombuffer(b"".join(begun), np.uint8), np.array(list(map(len, begun)))
         keys = hash_spans(data, np.cumsum(sizes) - sizes, np.cumsum(sizes))
         order = np.argsort(keys)
-        self.keys, self.ids, self.lengths = keys[order], ids[order], np.unique(sizes)
+        self.longest = int(sizes.max())
+        self.keys, self.ids = keys[order], np.array(list(begun.values()))[order]  # -1: only the start of pieces
         self.flat = np.frombuffer(b"".join(self.texts), np.uint8)
         self.sizes = np.array(list(map(len, self.texts)))
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def best(self, data: np.ndarray, begin: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For units of one length: ids (in order), their counts, scores, and what the second best lacks."""
-        n, sizes = len(begin), self.lengths[self.lengths <= length]
+        n = len(begin)
         data, begin = data[begin[:, None] + np.arange(length)].ravel(), np.arange(n) * length
         follows = np.append(data, np.uint8(0))
         inside = np.stack([(follows[begin + i] & 0xC0) == 0x80 for i in range(length)] + [np.zeros(n, bool)])
@@ -75,15 +76,18 @@ class Pieces:
         for i in range(length):
             single, known = np.zeros(n, bool), len(edges)
             starts = ~inside[i]
-            for size in sizes[sizes <= length - i]:
-                rows = np.flatnonzero(starts & ~inside[i + size])
+            rows = np.flatnonzero(starts)
+            for size in range(1, min(length - i, self.longest) + 1):
                 keys = hash_spans(data, begin[rows] + i, begin[rows] + i + size)
                 at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                hit = self.keys[at] == keys
-                rows, ids = rows[hit], self.ids[at[hit]]
+                going = self.keys[at] == keys
+                rows, ids = rows[going], self.ids[at[going]]
+                if not len(rows):
+                    break
+                whole, ids = rows[ids >= 0], ids[ids >= 0]
                 if size <= 4:
-                    single[rows] |= inside[i + 1: i + size, rows].all(axis=0)
-                edges.append((i, int(size), rows, ids, self.scores[ids]))
+                    single[whole] |= inside[i + 1: i + size, whole].all(axis=0)
+                edges.append((i, size, whole, ids, self.scores[ids]))
             missing = starts & ~single
             for size in range(1, min(4, length - i) + 1):
                 rows = np.flatnonzero(missing & ~inside[i + size])
@@ -124,10 +128,9 @@ class Pieces:
         length = len(unit)
         into: list[list[tuple[int, float, list[int]]]] = [[] for _ in range(length + 1)]
         bounds = [i for i in range(length + 1) if i == length or unit[i] & 0xC0 != 0x80]
-        longest = int(self.lengths[-1])
         for k, i in enumerate(bounds[:-1]):
             for j in bounds[k + 1:]:
-                if j - i > longest:
+                if j - i > self.longest:
                     break
                 piece = self.by_text.get(unit[i:j])
                 if piece is not None:
