@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiflow.llm.components import connected_components, cut_lineage, least_linked
-from kpiflow.llm.words import shingle_sets, split_words
+from kpiflow.llm.words import in_parts, shingle_sets, split_words
 
 #: Counters of the sketch of repeated shingles; it settles only the order, so it needn't grow.
 SKETCH_CELLS = 1 << 20
@@ -72,7 +72,7 @@ def _repeated(texts: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(SKETCH_CELLS, dtype=np.int64)
-        for batch in batches:
+        for batch in in_parts(batches, 16 << 20):
             values = np.sort(_sets(batch, size)[0])
             again = np.flatnonzero(values[1:] == values[:-1])
             cells += np.bincount(_cells(values[again]), minlength=SKETCH_CELLS)
@@ -90,7 +90,7 @@ def _first_shingles(common: np.ndarray, percent: int, size: int):
     shared = common.astype(np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             values, bounds = _sets(batch, size)
             counts = np.diff(bounds)
             ranks, digests, first = shared[_cells(values)], [], []
@@ -155,7 +155,7 @@ def _groups(members: DataFrame, size: int) -> DataFrame:
                 [pa.array([made]), pa.array([ids], pa.list_(pa.int64())), pa.array([bounds.tobytes()]),
                  pa.array([np.concatenate(sets).tobytes()])], ["group", "ids", "bounds", "shingles"])
 
-        for batch in batches:
+        for batch in in_parts(batches):
             values, bounds = _sets(batch, size)
             for row, (i, h) in enumerate(zip(batch.column("id").to_pylist(), batch.column("head").to_pylist())):
                 if ids and (h != head or len(ids) == GROUP_ROWS):

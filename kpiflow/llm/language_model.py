@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kpiflow.llm.components import cut_lineage
 from kpiflow.llm.subwords import Subwords, distinct_words, ranges
-from kpiflow.llm.words import mix, split_words, utf8
+from kpiflow.llm.words import in_parts, mix, split_words, utf8
 
 #: Subwords with their own place in the model; the rest share the last one.
 COMMON = 2_048
@@ -85,7 +85,7 @@ def _counts(training: DataFrame, vocabulary) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, held = Subwords(vocabulary.value), {WORD: [], BEGINNING: [], PAIR: []}
-        for batch in batches:
+        for batch in in_parts(batches):
             stream = _Stream(batch.column("text"), subwords)
             times = np.bincount(stream.which, minlength=len(stream.hashes)).astype("i8")
             held[WORD].append((np.append(stream.hashes, END), np.append(times, len(batch))))
@@ -294,7 +294,7 @@ def _train(training: DataFrame, tables, vocabulary, model: AttentionModel, turn:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, own, seen = Subwords(vocabulary.value), AttentionModel(initial), 0
         squares = {k: np.zeros_like(v) for k, v in own.weights.items()}
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = _excerpts(batch.column("text"), batch.column("id").to_numpy(), turn)
             windows = _Windows(_Stream(texts, subwords), tables.value)
             for at in range(0, windows.steps, 256):
@@ -359,7 +359,7 @@ def _score(tables, vocabulary, model: AttentionModel, total: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(vocabulary.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             stream = _Stream(batch.column("text"), subwords)
             windows = _Windows(stream, tables.value)
             logs = np.empty(windows.steps * SCORED)

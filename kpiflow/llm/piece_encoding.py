@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiflow.llm.subwords import ranges
-from kpiflow.llm.words import hash_spans, utf8
+from kpiflow.llm.words import hash_spans, in_parts, utf8
 
 #: Bytes of units (filled up to the same length) that one pass over the lattice takes.
 PASS_BYTES = 400_000
@@ -234,7 +234,7 @@ def encode_texts(documents: DataFrame, model: str, n: int = 3, text_column: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value)
-        for batch in batches:
+        for batch in in_parts(batches, column=text_column):
             rows = [batch.column(f.name) for f in fields]
             yield pa.RecordBatch.from_arrays([*rows, *encode_batch(pieces, batch.column(text_column), n)],
                                              [*(f.name for f in fields), *added.names])

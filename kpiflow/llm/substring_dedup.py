@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kpiflow.llm.components import cut_lineage
 from kpiflow.llm.fm_index import FmIndex
-from kpiflow.llm.words import Words, shingle_hashes, split_words
+from kpiflow.llm.words import Words, in_parts, shingle_hashes, split_words
 
 #: Words of an anchor, and words that one index holds at least before it is searched.
 ANCHOR_WORDS, INDEX_WORDS = 4, 400_000
@@ -54,7 +54,7 @@ def remove_repeated_passages(documents: DataFrame, window: int, id_column: str =
     hits = (places.join(earliest, ["key_a", "key_b"])
             .groupBy("id").agg(F.collect_list(F.struct("start", "earliest")).alias("found")))
     changed = (suspects.select("id", "text").join(hits, "id")
-               .mapInPandas(_cut(window), "id long, removed long, new_sha string, kept_text string"))
+               .mapInArrow(_cut(window), "id long, removed long, new_sha string, kept_text string"))
     firsts = classes.select(*same, F.col("id").alias("first"))
     copy = F.col("first") < F.col("id")
     return (table.select("id", "n", "sha", *same).join(firsts, same, "left").join(changed, "id", "left")
@@ -92,7 +92,7 @@ def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
 
 def _summaries(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             words = split_words(batch.column("text"), lower=False)
             least = _anchors(words.hashes, window) if len(words.hashes) >= window else np.empty(0, "u8")
             shas, digests, anchors = [], [], []
@@ -120,7 +120,7 @@ def _stretches(window: int, with_words: bool):
     """Runs of windows that share a repeated anchor: their words by anchor, or where they start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             words = split_words(batch.column("text"), lower=False)
             least = _anchors(words.hashes, window)
             wanted = batch.column("anchors")
@@ -196,21 +196,22 @@ def earliest_documents(stretches: dict[bytes, int], window: int) -> pd.DataFrame
 
 
 def _cut(window: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words = split_words(pa.array(batch["text"], pa.large_string()), lower=False)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            words = split_words(batch.column("text"), lower=False)
             edges = np.zeros(len(words.hashes) + 1, dtype="i8")
-            for k, (doc, found) in enumerate(zip(batch["id"], batch["found"])):
-                for start, earliest in ((f["start"], f["earliest"]) for f in found):
-                    hit = np.flatnonzero(np.frombuffer(earliest, "i8") < doc) + words.bounds[k] + start
+            found = zip(words.bounds.tolist(), batch.column("id").to_pylist(), batch.column("found").to_pylist())
+            for first, doc, stretches in found:
+                for stretch in stretches:
+                    hit = np.flatnonzero(np.frombuffer(stretch["earliest"], "i8") < doc) + first + stretch["start"]
                     edges[hit] += 1
-                    np.subtract.at(edges, hit + window, 1)
+                    edges[hit + window] -= 1
             kept = np.cumsum(edges[:-1]) == 0
             texts = _joined(words, kept)
             totals = np.concatenate([[0], np.cumsum(~kept)])[words.bounds]
-            yield pd.DataFrame({"id": batch["id"], "removed": np.diff(totals),
-                                "new_sha": [hashlib.sha256(t).hexdigest() for t in texts],
-                                "kept_text": [t.decode() for t in texts]})
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(np.diff(totals)), pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string()),
+                 pa.array([t.decode() for t in texts], pa.string())], ["id", "removed", "new_sha", "kept_text"])
     return run
 
 

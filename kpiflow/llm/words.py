@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,6 +75,17 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]: at[-1]], at - at[0]
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], most: int = 6 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has at most so many bytes of text, or one row that alone has more."""
+    for batch in batches:
+        _, offsets = utf8(batch.column(column))
+        begin = 0
+        while begin < len(batch):
+            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + most, "right")) - 1)
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def split_words(texts: pa.Array, lower: bool) -> Words:
     """Words `[^\\x20\\x09-\\x0D]+` of every text; `lower` maps A-Z to a-z first."""
     data, offsets = utf8(texts)
