@@ -36,9 +36,14 @@ LEAST_SHARE = 1 / 4_000_000
 NOVELTY = 0.6
 #: Bytes of a training excerpt.
 EXCERPT = 240
+#: Bytes of texts that a task works on at once.
+PART_BYTES = 3 << 20
 #: Windows that are scored in one step.
 STEP = 2_048
 
+#: Places of a window that are not after each of its scored ones.
+EARLIER = np.arange(WINDOW) <= np.arange(WINDOW - SCORED, WINDOW)[:, None]
+
 END = np.uint64(0)
 WORD, BEGINNING, PAIR = 0, 1, 2
 
@@ -85,7 +90,7 @@ def _counts(training: DataFrame, vocabulary) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, held = Subwords(vocabulary.value), {WORD: [], BEGINNING: [], PAIR: []}
-        for batch in in_parts(batches):
+        for batch in in_parts(batches, PART_BYTES):
             stream = _Stream(batch.column("text"), subwords)
             times = np.bincount(stream.which, minlength=len(stream.hashes)).astype("i8")
             held[WORD].append((np.append(stream.hashes, END), np.append(times, len(batch))))
@@ -95,7 +100,7 @@ def _counts(training: DataFrame, vocabulary) -> DataFrame:
             pairs, n = np.unique((before << 20 | ids).astype("u8"), return_counts=True)
             held[PAIR].append((pairs, n))
             for kind, parts in held.items():
-                if sum(len(k) for k, _ in parts) > 2_000_000:
+                if sum(len(k) for k, _ in parts) > 1_000_000:
                     yield rows(kind, parts)
                     held[kind] = []
         for kind, parts in held.items():
@@ -195,8 +200,10 @@ class AttentionModel:
         here, now = tokens[:, 1:], tokens[:, -SCORED:]
         queries = (w["vectors"] @ w["query"])[now]
         keys = (w["vectors"] @ w["key"])[tokens[:, :-1]]
-        logits = queries @ keys.transpose(0, 2, 1) + self._distances()
-        attention = np.exp(np.minimum(logits - 4.0, 30.0), dtype="f4") * allowed
+        attention = queries @ keys.transpose(0, 2, 1)
+        attention += (self._distances() - 4.0).astype("f4")
+        np.exp(np.minimum(attention, 30.0, out=attention), out=attention)
+        attention *= allowed
         none = 1 / (1 + attention.sum(axis=2))
         attention *= none[:, :, None]
         same = here[:, None, :] == target[:, :, None]
@@ -270,10 +277,11 @@ class _Windows:
             own = values[first * SCORED: last * SCORED]
             return np.concatenate([own, np.full((last - first) * SCORED - len(own), fill, own.dtype)]).reshape(-1, SCORED)
         view = np.lib.stride_tricks.sliding_window_view(self.before, WINDOW + 1)[first * SCORED: last * SCORED: SCORED]
-        query = np.arange(first * SCORED, last * SCORED).reshape(-1, SCORED, 1)
-        key = np.arange(first, last)[:, None, None] * SCORED - (WINDOW - SCORED) + np.arange(WINDOW)
-        allowed = (key <= query) & (key > cut(self.begin, self.n)[:, :, None])
-        inside = (query[:, :, 0] < self.n).astype("f4")
+        place = np.arange(first * SCORED, last * SCORED).reshape(-1, SCORED)
+        first_key = np.arange(first, last)[:, None] * SCORED - (WINDOW - SCORED)
+        begin = np.clip(cut(self.begin, self.n) - first_key, -1, WINDOW).astype("i1")
+        allowed = (np.arange(WINDOW, dtype="i1") > begin[:, :, None]) & EARLIER
+        inside = (place < self.n).astype("f4")
         return view, allowed, cut(self.target, 0), cut(self.counted, 1), cut(self.frequency, 1), inside
 
 
@@ -294,7 +302,7 @@ def _train(training: DataFrame, tables, vocabulary, model: AttentionModel, turn:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, own, seen = Subwords(vocabulary.value), AttentionModel(initial), 0
         squares = {k: np.zeros_like(v) for k, v in own.weights.items()}
-        for batch in in_parts(batches):
+        for batch in in_parts(batches, PART_BYTES):
             texts = _excerpts(batch.column("text"), batch.column("id").to_numpy(), turn)
             windows = _Windows(_Stream(texts, subwords), tables.value)
             for at in range(0, windows.steps, 256):
@@ -359,7 +367,7 @@ def _score(tables, vocabulary, model: AttentionModel, total: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(vocabulary.value)
-        for batch in in_parts(batches):
+        for batch in in_parts(batches, PART_BYTES):
             stream = _Stream(batch.column("text"), subwords)
             windows = _Windows(stream, tables.value)
             logs = np.empty(windows.steps * SCORED)
