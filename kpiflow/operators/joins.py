@@ -1,8 +1,7 @@
 """Joins of facts to dimensions and dated snapshots.
 
-A dimension is broadcast only after its row count has been checked against
-a bound; beyond it the join shuffles on the key, fact rows whose key can
-never match skip the shuffle, and adaptive execution splits hot keys.
+Spark broadcasts a dimension whose size in bytes is below its threshold; beyond
+it the join shuffles on the key, and adaptive execution splits hot keys.
 """
 
 from __future__ import annotations
@@ -12,77 +11,10 @@ from pyspark.sql import functions as F
 
 from kpiflow.functions.dates import local_date
 
-# Largest dimension (rows) that is shipped whole to every executor: about
-# 200 MB for catalog-sized rows, well inside executor memory.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-BROADCAST_ROWS_CONF = "kpiflow.broadcast.maxRows"
 
-
-def broadcast_row_limit(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(conf) if conf else DEFAULT_BROADCAST_ROWS
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check stays cheap even
-    for a dimension that turns out to be large.
-    """
-    limit = broadcast_row_limit(dim) if max_rows is None else max_rows
-    return dim.limit(limit + 1).count() <= limit
-
-
-# How many of the most frequent fact keys are checked for heat, and the share
-# of fact rows above which a key counts as hot.
-HOT_KEY_CANDIDATES = 32
-HOT_KEY_SHARE = 0.01
-
-
-def hot_keys(fact: DataFrame, key: str, candidates: int = HOT_KEY_CANDIDATES,
-             share: float = HOT_KEY_SHARE) -> list:
-    """Fact keys holding at least ``share`` of the rows (at most ``candidates``).
-
-    Counts per key use partial aggregation; only the top candidates and one
-    total reach the driver.
-    """
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).count()
-    top = counts.orderBy(F.desc("count")).limit(candidates).collect()
-    if not top:
-        return []
-    total = fact.count()
-    return [r[key] for r in top if r["count"] >= share * total]
-
-
-def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                        broadcast: bool | None = None, split_hot_keys: bool = True
-                        ) -> DataFrame:
-    """Left outer equi-join; NULL keys never match and every match yields a row.
-
-    ``broadcast=None`` decides by the checked row count of ``dim``. On the
-    shuffle path, NULL-keyed facts skip the shuffle, and the dimension rows
-    of hot keys (keys with a large share of the facts) are broadcast to a
-    separate join of the hot facts, so no reducer receives a hot key.
-    """
-    if broadcast is None:
-        broadcast = fits_broadcast(dim)
-    if broadcast:
-        return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], "left")
-    keyed = fact.where(F.col(fact_key).isNotNull())
-    unkeyed = fact.where(F.col(fact_key).isNull())
-    hot = hot_keys(keyed, fact_key) if split_hot_keys and not fact.isStreaming else []
-    hot_dim = dim.where(F.col(dim_key).isin(*hot)) if hot else None
-    if hot and fits_broadcast(hot_dim):
-        is_hot = F.col(fact_key).isin(*hot)
-        hot_part = keyed.where(is_hot).join(F.broadcast(hot_dim),
-                                            F.col(fact_key) == hot_dim[dim_key], "left")
-        cold_dim = dim.where(~F.col(dim_key).isin(*hot))
-        cold_part = keyed.where(~is_hot).join(cold_dim, F.col(fact_key) == cold_dim[dim_key],
-                                              "left")
-        joined = hot_part.unionByName(cold_part)
-    else:
-        joined = keyed.join(dim, keyed[fact_key] == dim[dim_key], "left")
-    return joined.unionByName(unkeyed, allowMissingColumns=True)
+def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
+    """Left outer equi-join; NULL keys never match and every match yields a row."""
+    return fact.join(dim, fact[fact_key] == dim[dim_key], "left")
 
 
 CATALOG_KEY = "_catalog_guid"
@@ -95,15 +27,13 @@ def catalog_side(catalog: DataFrame) -> DataFrame:
             .withColumn("air_date_et", local_date("air_ts_utc")))
 
 
-def attach_catalog(hits: DataFrame, catalog: DataFrame, broadcast: bool | None = None,
-                   keep_match_flag: bool = False) -> DataFrame:
+def attach_catalog(hits: DataFrame, catalog: DataFrame, keep_match_flag: bool = False) -> DataFrame:
     """Attach catalog attributes to every hit by ``video_guid``.
 
     Hits that match nothing keep NULL catalog columns; a key with two catalog
     rows yields two rows. The hit's own ``video_guid`` is kept.
     """
-    joined = left_join_dimension(hits, catalog_side(catalog), "video_guid", CATALOG_KEY,
-                                 broadcast=broadcast)
+    joined = left_join_dimension(hits, catalog_side(catalog), "video_guid", CATALOG_KEY)
     if keep_match_flag:
         joined = joined.withColumn("matched", F.col(CATALOG_KEY).isNotNull())
     return joined.drop(CATALOG_KEY)

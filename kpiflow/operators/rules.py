@@ -134,7 +134,7 @@ def check_worksheet(spark, rules: dict[str, Rule], base_schema: T.StructType,
                     dtype = _analyse(frame, rule.text)
                 except (ParseException, AnalysisException) as exc:
                     lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
-                    reason = (lines[0] if lines else type(exc).__name__)[:300]
+                    reason = lines[0] if lines else type(exc).__name__
                     out.append((name, rule.row_no, "invalid", reason))
                     produced.append(T.StructField(name, T.NullType()))
                     continue

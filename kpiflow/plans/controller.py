@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kpiflow.functions.dates import as_date
-from kpiflow.plans import exports, goals, loads
+from kpiflow.plans import exports, goals, loads, reports
 from kpiflow.sources.tables import Tables
 
 STATUS_SCHEMA = T.StructType([
@@ -39,17 +39,19 @@ def run_nightly(spark: SparkSession, source_dir: str, work_dir: str, run_date) -
         # Monthly tables add a month only once it has finished.
         ("monthly_brand_kpi", lambda: loads.load_monthly_brand_kpi(
             t, os.path.join(work_dir, "monthly_brand_kpi"), r).status),
+        ("mtd_by_title", lambda: reports.update_mtd_by_title(
+            t, os.path.join(work_dir, "mtd_by_title")).count()),
+        ("yoy_full_episode_export", lambda: exports.yoy_full_episode_export(
+            spark, source_dir, os.path.join(work_dir, "yoy_full_episode_csv")).count()),
     ]
     if r.day == 1:
         jobs += [
             ("late_night_monthly_export", lambda: exports.late_night_monthly_export(
-                spark, source_dir, os.path.join(work_dir, "late_night_csv")).count()),
+                spark, source_dir, os.path.join(work_dir, "late_night_csv"), r).count()),
             ("prior_month_by_partner", lambda: exports.prior_month_by_partner(
-                spark, source_dir, os.path.join(work_dir, "prior_month_partner_csv")).count()),
+                spark, source_dir, os.path.join(work_dir, "prior_month_partner_csv"), r).count()),
             ("monthly_goal_sheet_export", lambda: goals.monthly_goal_sheet_export(
                 spark, source_dir, os.path.join(work_dir, "goal_report_csv")).count()),
-            ("yoy_full_episode_export", lambda: exports.yoy_full_episode_export(
-                spark, source_dir, os.path.join(work_dir, "yoy_full_episode_csv")).count()),
         ]
     out = []
     for step, (name, job) in enumerate(jobs, 1):
@@ -57,7 +59,7 @@ def run_nightly(spark: SparkSession, source_dir: str, work_dir: str, run_date) -
         try:
             detail, status = str(job()), "ok"
         except Exception as exc:  # a failed job is reported, the rest still run
-            detail, status = f"{type(exc).__name__}: {exc}"[:500], "failed"
+            detail, status = f"{type(exc).__name__}: {exc}", "failed"
         out.append((step, name, status, detail, round(time.monotonic() - start, 3)))
     return spark.createDataFrame(out, STATUS_SCHEMA)
 

@@ -62,10 +62,10 @@ def late_night_report(tables: Tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
             .withColumn("month_id", F.lit(mid).cast("int")))
 
 
-def late_night_monthly_export(spark: SparkSession, source_dir: str, out_dir: str | None = None
-                              ) -> DataFrame:
+def late_night_monthly_export(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                              run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Prior month's late-night consumption per series, as CSV."""
-    rep = late_night_report(Tables(spark, source_dir), DEFAULT_RUN_DATE)
+    rep = late_night_report(Tables(spark, source_dir), run_date)
     return _export(spark, rep, LATE_NIGHT_SCHEMA, out_dir, "late_night_csv")
 
 
@@ -106,10 +106,10 @@ PRIOR_MONTH_SCHEMA = T.StructType([
 ])
 
 
-def prior_month_by_partner(spark: SparkSession, source_dir: str, out_dir: str | None = None
-                           ) -> DataFrame:
+def prior_month_by_partner(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                           run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Prior month's totals per partner, named by the start-of-month snapshot, as CSV."""
-    rep = prior_month_partner_report(Tables(spark, source_dir), DEFAULT_RUN_DATE)
+    rep = prior_month_partner_report(Tables(spark, source_dir), run_date)
     return _export(spark, rep, PRIOR_MONTH_SCHEMA, out_dir, "prior_month_partner_csv")
 
 

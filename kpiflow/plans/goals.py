@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiflow.functions.dates import as_date, month_id
-from kpiflow.functions.text import month_label_id, typed_count
+from kpiflow.functions.text import iso_date_or_null, month_label_id, typed_count
 from kpiflow.plans.pipeline import FEED_SCOPES, rule_rows
+from kpiflow.session import new_work_dir
 from kpiflow.sources.sinks import read_csv_report, write_csv_report
 from kpiflow.sources.tables import Tables
 
@@ -115,3 +116,26 @@ def pacing(tables: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 def mtd_pacing_vs_goal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-to-date pacing against goals as of the default date."""
     return pacing(Tables(spark, source_dir), DEFAULT_AS_OF)
+
+
+def rejected_sheet_rows(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed goal and network archive entries that don't parse, for the keepers of the sheets.
+
+    The rejected rows are written whole to a quarantine table per sheet; the result lists their
+    entries as typed, with the part that fails and the number of rows behind each.
+    """
+    tables, work = Tables(spark, source_dir), out_dir or new_work_dir(spark, "rejected_sheet_rows")
+    _, bad = parse_goals(tables.goals())
+    reasons = bad.select("sheet_row", F.when(F.col("reason") == "bad_month", "month").otherwise("goal").alias("reason"))
+    tables.goals().join(reasons, "sheet_row").write.mode("overwrite").parquet(f"{work}/pacing_goals")
+    (tables.archive().where(iso_date_or_null("effective_date").isNull())
+     .write.mode("overwrite").parquet(f"{work}/network_archive"))
+    goals = spark.read.parquet(f"{work}/pacing_goals").select(
+        F.lit("pacing_goals").alias("source"), "sheet_row",
+        F.when(F.col("reason") == "month", F.col("month_label")).otherwise(F.col("goal_text")).alias("entry"),
+        "reason", F.lit(1).cast("bigint").alias("source_rows"))
+    archive = (spark.read.parquet(f"{work}/network_archive").groupBy("effective_date")
+               .agg(F.count(F.lit(1)).alias("source_rows"))
+               .select(F.lit("network_archive").alias("source"), F.lit(None).cast("int").alias("sheet_row"),
+                       F.col("effective_date").alias("entry"), F.lit("date").alias("reason"), "source_rows"))
+    return goals.unionByName(archive)

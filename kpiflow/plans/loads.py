@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiflow.functions.dates import as_date, month_end_date, month_id
+from kpiflow.functions.dates import as_date, month_end_date, month_id, previous_month_id
+from kpiflow.operators.exclusions import DEFAULT_EXCLUSIONS, drop_unwanted_traffic
 from kpiflow.operators.measures import DAILY_KEYS, MEASURES
 from kpiflow.plans.pipeline import (FEED_SCOPES, WAREHOUSE_SCOPE, RuleScope, daily_kpi_from_rows,
                                     load_rule_sheets, rule_rows)
@@ -84,15 +85,29 @@ def _write_log(spark: SparkSession, target: str, run_id: str, event: str,
         _log_path(target))
 
 
-def unfinished_starts(spark: SparkSession, target: str) -> dict[str, _dt.date]:
-    """Earliest first day, per slice, of runs that started but never finished."""
+def unfinished_runs(spark: SparkSession, target: str) -> tuple[dict[str, _dt.date | None], list[str]]:
+    """Runs that started but never finished: the earliest first day per slice, and their ids.
+
+    A first day of None stands for a run that was to load everything.
+    """
     logged = read_table_or_none(spark, _log_path(target), LOG_SCHEMA)
     if logged is None:
-        return {}
+        return {}, []
     done = logged.where(F.col("event") == "done").select("run_id").distinct()
     open_runs = (logged.where(F.col("event") == "start").join(done, "run_id", "left_anti")
-                 .groupBy("slice").agg(F.min("first_day").alias("first_day")))
-    return {r["slice"]: r["first_day"] for r in open_runs.collect()}
+                 .select("run_id", "slice", "first_day").collect())
+    starts: dict[str, _dt.date | None] = {}
+    for run in open_runs:
+        known = starts.get(run["slice"], run["first_day"])
+        starts[run["slice"]] = None if None in (known, run["first_day"]) else min(known, run["first_day"])
+    return starts, sorted({run["run_id"] for run in open_runs})
+
+
+def _close_runs(spark: SparkSession, target: str, run_ids: list[str],
+                firsts: dict[str, _dt.date | None]) -> None:
+    """Mark a run done, with the stopped runs whose days it has loaded again."""
+    for run_id in run_ids:
+        _write_log(spark, target, run_id, "done", firsts)
 
 
 def table_marks(table: DataFrame | None, slice_col: str | None, day_col: str = "day_dt"
@@ -122,16 +137,16 @@ def incremental_day_load(spark: SparkSession, target: str, schema: T.StructType,
         prepare()
     existing = read_table_or_none(spark, target, schema)
     marks = table_marks(existing, slice_col)
-    pending = unfinished_starts(spark, target)
+    pending, stopped = unfinished_runs(spark, target)
     keys = slices if slice_col is not None else [""]
     status, after, firsts = {}, {}, {}
     for s in keys:
         m = marks.get(s)
         status[s] = load_status(m, r)
         keep_until = m
-        if s in pending and pending[s] is not None:
-            resume = pending[s] - _dt.timedelta(days=1)
-            keep_until = resume if keep_until is None else min(keep_until, resume)
+        if s in pending:
+            resume = None if pending[s] is None else pending[s] - _dt.timedelta(days=1)
+            keep_until = None if None in (keep_until, resume) else min(keep_until, resume)
         if status[s] == "current" and s not in pending:
             continue
         after[s] = keep_until
@@ -142,7 +157,7 @@ def incremental_day_load(spark: SparkSession, target: str, schema: T.StructType,
         parts = ([slice_col] if slice_col else []) + ["day_dt"]
         _write_log(spark, target, run_id, "start", firsts)
         overwrite_partitions(rows.select(*schema.fieldNames()), target, parts)
-        _write_log(spark, target, run_id, "done", firsts)
+        _close_runs(spark, target, [*stopped, run_id], firsts)
     for s in keys:
         log.info("load %s slice=%r status=%s first_day=%s", target, s, status[s], firsts.get(s))
     table = read_partitioned(spark, target, schema)
@@ -212,6 +227,14 @@ def load_daily_kpi_by_feed(tables: Tables, target: str, run_date=DEFAULT_RUN_DAT
                                 run_date, prepare=rules)
 
 
+def daily_kpi_by_feed_load(spark: SparkSession, source_dir: str, target: str | None = None,
+                           run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per-feed daily KPI table after a load (from empty when no target is given)."""
+    from kpiflow.session import new_work_dir
+    target = target or new_work_dir(spark, "daily_kpi_by_feed")
+    return load_daily_kpi_by_feed(Tables(spark, source_dir), target, run_date).table
+
+
 FULL_EPISODE_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("day_dt", T.DateType()),
     T.StructField("series_group", T.StringType()), T.StructField("streams", T.LongType()),
@@ -293,15 +316,23 @@ def load_monthly_brand_kpi(tables: Tables, target: str, run_date=DEFAULT_RUN_DAT
     mark = None
     if existing is not None:
         mark = existing.agg(F.max("month_id").alias("m")).collect()[0]["m"]
+    latest = mark
+    pending, stopped = unfinished_runs(spark, target)
+    if "" in pending:
+        mark = previous_month_id(pending[""]) if pending[""] is not None and mark is not None else None
     last = last_finished_month(run_date)
     hits = tables.hits().where(F.col("day_dt") <= F.lit(month_end_date(last)))
     if mark is not None:
         hits = hits.where(F.col("day_dt") > F.lit(month_end_date(mark)))
-    status = {"": "empty" if mark is None else ("current" if mark >= last else "due")}
+    status = {"": "empty" if latest is None else ("current" if latest >= last else "due")}
     if mark is None or mark < last:
+        first = None if mark is None else month_end_date(mark) + _dt.timedelta(days=1)
+        run_id = uuid.uuid4().hex
+        _write_log(spark, target, run_id, "start", {"": first})
         rows = monthly_brand_rows(rules.rows(hits))
         overwrite_partitions(rows.select(*MONTHLY_BRAND_SCHEMA.fieldNames()), target,
                              ["month_id"])
+        _close_runs(spark, target, [*stopped, run_id], {"": first})
     table = read_partitioned(spark, target, MONTHLY_BRAND_SCHEMA)
     return LoadResult(status, {"": None}, {"": None}, table)
 
@@ -356,9 +387,9 @@ def reload_day_range(tables: Tables, target: str, from_day, to_day,
     if existing is not None:
         # Days that will get rows are those with at least one wanted hit; the
         # lists hold at most one entry per day of the range.
-        from kpiflow.plans.pipeline import joined_hits
-        fresh = {r["day_dt"] for r in joined_hits(tables, scopes, hits, broadcast_catalog=False)
-                 .select("day_dt").distinct().collect()}
+        feeds = sorted({f for s in scopes for f in s.feeds})
+        wanted = drop_unwanted_traffic(hits.where(F.col("feed").isin(*feeds)), DEFAULT_EXCLUSIONS)
+        fresh = {r["day_dt"] for r in wanted.select("day_dt").distinct().collect()}
         old = {r["day_dt"] for r in existing.where(in_range).select("day_dt").distinct().collect()}
         stale = sorted(old - fresh)
         if stale:

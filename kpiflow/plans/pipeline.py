@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiflow.operators.exclusions import DEFAULT_EXCLUSIONS, Exclusions, drop_unwanted_traffic
-from kpiflow.operators.joins import attach_catalog, fits_broadcast
+from kpiflow.operators.joins import attach_catalog
 from kpiflow.operators.measures import DAILY_KEYS, RULE_KEYS, kpi_sums, string_keys
 from kpiflow.operators.rules import apply_rule_stages, fetch_worksheets, require_usable
 from kpiflow.sources.tables import Tables
@@ -38,13 +38,12 @@ TITLE_SCOPES = FEED_SCOPES + (RuleScope("all", ("site", "ott"), "all_feeds"),)
 
 
 def joined_hits(tables: Tables, scopes: tuple[RuleScope, ...], hits: DataFrame | None = None,
-                exclusions: Exclusions = DEFAULT_EXCLUSIONS,
-                broadcast_catalog: bool | None = None) -> DataFrame:
+                exclusions: Exclusions = DEFAULT_EXCLUSIONS) -> DataFrame:
     """Wanted hits of the scopes' feeds, left-joined to the catalog."""
     hits = tables.hits() if hits is None else hits
     feeds = sorted({f for s in scopes for f in s.feeds})
     kept = drop_unwanted_traffic(hits.where(F.col("feed").isin(*feeds)), exclusions)
-    return attach_catalog(kept, tables.catalog(), broadcast=broadcast_catalog)
+    return attach_catalog(kept, tables.catalog())
 
 
 def load_rule_sheets(tables: Tables, scopes: tuple[RuleScope, ...]) -> dict:
@@ -54,7 +53,7 @@ def load_rule_sheets(tables: Tables, scopes: tuple[RuleScope, ...]) -> dict:
     or unusable rule, before any data is touched.
     """
     sheets = fetch_worksheets(tables.rules(), sorted({s.worksheet for s in scopes}))
-    schema = joined_hits(tables, scopes, broadcast_catalog=True).schema
+    schema = joined_hits(tables, scopes).schema
     for ws, rules in sheets.items():
         require_usable(tables.spark, ws, rules, schema)
     return sheets
@@ -62,7 +61,7 @@ def load_rule_sheets(tables: Tables, scopes: tuple[RuleScope, ...]) -> dict:
 
 def rule_rows(tables: Tables, scopes: tuple[RuleScope, ...] = WAREHOUSE_SCOPE, *,
               hits: DataFrame | None = None, exclusions: Exclusions = DEFAULT_EXCLUSIONS,
-              broadcast_catalog: bool | None = None, sheets: dict | None = None) -> DataFrame:
+              sheets: dict | None = None) -> DataFrame:
     """Row-level rule view: one row per joined hit row and scope, repeats kept.
 
     ``sheets`` are rules already read by :func:`load_rule_sheets`; without
@@ -77,11 +76,9 @@ def rule_rows(tables: Tables, scopes: tuple[RuleScope, ...] = WAREHOUSE_SCOPE, *
     """
     if sheets is None:
         sheets = load_rule_sheets(tables, scopes)
-    if broadcast_catalog is None:
-        broadcast_catalog = fits_broadcast(tables.catalog())
     out = None
     for scope in scopes:
-        joined = joined_hits(tables, (scope,), hits, exclusions, broadcast_catalog) \
+        joined = joined_hits(tables, (scope,), hits, exclusions) \
             .withColumn("scope", F.lit(scope.name))
         ruled = apply_rule_stages(joined, sheets[scope.worksheet])
         out = ruled if out is None else out.unionByName(ruled)

@@ -189,17 +189,6 @@ def totals_check(kpi: DataFrame, rows: DataFrame, rel_tol: float = 1e-9) -> Data
                     ok.alias("ok"))
 
 
-class TotalsMismatch(RuntimeError):
-    """Raised to stop publication when KPI totals disagree with the row view."""
-
-
-def require_totals_ok(check: DataFrame) -> None:
-    """Stop publication of any day whose totals check fails."""
-    bad = [r["day_dt"] for r in check.where(~F.col("ok")).select("day_dt").limit(20).collect()]
-    if bad:
-        raise TotalsMismatch(f"KPI totals disagree with the row view on {bad}")
-
-
 def daily_kpi_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile each day's KPI totals with totals from the row-level rule view."""
     t = Tables(spark, source_dir)
@@ -282,34 +271,24 @@ def approx_monthly_viewers_by_series(spark: SparkSession, source_dir: str) -> Da
                  .alias("viewers_est")))
 
 
-SMALL_GROUP_ROWS = 200
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def group_percentiles(rows: DataFrame, keys, value: str, quantiles=QUANTILES,
-                      small: int = SMALL_GROUP_ROWS) -> DataFrame:
-    """Row count and percentiles of ``value`` per group.
+def group_percentiles(rows: DataFrame, keys, value: str, quantiles=QUANTILES) -> DataFrame:
+    """Row count and nearest-rank percentiles of ``value`` per group.
 
-    Large groups use the mergeable ``percentile_approx`` sketch (rank error
-    far below 1% of the group). Groups under ``small`` rows, where one rank
-    is more than 1% of the group, take the exact nearest-rank value with a
-    window that never holds more than ``small`` rows.
+    Rows are first counted per distinct value, so the running count behind the
+    ranks covers a group's distinct values, not its rows.
     """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")) \
-        .select(*[F.col(k).alias(f"_s_{k}") for k in keys], "rows")
-    sized = rows.join(sizes, [rows[k].eqNullSafe(sizes[f"_s_{k}"]) for k in keys]) \
-        .select(*keys, value, "rows")
-    names = [f"p{round(q * 100)}" for q in quantiles]
-    big = (sized.where(F.col("rows") >= small).groupBy(*keys, "rows")
-           .agg(F.percentile_approx(F.col(value), list(quantiles), 10_000).alias("_q"))
-           .select(*keys, "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = sized.where(F.col("rows") < small).withColumn("_rank", F.row_number().over(w))
-    picks = [F.max(F.when(F.col("_rank") == F.greatest(F.lit(1), F.least(
-        F.col("rows"), F.floor(F.col("rows") * q + 0.5))), F.col(value))).alias(n)
-        for q, n in zip(quantiles, names)]
-    exact = ranked.groupBy(*keys, "rows").agg(*picks)
-    return big.unionByName(exact)
+    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    ranked = (counts.withColumn("rows", F.sum("_n").over(group))
+              .withColumn("_upto", F.sum("_n").over(group.orderBy(value))))
+    picks = []
+    for q in quantiles:
+        rank = F.greatest(F.lit(1), F.least(F.col("rows"), F.floor(F.col("rows") * q + 0.5)))
+        picks.append(F.min(F.when(F.col("_upto") >= rank, F.col(value))).alias(f"p{round(q * 100)}"))
+    return ranked.groupBy(*keys, "rows").agg(*picks)
 
 
 def approx_watch_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,6 +329,24 @@ def load_mtd_by_title(tables: Tables, target: str, from_day) -> DataFrame:
     return read_partitioned(tables.spark, target, schema)
 
 
+def update_mtd_by_title(tables: Tables, target: str) -> DataFrame:
+    """Bring the month-to-date title table up to date from its latest month on."""
+    from kpiflow.sources.sinks import read_table_or_none
+    from pyspark.sql import types as T
+    existing = read_table_or_none(tables.spark, target, T.StructType([T.StructField("day_dt", T.DateType())]))
+    latest = existing.agg(F.max("day_dt")).first()[0] if existing is not None else None
+    if latest is None:
+        latest = tables.hits().agg(F.min("day_dt")).first()[0]
+    return load_mtd_by_title(tables, target, latest or "1970-01-01")
+
+
+def mtd_by_title_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Month-to-date title table after an update (from empty when no target is given)."""
+    from kpiflow.session import new_work_dir
+    target = target or new_work_dir(spark, "mtd_by_title")
+    return update_mtd_by_title(Tables(spark, source_dir), target).drop("month_id")
+
+
 def title_day_rows_from(rows: DataFrame) -> DataFrame:
     """Day totals per scope and title from rule-derived rows (discarded rows left out)."""
     kept = rows.where(F.coalesce(F.col("discard") != F.lit("Y"), F.lit(True)))

@@ -35,7 +35,7 @@ def validate_worksheets(tables: Tables) -> DataFrame:
     spark = tables.spark
     names = [r["worksheet"] for r in tables.rules().select("worksheet").distinct().collect()]
     sheets = fetch_worksheets(tables.rules(), sorted(names))
-    schema = joined_hits(tables, FEED_SCOPES, broadcast_catalog=True).schema
+    schema = joined_hits(tables, FEED_SCOPES).schema
     out = []
     for ws, rules in sheets.items():
         for name, row_no, status, detail in check_worksheet(spark, rules, schema):
@@ -48,6 +48,11 @@ def validate_rule_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate_worksheets(Tables(spark, source_dir)).drop("detail")
 
 
+def _trimmed(column: str) -> F.Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(column, r"(?U)^\s+|\s+$", "")
+
+
 def sheet_diff(sheet: DataFrame, worksheet_a: str, worksheet_b: str,
                names: tuple[str, ...] | None = None) -> DataFrame:
     """Rule names whose live expressions differ between two worksheets."""
@@ -61,7 +66,7 @@ def sheet_diff(sheet: DataFrame, worksheet_a: str, worksheet_b: str,
     j = a.join(b, "filter_name", "full")
     change = (F.when(F.col("a_value").isNull(), F.lit("added"))
               .when(F.col("b_value").isNull(), F.lit("removed"))
-              .when(F.trim("a_value") != F.trim("b_value"), F.lit("changed")))
+              .when(_trimmed("a_value") != _trimmed("b_value"), F.lit("changed")))
     return j.withColumn("change", change).where(F.col("change").isNotNull())
 
 

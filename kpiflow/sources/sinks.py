@@ -17,6 +17,8 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 # On read, an unquoted empty field becomes NULL and a quoted "" the empty
 # string: the reader maps unquoted empties to ``nullValue`` and quoted ones to
@@ -83,12 +85,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols) -> None:
                 conf.set(k, v)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The parquet table at ``path``, or an empty frame of ``schema`` when absent."""
-    df = read_table_or_none(spark, path, schema)
-    return spark.createDataFrame([], schema) if df is None else df
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned parquet table with its columns in declared order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -32,14 +32,9 @@ from kpiflow.streaming.source import (hit_stream, run_to_completion, stream_fold
 
 VIDEO_FIELDS = {f.name: f for f in VIDEO_HITS.fields}
 
-# How far back (days of arrival) a redelivered hit is looked for. Redeliveries
-# arrive within hours; a week leaves ample margin while keeping the lookup
-# to a bounded number of arrival-day partitions.
-DEFAULT_REDELIVERY_DAYS = 7
-
 
 def _stream(spark: SparkSession, hits_path: str, max_files: int | None = None) -> DataFrame:
-    folder, pattern = stream_folder_of(hits_path)
+    folder, pattern = stream_folder_of(spark, hits_path)
     return hit_stream(spark, folder, pattern, max_files)
 
 
@@ -92,13 +87,11 @@ def _seen_store_schema(columns) -> T.StructType:
                                   T.StructField("batch_id", T.LongType())])
 
 
-def _first_arrivals(batch: DataFrame, store: str, batch_id: int, columns,
-                    lookback_days: int) -> DataFrame:
+def _first_arrivals(batch: DataFrame, store: str, batch_id: int, columns) -> DataFrame:
     """Rows of the batch whose hit id has not passed before, one per hit id.
 
-    The store of passed rows is partitioned by arrival day and batch, so the
-    lookup reads only recent arrival days, and a replayed batch ignores its
-    own earlier output.
+    The lookup reads the hit ids of all earlier batches, however long ago they
+    arrived; a replayed batch ignores its own earlier output.
     """
     spark = batch.sparkSession
     first = first_by_time(batch.select(*columns), "hit_id", "received_ts") \
@@ -106,22 +99,18 @@ def _first_arrivals(batch: DataFrame, store: str, batch_id: int, columns,
     schema = _seen_store_schema(columns)
     existing = read_table_or_none(spark, store, schema)
     if existing is not None:
-        lo = first.agg(F.min("arrival_day")).collect()[0][0]
-        if lo is not None:
-            seen = existing.where((F.col("arrival_day") >= F.lit(lo - _dt.timedelta(days=lookback_days)))
-                                  & (F.col("batch_id") < F.lit(batch_id))).select("hit_id")
-            first = first.join(seen, "hit_id", "left_anti")
+        seen = existing.where(F.col("batch_id") < F.lit(batch_id)).select("hit_id")
+        first = first.join(seen, "hit_id", "left_anti")
     return first.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
 def run_dedup_stream(spark: SparkSession, hits_path: str, work_dir: str,
-                     lookback_days: int = DEFAULT_REDELIVERY_DAYS,
                      max_files: int | None = None) -> DataFrame:
     """Pass each hit id once, at its first arrival; later redeliveries are dropped."""
     out = os.path.join(work_dir, "first_arrivals")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        passed = _first_arrivals(batch, out, batch_id, DEDUP_COLUMNS, lookback_days)
+        passed = _first_arrivals(batch, out, batch_id, DEDUP_COLUMNS)
         overwrite_partitions(passed, out, ["arrival_day", "batch_id"])
 
     run_to_completion(_stream(spark, hits_path, max_files), step,
@@ -293,7 +282,7 @@ def run_hourly_starts(spark: SparkSession, hits_path: str, work_dir: str,
            .agg(F.count(F.lit(1)).alias("hits"), F.sum("media_start_cnt").alias("starts")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("window_day", utc_day("window_start"))
+        changed = batch.withColumn("window_day", utc_day("window_start")).checkpoint()
         upsert_partitions(changed, viewer_hours, ["feed", "window_start", "registration_id"],
                           "window_day", VIEWER_HOUR_SCHEMA)
         days = [r[0] for r in changed.select("window_day").distinct().collect()]
@@ -369,7 +358,6 @@ def _emit_closed(spark: SparkSession, sessions: str, emitted: str, seen: str, ba
 
 def run_viewing_sessions_stream(spark: SparkSession, hits_path: str, work_dir: str,
                                 gap_minutes: int = 30, buckets: int = 64,
-                                lookback_days: int = DEFAULT_REDELIVERY_DAYS,
                                 lateness_days: int = DEFAULT_ALLOWED_LATENESS_DAYS,
                                 max_files: int | None = None) -> DataFrame:
     """Sessions of registered viewers kept exact under any arrival order.
@@ -389,7 +377,7 @@ def run_viewing_sessions_stream(spark: SparkSession, hits_path: str, work_dir: s
 
     def step(batch: DataFrame, batch_id: int) -> None:
         reg = batch.where(F.col("registration_id").isNotNull())
-        fresh = _first_arrivals(reg, seen, batch_id, SESSION_COLUMNS, lookback_days).checkpoint()
+        fresh = _first_arrivals(reg, seen, batch_id, SESSION_COLUMNS).checkpoint()
         overwrite_partitions(fresh, seen, ["arrival_day", "batch_id"])
         new = fresh.withColumn("bucket", bucket_of)
         existing = read_table_or_none(spark, target, SESSIONS_SCHEMA)

@@ -34,9 +34,16 @@ def hit_stream(spark: SparkSession, folder: str, file_pattern: str | None = None
     return reader.parquet(folder)
 
 
-def stream_folder_of(hits_path: str) -> tuple[str, str]:
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path, in whatever file system Spark reads it from, is a folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(where) and store.getFileStatus(where).isDirectory()
+
+
+def stream_folder_of(spark: SparkSession, hits_path: str) -> tuple[str, str]:
     """(folder, file pattern) that streams exactly the file or folder ``hits_path``."""
-    if hits_path.endswith(".parquet") and not os.path.isdir(hits_path):
+    if hits_path.endswith(".parquet") and not _is_folder(spark, hits_path):
         return os.path.dirname(hits_path), os.path.basename(hits_path)
     return hits_path, "*.parquet"
 

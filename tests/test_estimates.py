@@ -1,6 +1,6 @@
 """Approximate queries stay within their stated error against exact answers."""
 
-from conftest import data_root
+from table_compare import data_root
 from pyspark.sql import functions as F
 
 from kpiflow.functions.dates import month_id
@@ -72,3 +72,19 @@ def test_heavy_hitters_are_complete_and_exact(spark):
             assert got[key] == r["s"]
         if r["s"] < 0.009 * tot[r["m"]]:
             assert key not in got
+
+
+def test_forecast_of_held_out_days_beats_repeating_the_last_week(spark):
+    import datetime as dt
+
+    from kpiflow.plans.forecast import streams_forecast
+    daily = reports.feed_daily_streams(Tables(spark, f"{data_root()}/sf0.1"))
+    cut = dt.date(2024, 11, 30)
+    known = {(r["feed"], r["day_dt"]): r["streams"] for r in daily.collect()}
+    ours = repeated = 0.0
+    for r in streams_forecast(daily.where(F.col("day_dt") <= F.lit(cut))).collect():
+        actual = known[r["feed"], r["day_dt"]]
+        week_before = cut - dt.timedelta(days=(cut - r["day_dt"]).days % 7)
+        ours += abs(actual - r["forecast_streams"])
+        repeated += abs(actual - known[r["feed"], week_before])
+    assert ours < repeated

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import data_root, spark_rows
+from table_compare import data_root, spark_rows
 from pyspark.sql import functions as F
 
 from kpiflow.operators.rules import RuleError
@@ -78,6 +78,29 @@ def test_stopped_load_resumes_without_partial_or_doubled_days(spark, small):
     assert spark_rows(resumed.table) == full
 
 
+@pytest.mark.parametrize("load", [loads.load_daily_kpi, loads.load_daily_kpi_by_feed,
+                                  loads.load_monthly_brand_kpi])
+def test_stopped_first_load_is_completed_once(spark, small, load):
+    t = Tables(spark, small)
+    full = load(t, os.path.join(_dir("whole"), "t"), "2025-01-01").table
+    target = os.path.join(_dir("stopped"), "t")
+    # A first run that wrote only December before it stopped.
+    slices = ["site", "ott"] if load is loads.load_daily_kpi_by_feed else [""]
+    loads._write_log(spark, target, "stopped-run", "start", dict.fromkeys(slices))
+    monthly = "month_id" in full.columns
+    late = F.col("month_id") == 202412 if monthly else F.col("day_dt") >= F.lit(dt.date(2024, 12, 1))
+    parts = ["month_id"] if monthly else (["feed"] if len(slices) > 1 else []) + ["day_dt"]
+    overwrite_partitions(full.where(late), target, parts)
+    assert spark_rows(load(t, target, "2025-01-01").table) == spark_rows(full)
+    files = sorted(f for _, _, names in os.walk(target) for f in names)
+    again = load(t, target, "2025-01-01")
+    assert spark_rows(again.table) == spark_rows(full)
+    # A feed without hits on the last day stays behind; it looks at later days only.
+    assert all(day is None or day > again.mark[s] for s, day in again.first_day.items())
+    if set(again.status.values()) == {"current"}:
+        assert sorted(f for _, _, names in os.walk(target) for f in names) == files
+
+
 def test_missing_rule_fails_before_any_write(spark, small, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
@@ -120,7 +143,8 @@ def test_csv_report_round_trips_awkward_text(spark):
     # Made-up values chosen to need quoting: commas, quotes, line breaks.
     rows = [(1, 'a,b', 'say "hi"', dt.date(2024, 2, 29), 1.5),
             (2, None, "", dt.date(2024, 1, 1), None),
-            (3, "line\nbreak", "ünïcödé", None, -0.25)]
+            (3, "line\nbreak", "ünïcödé", None, -0.25),
+            (4, " lead", "trail ", None, None), (5, " ", "\t", None, None)]
     schema = "id int, a string, b string, d date, x double"
     df = spark.createDataFrame(rows, schema)
     out = os.path.join(_dir("csv"), "report")
@@ -176,3 +200,14 @@ def test_feed_day_totals_equal_kpi_table_totals(spark, small):
     kpi = daily.daily_kpi_by_feed(spark, small).groupBy("feed", "day_dt").agg(
         F.coalesce(F.sum("streams"), F.lit(0)).cast("bigint").alias("streams"))
     assert spark_rows(feed_daily_streams(Tables(spark, small))) == spark_rows(kpi)
+
+
+def test_controller_exports_the_month_before_its_run_date(spark, small):
+    from kpiflow.plans.controller import run_nightly
+    work = _dir("nightly")
+    done = run_nightly(spark, small, work, "2024-03-01").collect()
+    assert [r["detail"] for r in done if r["status"] != "ok"] == []
+    assert {"mtd_by_title", "yoy_full_episode_export"} <= {r["job"] for r in done}
+    for report in ("late_night_csv", "prior_month_partner_csv"):
+        months = spark.read.option("header", True).csv(f"{work}/{report}").select("month_id").distinct()
+        assert [r[0] for r in months.collect()] == ["202402"]

@@ -63,12 +63,11 @@ def test_measures_follow_null_rules(spark):
     assert got[None] == (None, 0.5, 0.5, 0.0)
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_left_join_keeps_unmatched_and_multiplies_duplicates(spark, broadcast):
+def test_left_join_keeps_unmatched_and_multiplies_duplicates(spark):
     fact = spark.createDataFrame([(1, "a"), (2, None), (3, "z"), (4, "b")], "id int, k string")
     dim = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", 4)], "dk string, v int")
     got = sorted((r["id"], r["v"]) for r in
-                 left_join_dimension(fact, dim, "k", "dk", broadcast=broadcast).collect())
+                 left_join_dimension(fact, dim, "k", "dk").collect())
     assert got == [(1, 1), (1, 2), (2, None), (3, None), (4, 4)]
 
 
@@ -171,20 +170,6 @@ def test_anomaly_flags_use_median_and_mad_of_same_weekday(spark):
     assert got[start]["baseline"] is None and not got[start]["flagged"]
 
 
-def test_hot_keys_join_apart_with_same_result(spark):
-    from kpiflow.operators.joins import hot_keys
-    # Made-up facts: key "hot" holds half of the rows.
-    facts = [(i, "hot" if i % 2 == 0 else f"k{i % 7}") for i in range(400)] + [(999, None)]
-    fact = spark.createDataFrame(facts, "id int, k string")
-    dim = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("k3", 4)], "dk string, v int")
-    assert hot_keys(fact, "k")[0] == "hot"
-    split = left_join_dimension(fact, dim, "k", "dk", broadcast=False)
-    plain = left_join_dimension(fact, dim, "k", "dk", broadcast=False, split_hot_keys=False)
-    assert sorted(map(tuple, split.select("id", "v").collect()), key=str) == \
-        sorted(map(tuple, plain.select("id", "v").collect()), key=str)
-    assert split.count() == 200 * 2 + 200 + 1
-
-
 def test_catalog_changes_stitch_across_month_slices(spark):
     from kpiflow.plans.hits import catalog_changes
     from kpiflow.sources.tables import VIDEO_CATALOG

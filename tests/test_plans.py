@@ -4,7 +4,7 @@ broadcast after its size check, and the KPI rollup stays JVM-side."""
 import contextlib
 import io
 
-from conftest import data_root
+from table_compare import data_root
 from pyspark.sql import functions as F
 
 from kpiflow.plans import daily
@@ -41,7 +41,6 @@ def test_day_bounds_reach_the_scan(spark):
 
 def test_catalog_shuffle_path_when_over_the_bound(spark):
     src = f"{data_root()}/sf0.01"
-    spark.conf.set("kpiflow.broadcast.maxRows", "10")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -50,6 +49,5 @@ def test_catalog_shuffle_path_when_over_the_bound(spark):
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
         assert df.count() == daily.daily_video_kpi(spark, src).count()
     finally:
-        spark.conf.unset("kpiflow.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -1,6 +1,6 @@
 """Rule-sheet validation and worksheet comparison on the shipped sheet."""
 
-from conftest import data_root
+from table_compare import data_root
 
 from kpiflow.operators.rules import REQUIRED_RULES
 from kpiflow.plans import reports, rulesheet

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import data_root, spark_rows
+from table_compare import data_root, spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -95,3 +95,14 @@ def test_closed_sessions_are_emitted_once(spark, split_stream):
     final = {(r[0], r[1]): tuple(r) for r in got.collect()}
     for r in closed.select(*got.columns).collect():
         assert final[(r[0], r[1])] == tuple(r)
+
+
+def test_redelivery_after_ten_days_is_dropped_and_folders_stream_by_uri(spark, split_stream):
+    src, _, _ = split_stream
+    folder = os.path.join(tempfile.mkdtemp(prefix="kpiflow-late-"), "video_hits.parquet")
+    one = Tables(spark, src).hits().limit(1)
+    again = one.withColumn("received_ts", F.col("received_ts") + F.expr("INTERVAL 10 DAYS"))
+    for part in (one, again):
+        part.coalesce(1).write.mode("append").parquet(folder)
+    got = jobs.run_dedup_stream(spark, f"file://{folder}", tempfile.mkdtemp(prefix="kpiflow-once-"), max_files=1)
+    assert got.count() == 1
