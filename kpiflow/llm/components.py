@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,34 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like cut_lineage, but as a table whose size Spark knows when it plans joins with it."""
+    folder = f"{checkpoint_root(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+#: Bits that tell which ids may be wanted.
+ID_BITS = 1 << 24
+
+
+def likely_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose long column id is in `wanted`, and few others, without a shuffle of the rows.
+
+    A broadcast bit array of fixed size tells which ids, modulo its length, are wanted; with very
+    many ids it drops fewer of the others.
+    """
+    word = F.shiftright(F.pmod("id", F.lit(ID_BITS)), 6).alias("word")
+    bits = wanted.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(id, 64) as int))")).alias("bits"))
+    return (rows.withColumn("word", word).join(F.broadcast(bits), "word")
+            .where(F.getbit("bits", F.pmod("id", F.lit(64)).cast("int")) == 1).drop("word", "bits"))
+
+
+def join_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Inner join of wide rows with a table of wanted ids, which shuffles few of the other rows."""
+    return likely_wanted(rows, wanted).join(wanted, "id")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked id with the smallest id it can reach.
 

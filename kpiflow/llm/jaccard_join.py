@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiflow.llm.components import connected_components, cut_lineage, least_linked
+from kpiflow.llm.components import connected_components, cut_lineage, join_wanted, least_linked, likely_wanted, stored
 from kpiflow.llm.words import in_parts, shingle_sets, split_words
 
 #: Counters of the sketch of repeated shingles; it settles only the order, so it needn't grow.
@@ -47,9 +47,9 @@ def similar_documents(documents: DataFrame, percent: int, words_in_shingle: int,
         _first_shingles(common, percent, words_in_shingle),
         "id long, n long, set_a long, set_b long, first array<long>"))
     same = ["set_a", "set_b"]
-    classes = cut_lineage(sets.where("n > 0").groupBy(*same).agg(F.min(F.struct("id", "n", "first")).alias("d"))
-                          .select(*same, "d.*"))
-    links = _links(texts, classes, percent, words_in_shingle)
+    classes = cut_lineage(sets.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.min("n").alias("n")))
+    firsts = likely_wanted(sets.select("id", "first"), classes.select("id"))
+    links = _links(texts, classes, firsts, percent, words_in_shingle)
     components = connected_components(links)
     per_class = (classes.select(*same, F.col("id").alias("least"))
                  .join(components, F.col("least") == F.col("id"), "left")
@@ -110,66 +110,92 @@ def _first_shingles(common: np.ndarray, percent: int, size: int):
     return run
 
 
-def _links(texts: DataFrame, classes: DataFrame, percent: int, size: int) -> DataFrame:
+def _links(texts: DataFrame, classes: DataFrame, firsts: DataFrame, percent: int, size: int) -> DataFrame:
     """(id, to): enough links between different sets to connect each component."""
-    firsts = classes.select("id", "n", F.explode("first").alias("shingle"))
-    heads = firsts.groupBy("shingle").agg(F.min("id").alias("head"), F.count("*").alias("c")).where("c > 1").drop("c")
+    firsts = firsts.select("id", F.explode("first").alias("shingle"))
+    heads = firsts.groupBy("shingle").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
     shared = cut_lineage(firsts.join(heads, "shingle"))
-    members = shared.groupBy("id").agg(F.min("head").alias("head"), F.first("n").alias("n"))
-    groups = _groups(members.join(texts, "id"), size)
-    place = groups.select("group", F.explode("ids").alias("id"))
-    token_groups = (shared.join(place, "id").groupBy("shingle", "group")
+    members = shared.groupBy("id").agg(F.min("head").alias("head")).join(classes.select("id", "n"), "id")
+    places = _places(members)
+    token_groups = (shared.select("id", "shingle").join(places, "id").groupBy("shingle", "group")
                     .agg(F.min("n").alias("least"), F.max("n").alias("most")))
     other = token_groups.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("group", "least", "most")))
-    pairs = (token_groups.join(other, "shingle")
-             .where((F.col("group") <= F.col("group_2")) & (F.col("most") * 100 >= F.col("least_2") * percent)
-                    & (F.col("most_2") * 100 >= F.col("least") * percent))
-             .select("group", "group_2").distinct())
+    pairs = stored(token_groups.join(other, "shingle")
+                   .where((F.col("group") < F.col("group_2")) & (F.col("most") * 100 >= F.col("least_2") * percent)
+                          & (F.col("most_2") * 100 >= F.col("least") * percent))
+                   .select("group", "group_2").distinct())
+    met = pairs.select("group").union(pairs.select("group_2")).distinct().withColumn("met", F.lit(True))
+    sizes = places.groupBy("group").agg(F.count("*").alias("members"))
+    wanted = (places.join(sizes, "group").join(met, "group", "left").where("met or members > 1")
+              .select("id", "group", F.coalesce("met", F.lit(False)).alias("met")))
+    groups = cut_lineage(join_wanted(texts, wanted).repartition("group").sortWithinPartitions("group", "id")
+                         .mapInArrow(_open_groups(percent, size), "group long, ids array<long>, bounds binary, "
+                                     "shingles binary, links array<struct<id: long, to: long>>"))
     payload = ["ids", "bounds", "shingles"]
-    opened = (pairs.join(groups.select("group", *payload), "group")
-              .join(groups.select(F.col("group").alias("group_2"), *(F.col(c).alias(f"{c}_2") for c in payload)),
+    matrix = groups.where("shingles is not null")
+    opened = (pairs.join(matrix.select("group", *payload), "group")
+              .join(matrix.select(F.col("group").alias("group_2"), *(F.col(c).alias(f"{c}_2") for c in payload)),
                     "group_2"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [compare_groups(_Group(r.ids, r.bounds, r.shingles),
-                                    None if r.group == r.group_2 else _Group(r.ids_2, r.bounds_2, r.shingles_2),
-                                    percent) for r in batch.itertuples()]
-            if found:
-                yield pd.concat(found)
+            for r in batch.itertuples():
+                yield compare_groups(_Group(r.ids, r.bounds, r.shingles), _Group(r.ids_2, r.bounds_2, r.shingles_2), percent)
 
-    return cut_lineage(opened.mapInPandas(compare, "id long, to long").distinct())
+    return cut_lineage(groups.select(F.inline("links")).union(opened.mapInPandas(compare, "id long, to long")).distinct())
 
 
-def _groups(members: DataFrame, size: int) -> DataFrame:
-    """Groups of at most GROUP_ROWS documents of one head and alike size, with all their shingles."""
+def _places(members: DataFrame) -> DataFrame:
+    """(id, n, group): groups of at most GROUP_ROWS documents of one head and alike size."""
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        made = TaskContext.get().partitionId() << 32
-        head, ids, sets = None, [], []
+        group, last, held = (TaskContext.get().partitionId() << 32) - 1, None, 0
+        for batch in batches:
+            groups = []
+            for head in batch.column("head").to_pylist():
+                if head != last or held == GROUP_ROWS:
+                    group, last, held = group + 1, head, 0
+                held += 1
+                groups.append(group)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n"), pa.array(groups, pa.int64())],
+                                             ["id", "n", "group"])
+
+    order = ["head", "n", "id"]
+    return cut_lineage(members.repartitionByRange(*order).sortWithinPartitions(*order)
+                       .mapInArrow(number, "id long, n long, group long"))
+
+
+def _open_groups(percent: int, size: int):
+    """The links within each group, and its members' shingles if other groups are to be compared with it."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, met, ids, sets = None, False, [], []
 
         def group() -> pa.RecordBatch:
-            bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype("i4")
+            bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype("i4").tobytes()
+            shingles = np.concatenate(sets).tobytes()
+            links = compare_groups(_Group(ids, bounds, shingles), None, percent).to_dict("records")
             return pa.RecordBatch.from_arrays(
-                [pa.array([made]), pa.array([ids], pa.list_(pa.int64())), pa.array([bounds.tobytes()]),
-                 pa.array([np.concatenate(sets).tobytes()])], ["group", "ids", "bounds", "shingles"])
+                [pa.array([last]), pa.array([ids], pa.list_(pa.int64())), pa.array([bounds]),
+                 pa.array([shingles if met else None], pa.binary()),
+                 pa.array([links], pa.list_(pa.struct([("id", pa.int64()), ("to", pa.int64())])))],
+                ["group", "ids", "bounds", "shingles", "links"])
 
         for batch in in_parts(batches):
             values, bounds = _sets(batch, size)
-            for row, (i, h) in enumerate(zip(batch.column("id").to_pylist(), batch.column("head").to_pylist())):
-                if ids and (h != head or len(ids) == GROUP_ROWS):
+            rows = zip(*(batch.column(c).to_pylist() for c in ("id", "group", "met")))
+            for row, (i, own, wanted) in enumerate(rows):
+                if ids and own != last:
                     yield group()
-                    made, ids, sets = made + 1, [], []
-                head = h
+                    ids, sets = [], []
+                last, met = own, wanted
                 ids.append(i)
                 sets.append(values[bounds[row]: bounds[row + 1]])
         if ids:
             yield group()
 
-    order = ["head", "n", "id"]
-    return cut_lineage(members.repartitionByRange(*order).sortWithinPartitions(*order)
-                       .mapInArrow(build, "group long, ids array<long>, bounds binary, shingles binary"))
+    return build
 
 
 class _Group:

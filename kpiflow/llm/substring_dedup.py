@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiflow.llm.components import cut_lineage
+from kpiflow.llm.components import cut_lineage, join_wanted
 from kpiflow.llm.fm_index import FmIndex
 from kpiflow.llm.words import Words, in_parts, shingle_hashes, split_words
 
@@ -44,9 +44,10 @@ def remove_repeated_passages(documents: DataFrame, window: int, id_column: str =
     classes = cut_lineage(table.where(F.col("n") >= window).groupBy(*same)
                           .agg(F.min(F.struct("id", "anchors")).alias("d")).select(*same, "d.*"))
     anchors = classes.select("id", F.explode("anchors").alias("anchor"))
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1").select("anchor")
-    wanted = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    suspects = cut_lineage(wanted.join(texts, "id"))
+    repeated = (anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+                .where("a < b").select("anchor"))
+    wanted = cut_lineage(anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
+    suspects = cut_lineage(join_wanted(texts, wanted))
     stretches = suspects.mapInArrow(_stretches(window, True), "anchor long, words binary, id long")
     earliest = (stretches.repartition("anchor").sortWithinPartitions("anchor")
                 .mapInPandas(_search(window), "key_a long, key_b long, earliest binary"))
