@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiflow.llm.components import cut_lineage, join_wanted
+from kpiflow.llm.components import cut_lineage, join_wanted, likely_wanted
 from kpiflow.llm.fm_index import FmIndex
 from kpiflow.llm.words import Words, in_parts, shingle_hashes, split_words
 
@@ -41,9 +41,9 @@ def remove_repeated_passages(documents: DataFrame, window: int, id_column: str =
     table = cut_lineage(texts.mapInArrow(
         _summaries(window), "id long, n long, sha string, text_a long, text_b long, anchors array<long>"))
     same = ["text_a", "text_b"]
-    classes = cut_lineage(table.where(F.col("n") >= window).groupBy(*same)
-                          .agg(F.min(F.struct("id", "anchors")).alias("d")).select(*same, "d.*"))
-    anchors = classes.select("id", F.explode("anchors").alias("anchor"))
+    classes = cut_lineage(table.where(F.col("n") >= window).groupBy(*same).agg(F.min("id").alias("first")))
+    distinct = likely_wanted(table.select("id", "anchors"), classes.select(F.col("first").alias("id")))
+    anchors = distinct.select("id", F.explode("anchors").alias("anchor"))
     repeated = (anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"))
                 .where("a < b").select("anchor"))
     wanted = cut_lineage(anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
@@ -56,9 +56,8 @@ def remove_repeated_passages(documents: DataFrame, window: int, id_column: str =
             .groupBy("id").agg(F.collect_list(F.struct("start", "earliest")).alias("found")))
     changed = (suspects.select("id", "text").join(hits, "id")
                .mapInArrow(_cut(window), "id long, removed long, new_sha string, kept_text string"))
-    firsts = classes.select(*same, F.col("id").alias("first"))
     copy = F.col("first") < F.col("id")
-    return (table.select("id", "n", "sha", *same).join(firsts, same, "left").join(changed, "id", "left")
+    return (table.select("id", "n", "sha", *same).join(classes, same, "left").join(changed, "id", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_words"),
                     F.when(copy, F.col("n")).otherwise(F.coalesce("removed", F.lit(0))).alias("n_removed"),
                     F.when(copy, F.lit(EMPTY)).otherwise(F.coalesce("new_sha", "sha")).alias("kept_sha256"),
