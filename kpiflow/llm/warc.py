@@ -35,6 +35,11 @@ RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string,
            "refers_to long, payload binary")
 
 
+def archive_per_task(archives: DataFrame) -> DataFrame:
+    """Deal archives out by number: their names are so short that Spark would put them all into one task."""
+    return archives.repartition(max(archives.count(), 1), "archive")
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", uri))
 
@@ -184,7 +189,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame({"archive": [f"{folder}/{name}"], "index": [f"{folder}/{name}.idx"],
                                     "records": [records]})
 
-    return cut_lineage(archives.select("archive").repartition("archive").mapInPandas(rewrite, INDEXED))
+    return cut_lineage(archive_per_task(archives.select("archive")).mapInPandas(rewrite, INDEXED))
 
 
 def read_archives(indexed: DataFrame) -> DataFrame:
@@ -207,7 +212,7 @@ def read_archives(indexed: DataFrame) -> DataFrame:
                 if held:
                     yield _frame(held)
 
-    return indexed.select("archive", "index").repartition("archive").mapInPandas(read, RECORDS)
+    return archive_per_task(indexed.select("archive", "index")).mapInPandas(read, RECORDS)
 
 
 def _frame(records: list[dict]) -> pd.DataFrame:
