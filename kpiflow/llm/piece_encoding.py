@@ -5,7 +5,7 @@ The pieces that match a text form a lattice, in which a segmentation is a path.
 from the end backwards, which meets the segmentations in order of score.
 
 No piece has a space after another character, so a text falls into units, each of spaces and
-what follows them, and each distinct unit is segmented once per batch. The best
+what follows them, and each distinct unit is segmented once and remembered. The best
 segmentations of a whole text differ in few units: those whose second best is closest.
 """
 
@@ -27,6 +27,10 @@ from kpiflow.llm.words import hash_spans, in_parts, utf8
 
 #: Bytes of units (filled up to the same length) that one pass over the lattice takes.
 PASS_BYTES = 400_000
+#: Ids of units that a task remembers before it starts anew; this bounds its memory, not its results.
+KNOWN_IDS = 2_000_000
+#: Bytes of text that are encoded at once.
+PART_BYTES = 2 << 20
 NEVER = -np.inf
 
 ENCODED = ("ids array<int>, score double, alternatives array<struct<score: double, "
@@ -59,9 +63,6 @@ class Pieces:
         order = np.argsort(keys)
         self.longest = int(sizes.max())
         self.keys, self.ids = keys[order], np.array(list(begun.values()))[order]  # -1: only the start of pieces
-        self.flat = np.frombuffer(b"".join(self.texts), np.uint8)
-        self.sizes = np.array(list(map(len, self.texts)))
-        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def best(self, data: np.ndarray, begin: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For units of one length: ids (in order), their counts, scores, and what the second best lacks."""
@@ -155,12 +156,49 @@ class Pieces:
         return found
 
 
+class Segmented:
+    """The best segmentations of the distinct units met so far, sorted by the units' hashes."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        self.pieces = pieces
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.ids = np.empty(0, "u8"), np.empty(0, "i4")
+        self.starts, self.counts = np.empty(0, "i8"), np.empty(0, "i8")
+        self.scores, self.lacks = np.empty(0), np.empty(0)
+
+    def places(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The place of each unit in the arrays, after new ones were segmented and added."""
+        if len(self.ids) > KNOWN_IDS:
+            self.forget()
+        hashes, first, which = np.unique(hash_spans(data, begin, end), return_index=True, return_inverse=True)
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        new = new[np.argsort((end - begin)[first[new]], kind="stable")]
+        lengths, found, at = (end - begin)[first[new]], [], 0
+        while at < len(new):
+            length = int(lengths[at])
+            last = min(int(np.searchsorted(lengths, length, "right")), at + max(1, PASS_BYTES // length))
+            found.append(self.pieces.best(data, begin[first[new[at:last]]], length))
+            at = last
+        if found:
+            ids, counts, scores, lacks = (np.concatenate(x) for x in zip(*found))
+            every = np.concatenate([self.hashes, hashes[new]])
+            order = np.argsort(every)
+            self.hashes = every[order]
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])[order]
+            self.counts = np.concatenate([self.counts, counts])[order]
+            self.scores = np.concatenate([self.scores, scores])[order]
+            self.lacks = np.concatenate([self.lacks, lacks])[order]
+            self.ids = np.concatenate([self.ids, ids.astype("i4")])
+        return np.searchsorted(self.hashes, hashes)[which]
+
+
 def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Texts with a space before each; where their units begin and end, and the texts' bounds in these."""
     data, offsets = utf8(texts)
     sizes = np.diff(offsets)
-    spaced = np.full(len(data) + len(sizes), 0x20, np.uint8)
-    spaced[np.arange(len(data)) + np.repeat(np.arange(1, len(sizes) + 1), sizes)] = data
+    spaced = np.insert(data, offsets[:-1], 0x20)
     starts = offsets[:-1] + np.arange(len(sizes))
     space = spaced == 0x20
     first = space.copy()
@@ -170,36 +208,21 @@ def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return spaced, begin, np.append(begin[1:], len(spaced)), np.searchsorted(begin, np.append(starts, len(spaced)))
 
 
-def encode_batch(pieces: Pieces, texts: pa.Array, n: int) -> list[pa.Array]:
+def encode_batch(known: Segmented, texts: pa.Array, n: int) -> list[pa.Array]:
     """Best ids, their score and the n - 1 next best segmentations of every text."""
     data, begin, end, bounds = _units(texts)
-    _, first, which = np.unique(hash_spans(data, begin, end), return_index=True, return_inverse=True)
-    lengths = (end - begin)[first]
-    order = np.argsort(lengths, kind="stable")
-    ids, counts, scores, lacks, at = [], [], [], [], 0
-    while at < len(order):
-        length = int(lengths[order[at]])
-        last = min(int(np.searchsorted(lengths[order], length, "right")), at + max(1, PASS_BYTES // length))
-        for out, part in zip((ids, counts, scores, lacks), pieces.best(data, begin[first[order[at:last]]], length)):
-            out.append(part)
-        at = last
-    none = [np.empty(0, "i4")]
-    ids, counts = np.concatenate(ids or none), np.concatenate(counts or none)
-    place = np.empty(len(order), "i8")
-    place[order] = np.arange(len(order))
-    unit = place[which]  # of each unit of the texts, its place among the distinct ones by length
-    starts = np.cumsum(counts) - counts
-    flat = ids[ranges(starts[unit], counts[unit])].astype("i4")
-    score, lack = np.concatenate(scores or none)[unit], np.concatenate(lacks or none)[unit]
+    unit = known.places(data, begin, end)
+    counts, score, lack = known.counts[unit], known.scores[unit], known.lacks[unit]
+    flat = known.ids[ranges(known.starts[unit], counts)]
     totals = np.add.reduceat(score, bounds[:-1]) if len(texts) else np.empty(0)
-    offsets = np.concatenate([[0], np.cumsum(counts[unit])])[bounds]
+    offsets = np.concatenate([[0], np.cumsum(counts)])[bounds]
     searched, others = {}, []
     for text, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
         near = np.arange(a, b) if b - a < n else a + np.argpartition(lack[a:b], n - 2)[: n - 1] if n > 1 else []
         ways = [(0.0, [])]
         for k in sorted(near):
             if unit[k] not in searched:
-                searched[unit[k]] = pieces.n_best(data[begin[k]: end[k]].tobytes(), n)
+                searched[unit[k]] = known.pieces.n_best(data[begin[k]: end[k]].tobytes(), n)
             best = searched[unit[k]]
             ways = heapq.nsmallest(n, ((loss + best[0][0] - s, changes + [{"unit": int(k - a), "ids": i}] * (j > 0))
                                        for loss, changes in ways for j, (s, i) in enumerate(best)), key=lambda w: w[0])
@@ -212,9 +235,8 @@ def encode_batch(pieces: Pieces, texts: pa.Array, n: int) -> list[pa.Array]:
 def decode_batch(pieces: Pieces, ids: pa.ListArray) -> list[str]:
     """The texts that rows of ids spell, without the space that encoding put first."""
     flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
-    data = pieces.flat[ranges(pieces.starts[flat], pieces.sizes[flat])].tobytes()
-    places = np.concatenate([[0], np.cumsum(pieces.sizes[flat])])[offsets].tolist()
-    return [data[a + 1: b].decode() for a, b in zip(places[:-1], places[1:])]
+    return [b"".join([pieces.texts[i] for i in flat[a:b].tolist()])[1:].decode()
+            for a, b in zip(offsets[:-1], offsets[1:])]
 
 
 def encode_texts(documents: DataFrame, model: str, n: int = 3, text_column: str = "text") -> DataFrame:
@@ -233,10 +255,10 @@ def encode_texts(documents: DataFrame, model: str, n: int = 3, text_column: str
     fields = [f for f in kept.schema.fields if f.name != text_column]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(shared.value)
-        for batch in in_parts(batches, column=text_column):
+        known = Segmented(Pieces(shared.value))
+        for batch in in_parts(batches, PART_BYTES, text_column):
             rows = [batch.column(f.name) for f in fields]
-            yield pa.RecordBatch.from_arrays([*rows, *encode_batch(pieces, batch.column(text_column), n)],
+            yield pa.RecordBatch.from_arrays([*rows, *encode_batch(known, batch.column(text_column), n)],
                                              [*(f.name for f in fields), *added.names])
 
     return kept.mapInArrow(encode, T.StructType([*fields, *added.fields]))
