@@ -1,10 +1,9 @@
 """Remove runs of lines that repeat anywhere in the corpus.
 
-Lines are grouped into chunks where their content says so: a chunk ends after a line at which a
-rolling hash over the last three lines' hashes is a multiple of CHUNK_LINES. An inserted or removed
-line therefore moves only the boundaries next to it, and the same passage falls into the same
-chunks wherever it stands. Chunks of several lines that occur again are removed, but for the
-first, once their text itself has been compared.
+A run of two or more lines occurs again exactly where all pairs of neighbouring lines in it do. So
+pairs are compared: a pair that stands earlier in the corpus is removed, and overlapping pairs add
+up to the whole run, whatever its length and the lines around it. The first occurrence of
+every line stays.
 """
 
 from __future__ import annotations
@@ -12,67 +11,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lines in a chunk, on average.
-CHUNK_LINES = 4
-#: The rolling hash is a polynomial in BASE modulo PRIME; products stay within 63 bits.
-BASE, PRIME = 1_000_003, (1 << 31) - 1
 
+def _lines(text: str = "text") -> Column:
+    return F.split(text, "\n", -1)
 
-def _with_chunks(texts: DataFrame) -> DataFrame:
-    """Add the lines of each text, and the first line and number of lines of its multi-line chunks."""
 
-    def earlier(i: Column, back: int) -> Column:
-        return F.coalesce(F.get("hashes", i - back), F.lit(0))
-
-    def ends(h: Column, i: Column) -> Column:
-        rolling = ((earlier(i, 2) * BASE + earlier(i, 1)) % PRIME * BASE + h) % PRIME
-        return F.struct((i + 1).alias("end"), (rolling % CHUNK_LINES == 0).alias("cut"))
-
-    return (texts.withColumn("lines", F.split("text", "\n", -1))
-            .withColumn("hashes", F.transform("lines", lambda line: F.pmod(F.xxhash64(line), F.lit(PRIME))))
-            .withColumn("ends", F.filter(F.transform("hashes", ends),
-                                         lambda e: e["cut"] | (e["end"] == F.size("hashes"))))
-            .withColumn("chunks", F.transform("ends", lambda e, k: F.struct(
-                F.coalesce(F.get("ends", k - 1)["end"], F.lit(0)).alias("begin"), e["end"].alias("end"))))
-            .withColumn("chunks", F.filter("chunks", lambda c: c["end"] - c["begin"] > 1))
-            .drop("hashes", "ends"))
-
-
-def _text_of(chunk: Column) -> Column:
-    return F.array_join(F.slice("lines", chunk["begin"] + 1, chunk["end"] - chunk["begin"]), "\n")
+def _without_pairs(lines: Column, gone: Column) -> Column:
+    """The lines but for the pairs that begin at the places `gone`, which are in order."""
+    begins = F.concat(F.array(F.lit(0)), F.transform(gone, lambda at: at + 2))
+    ends = F.concat(gone, F.array(F.size(lines)))
+    return F.flatten(F.zip_with(begins, ends, lambda a, b: F.slice(lines, a + 1, F.greatest(b - a, F.lit(0)))))
 
 
 def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Take multi-line chunks out of the texts if a smaller id, or an earlier place, has them too.
+    """Take runs of two or more lines out of the texts if a smaller id, or an earlier place, has them too.
 
     Returns all columns of the input with the new text, and removed_lines (int; replaced if the
     input has such a column). Texts keep their other lines as they are; a text that loses all
-    is empty. Null texts stay null. Chunks of white space only stay. Ids must be unique; an empty
-    table gives an empty result.
+    is empty. Null texts stay null. Pairs of white space only stay, and so does a pair that
+    overlaps its first occurrence. Rows without an id are neither changed nor compared. Other ids
+    must be unique; an empty table gives an empty result.
+
+    Pairs are found by a hash and removed only if all pairs of that hash have the same text.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    hashed = _with_chunks(texts).select("id", F.explode(F.transform("chunks", lambda c: F.struct(
-        c["begin"].alias("begin"), F.xxhash64(_text_of(c)).alias("hash")))).alias("c")).select("id", "c.*")
+    texts = documents.select(F.col(id_column).alias("id"), _lines(text_column).alias("lines"))
+    hashed = (texts.where("id is not null and lines is not null")
+              .select("id", F.posexplode(F.transform("lines", lambda line, i: F.xxhash64(line, F.get("lines", i + 1)))),
+                      F.size("lines").alias("n"))
+              .where("pos < n - 1").select("id", F.col("pos").alias("at"), F.col("col").alias("hash")))
     again = hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    suspects = hashed.join(again, "hash").groupBy("id").agg(F.collect_set("begin").alias("suspects"))
+    suspects = (hashed.join(again, "hash").groupBy("id")
+                .agg(F.collect_list(F.struct("at", "hash")).alias("_suspects")))
     renamed = documents.drop("removed_lines").withColumnRenamed(id_column, "id").withColumnRenamed(text_column, "text")
     marked = renamed.join(suspects, "id", "left")
-    chunks = (_with_chunks(marked.where("suspects is not null").select("id", "text", "suspects"))
-              .select("id", F.explode(F.transform(
-                  F.filter("chunks", lambda c: F.array_contains("suspects", c["begin"])),
-                  lambda c: F.struct(c["begin"].alias("begin"), c["end"].alias("end"), _text_of(c).alias("chunk")))).alias("c"))
-              .select("id", "c.*").where(F.col("chunk").rlike(r"\S")))
-    firsts = chunks.groupBy("chunk").agg(F.min(F.struct("id", "begin")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    removed = (chunks.join(firsts, "chunk").where(F.struct("id", "begin") != F.col("first"))
-               .groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("gone")))
-    gone = F.flatten(F.transform("gone", lambda c: F.sequence(c["begin"], c["end"] - 1)))
-    lines = F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
-    kept = F.transform(F.filter(lines, lambda x: ~F.map_contains_key(F.col("places"), x["i"])), lambda x: x["line"])
-    result = (marked.drop("suspects").join(removed, "id", "left")
-              .withColumn("places", F.map_from_arrays(gone, gone))
-              .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-              .withColumn("removed_lines", F.coalesce(F.size("places"), F.lit(0)))
-              .withColumn("removed_lines", F.greatest("removed_lines", F.lit(0))))
+    pairs = (marked.where("_suspects is not null").select("id", "_suspects", _lines().alias("lines"))
+             .select("id", F.explode(F.transform("_suspects", lambda s: F.struct(
+                 s["at"].alias("at"), s["hash"].alias("hash"),
+                 F.concat_ws("\n", F.get("lines", s["at"]), F.get("lines", s["at"] + 1)).alias("pair")))).alias("p"))
+             .select("id", "p.*"))
+    firsts = (pairs.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.min("pair").alias("pair"),
+                                        F.max("pair").alias("last"))
+              .where((F.col("pair") == F.col("last")) & F.col("pair").rlike(r"\S")).select("hash", "first"))
+    removed = (hashed.join(firsts, "hash")
+               .where((F.col("id") != F.col("first.id")) | (F.col("at") > F.col("first.at") + 1))
+               .groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("_gone")))
+    gone, lines, kept = F.col("_gone"), F.col("_lines"), F.col("_kept")
+    result = (marked.drop("_suspects").join(removed, "id", "left")
+              .withColumn("_lines", F.when(gone.isNotNull(), _lines()))
+              .withColumn("_kept", _without_pairs(lines, gone))
+              .withColumn("removed_lines", F.when(gone.isNull(), 0).otherwise(F.size(lines) - F.size(kept)))
+              .withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))))
     original = {id_column: "id", text_column: "text"}
     return result.select(*(F.col(original.get(c, c)).alias(c) for c in documents.columns if c != "removed_lines"),
                          "removed_lines")

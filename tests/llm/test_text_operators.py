@@ -131,6 +131,21 @@ def test_repeated_lines_go_but_for_the_first(spark):
     assert [got[i]["text"] for i in (3, 4, 5)] == [None, "", "one line"]
 
 
+def test_short_repeated_passages_go_whole(spark):
+    # Invented lines: passages of 2 to 10 lines amid others, each in two texts.
+    rows, want = [(0, "same\n" * 5 + "end"), (1, "\n\n\n"), (2, "\n\n\n"), (None, "a\nb"), (3, "a\nb")], {}
+    for n in range(2, 11):
+        for k in range(20):
+            passage = "\n".join(f"passage {n} {k} {i}" for i in range(n))
+            i = 10_000 + n * 100 + k
+            rows += [(i, f"one {i}\ntwo {i}\n{passage}\nthree {i}"), (i + 5_000, f"four {i}\n{passage}\nfive {i}\n")]
+            want |= {i: (rows[-2][1], 0), i + 5_000: (f"four {i}\nfive {i}\n", n)}
+    got = {r["doc_id"]: (r["text"], r["removed_lines"])
+           for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: got[i] for i in want} == want
+    assert got[0] == ("same\nsame\nend", 3) and got[2] == ("\n\n\n", 0) and got[None] == ("a\nb", 0) == got[3]
+
+
 def test_mix_reaches_its_targets(spark):
     # Invented two-language texts; a third of the rows has no label.
     rows = [(i, " ".join((["the", "of", "and"] if i % 4 else ["der", "und", "das"])[(i + k) % 3] for k in range(20 + i % 9)))
