@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiflow.llm.components import cut_lineage
+from kpiflow.llm.components import cut_lineage, stored
 from kpiflow.llm.subwords import Subwords, distinct_words, ranges
 from kpiflow.llm.words import in_parts, mix, split_words, utf8
 
@@ -29,7 +29,8 @@ from kpiflow.llm.words import in_parts, mix, split_words, utf8
 COMMON = 2_048
 #: Subwords in a window, those scored in it, and the size of their vectors.
 WINDOW, SCORED, DEPTH = 32, 16, 16
-#: Words and word beginnings that workers hold: those with at least this share of all tokens.
+#: Words and word beginnings that workers hold: those with at least this share of all tokens. The
+#: counts of others travel with the texts that have them.
 LEAST_SHARE = 1 / 4_000_000
 #: The plain prediction weighs as much as this power of a word beginning's count: the more often
 #: it came up, the more ways to go on are known, but new ones keep turning up.
@@ -149,7 +150,8 @@ def _tables(counts: DataFrame, tokens: int, subwords: Subwords) -> Tables:
     follows = (follows + kinds * share) / (follows.sum(axis=1, keepdims=True) + kinds)
 
     def held(kind: int) -> tuple[np.ndarray, np.ndarray]:
-        table = counts.where((F.col("kind") == kind) & (F.col("n") >= least)).select("key", "n").toArrow()
+        common = (F.col("n") >= least) | (F.col("key") == int(END))
+        table = counts.where((F.col("kind") == kind) & common).select("key", "n").toArrow()
         keys = table["key"].to_numpy().view("u8")
         at = np.argsort(keys)
         return keys[at], table["n"].to_numpy()[at]
@@ -167,6 +169,46 @@ def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarr
     return np.where(known[at] == keys, counts[at], 0)
 
 
+def _rare_counts(batch: pa.RecordBatch, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """A table of the counts that came with a batch's texts."""
+    rare = batch.column("rare").flatten()
+    own = np.asarray(rare.field("kind")) == kind
+    keys, first = np.unique(np.asarray(rare.field("key"))[own].view("u8"), return_index=True)
+    return keys, np.asarray(rare.field("n"))[own][first]
+
+
+def _with_rare_counts(rows: DataFrame, counts: DataFrame, least: float, tables, vocabulary) -> DataFrame:
+    """Add to each text the counts of its words and word beginnings that workers don't hold."""
+    kind = "array<struct<kind: int, key: long, n: long>>"
+    if least <= 1:
+        return rows.withColumn("rare", F.lit(None).cast(kind))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(vocabulary.value)
+        for batch in in_parts(batches, PART_BYTES):
+            stream = _Stream(batch.column("text"), subwords)
+            words = np.flatnonzero(_look_up(tables.value.words, stream.hashes) == 0)
+            begun = np.flatnonzero(_look_up(tables.value.beginnings, stream.hashed) == 0)
+            of = np.concatenate([words, stream.word_of[begun]])
+            order = np.argsort(of, kind="stable")
+            keys = np.concatenate([stream.hashes[words], stream.hashed[begun]])[order]
+            kinds = np.repeat(np.array([WORD, BEGINNING], "i4"), [len(words), len(begun)])[order]
+            sizes = np.bincount(of, minlength=len(stream.hashes))
+            at = np.flatnonzero(sizes[stream.which])
+            owner = np.searchsorted(stream.words.bounds, at, "right") - 1
+            pairs = np.unique(owner * len(sizes) + stream.which[at])
+            owner, word = np.divmod(pairs, max(1, len(sizes)))
+            source = ranges((np.cumsum(sizes) - sizes)[word], sizes[word])
+            ids = batch.column("id").take(pa.array(np.repeat(owner, sizes[word])))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(kinds[source]), pa.array(keys[source].view("i8"))],
+                                             ["id", "kind", "key"])
+
+    rare = counts.where((F.col("kind") != PAIR) & (F.col("n") < least))
+    found = (rows.select("id", "text").mapInArrow(wanted, "id long, kind int, key long").join(rare, ["kind", "key"])
+             .groupBy("id").agg(F.collect_list(F.struct("kind", "key", "n")).alias("rare")))
+    return stored(rows.join(found, "id", "left"))
+
+
 class AttentionModel:
     """The weights, and the model's passes over windows."""
 
@@ -248,13 +290,15 @@ def _sums(places: np.ndarray, values: np.ndarray) -> np.ndarray:
 class _Windows:
     """A stream cut into windows, with what the corpus counts say about each subword."""
 
-    def __init__(self, stream: _Stream, tables: Tables) -> None:
+    def __init__(self, stream: _Stream, tables: Tables, batch: pa.RecordBatch) -> None:
         ids = stream.ids[stream.source]
         self.n = len(ids)
         target = tables.rank[ids]
         before = np.append(tables.rank[-1], target[:-1])
-        counts = np.append(_look_up(tables.beginnings, stream.hashed), 0)
-        words = np.append(_look_up(tables.words, stream.hashes), 0)
+        counts = np.append(_look_up(tables.beginnings, stream.hashed)
+                           + _look_up(_rare_counts(batch, BEGINNING), stream.hashed), 0)
+        self.words = _look_up(tables.words, stream.hashes) + _look_up(_rare_counts(batch, WORD), stream.hashes)
+        words = np.append(self.words, 0)
         follows = tables.follows[before, target]
         last = np.append(len(stream.ids) - 1, stream.source[:-1])
         inside = np.append(False, (stream.source[1:] == last[1:] + 1) & (stream.word_of[stream.source[1:]] == stream.word_of[last[1:]]))
@@ -304,7 +348,7 @@ def _train(training: DataFrame, tables, vocabulary, model: AttentionModel, turn:
         squares = {k: np.zeros_like(v) for k, v in own.weights.items()}
         for batch in in_parts(batches, PART_BYTES):
             texts = _excerpts(batch.column("text"), batch.column("id").to_numpy(), turn)
-            windows = _Windows(_Stream(texts, subwords), tables.value)
+            windows = _Windows(_Stream(texts, subwords), tables.value, batch)
             for at in range(0, windows.steps, 256):
                 parts = windows.part(at, min(at + 256, windows.steps))
                 for name, g in own.gradients(*parts).items():
@@ -346,30 +390,26 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str, rounds:
     counts = _counts(training, ranks)
     size = counts.where(F.col("kind") == WORD).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tables = spark.sparkContext.broadcast(_tables(counts, size["n"], Subwords(ranks.value)))
+    rows = _with_rare_counts(rows, counts, size["n"] * LEAST_SHARE, tables, ranks)
+    training = rows.where("not held_out").select("id", "text", "rare")
     model = AttentionModel()
     for turn in range(rounds):
         model = _train(training, tables, ranks, model, turn)
-    scored = cut_lineage(rows.mapInArrow(_score(tables, ranks, model, size["n"] + size["v"] + 1),
-                                         "id long, held_out boolean, n long, known long, base double, score double, "
-                                         "rare array<struct<key: long, times: long>>"))
-    rare = scored.select("id", F.inline("rare"))
-    words = counts.where((F.col("kind") == WORD) & (F.col("n") < size["n"] * LEAST_SHARE)).select("key", F.col("n").alias("c"))
-    found = (rare.join(words, "key").groupBy("id")
-             .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("c") + 1)).alias("extra")))
-    return scored.join(found, "id", "left").select(
-        F.col("id").alias(id_column), "held_out", F.col("n").alias("n_tokens"),
-        (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(size["n"]).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("extra", F.lit(0.0))).alias("base_score"), "score")
+    scored = rows.mapInArrow(_score(tables, ranks, model, size["n"] + size["v"] + 1),
+                             "id long, held_out boolean, n long, known long, base double, score double")
+    return scored.select(F.col("id").alias(id_column), "held_out", F.col("n").alias("n_tokens"),
+                         F.col("known").alias("n_known"), F.lit(size["n"]).cast("long").alias("train_tokens"),
+                         F.col("base").alias("base_score"), "score")
 
 
 def _score(tables, vocabulary, model: AttentionModel, total: int):
-    """Score texts; words that the worker doesn't hold are listed, for a join with all counts."""
+    """Score texts that have their rare counts with them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(vocabulary.value)
         for batch in in_parts(batches, PART_BYTES):
             stream = _Stream(batch.column("text"), subwords)
-            windows = _Windows(stream, tables.value)
+            windows = _Windows(stream, tables.value, batch)
             logs = np.empty(windows.steps * SCORED)
             for at in range(0, windows.steps, STEP):
                 last = min(at + STEP, windows.steps)
@@ -377,21 +417,16 @@ def _score(tables, vocabulary, model: AttentionModel, total: int):
                 logs[at * SCORED: last * SCORED] = np.log10(p).ravel()
             logs = logs[: windows.n] + np.log10(windows.within)
             begins = np.concatenate([[0], stream.ends[:-1]])
-            counts, bounds = _look_up(tables.value.words, stream.hashes), stream.words.bounds
-            per_word, n = counts[stream.which], np.diff(bounds)
+            bounds = stream.words.bounds
+            per_word, n = windows.words[stream.which], np.diff(bounds)
             end = _look_up(tables.value.words, np.array([END]))[0]
             sums = [np.concatenate([[0], np.cumsum(x)]) for x in (np.log10(per_word + 1), per_word > 0)]
             base, known = (np.diff(s[bounds]) for s in sums)
-            at = np.flatnonzero(per_word == 0)
-            owner = np.searchsorted(bounds, at, "right") - 1
-            pairs, times = np.unique(np.stack([owner, stream.which[at]]), axis=1, return_counts=True) if len(at) else (np.zeros((2, 0), "i8"), at)
-            rare = pa.StructArray.from_arrays([pa.array(stream.hashes[pairs[1]].view("i8")), pa.array(times.astype("i8"))], ["key", "times"])
-            offsets = pa.array(np.searchsorted(pairs[0], np.arange(len(batch) + 1)).astype("i4"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("held_out"), pa.array(n + 1), pa.array(known + (end > 0)),
                  pa.array(base + np.log10(end + 1) - (n + 1) * np.log10(total)),
-                 pa.array(np.add.reduceat(logs, begins)), pa.ListArray.from_arrays(offsets, rare)],
-                ["id", "held_out", "n", "known", "base", "score", "rare"])
+                 pa.array(np.add.reduceat(logs, begins))],
+                ["id", "held_out", "n", "known", "base", "score"])
     return run
 
 

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from kpiflow.llm import language_model
 from kpiflow.llm.domain_mixing import mix_domains, repeat_documents
 from kpiflow.llm.jaccard_join import similar_documents
 from kpiflow.llm.language_model import score_texts
@@ -92,6 +93,21 @@ def test_base_scores_follow_smoothed_counts(documents):
         assert math.isclose(r["base_score"], base, rel_tol=1e-9) and r["score"] < 0
 
 
+def test_rare_words_score_alike_whether_workers_hold_them_or_not(spark, monkeypatch):
+    # Texts are so short that each subword has all those before it in its window.
+    rows = [(i, " ".join(BASE[(i * k) % 60] for k in range(1, 5))) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+    def scores():
+        scored = score_texts(documents, F.col("doc_id") % 2 == 0, vocabulary, rounds=0)
+        return [x for r in scored.orderBy("doc_id").collect() for x in (r["n_known"], r["base_score"], r["score"])]
+
+    held = scores()
+    monkeypatch.setattr(language_model, "LEAST_SHARE", 0.05)
+    assert scores() == pytest.approx(held, rel=1e-5)
+
+
 def test_pieces_round_trip_and_come_best_first(documents):
     encoded = encode_texts(documents, default_model(), n=3)
     back = {r["doc_id"]: r["text"] for r in decode_texts(encoded, default_model()).collect()}
