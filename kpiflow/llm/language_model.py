@@ -6,7 +6,7 @@ subword came up before. Attention also sets the mixture. Texts are scored in ove
 windows; each subword is scored once, with at least half a window before it.
 
 Counts cover every training document. The attention weights are trained in all partitions at
-once, on an excerpt of every training document, and averaged.
+once, on all windows of every training document, and averaged.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kpiflow.llm.components import cut_lineage, stored
 from kpiflow.llm.subwords import Subwords, distinct_words, ranges
-from kpiflow.llm.words import in_parts, mix, split_words, utf8
+from kpiflow.llm.words import in_parts, mix, split_words
 
 #: Subwords with their own place in the model; the rest share the last one.
 COMMON = 2_048
@@ -35,8 +35,6 @@ LEAST_SHARE = 1 / 4_000_000
 #: The plain prediction weighs as much as this power of a word beginning's count: the more often
 #: it came up, the more ways to go on are known, but new ones keep turning up.
 NOVELTY = 0.6
-#: Bytes of a training excerpt.
-EXCERPT = 240
 #: Bytes of texts that a task works on at once.
 PART_BYTES = 3 << 20
 #: Windows that are scored in one step.
@@ -329,26 +327,15 @@ class _Windows:
         return view, allowed, cut(self.target, 0), cut(self.counted, 1), cut(self.frequency, 1), inside
 
 
-def _excerpts(texts: pa.Array, ids: np.ndarray, turn: int) -> pa.Array:
-    """A stretch of whole words from each text, at a place that its id and the turn decide."""
-    data, offsets = utf8(texts)
-    room = np.maximum(np.diff(offsets) - EXCERPT, 0)
-    begin = offsets[:-1] + (mix(ids.astype("u8") + np.uint64(turn * 977)) % (room + 1).astype("u8")).astype("i8")
-    end = np.minimum(begin + EXCERPT, offsets[1:])
-    return pa.array([b" ".join(data[a:b].tobytes().split()[(a > o):]).decode("utf-8", "ignore")
-                     for a, b, o in zip(begin.tolist(), end.tolist(), offsets.tolist())], pa.string())
-
-
-def _train(training: DataFrame, tables, vocabulary, model: AttentionModel, turn: int) -> AttentionModel:
-    """One round: each partition trains on its documents' excerpts; the weights are averaged."""
+def _train(training: DataFrame, tables, vocabulary, model: AttentionModel) -> AttentionModel:
+    """One round: each partition trains on all windows of its documents; the weights are averaged."""
     initial = model.flat()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, own, seen = Subwords(vocabulary.value), AttentionModel(initial), 0
         squares = {k: np.zeros_like(v) for k, v in own.weights.items()}
         for batch in in_parts(batches, PART_BYTES):
-            texts = _excerpts(batch.column("text"), batch.column("id").to_numpy(), turn)
-            windows = _Windows(_Stream(texts, subwords), tables.value, batch)
+            windows = _Windows(_Stream(batch.column("text"), subwords), tables.value, batch)
             for at in range(0, windows.steps, 256):
                 parts = windows.part(at, min(at + 256, windows.steps))
                 for name, g in own.gradients(*parts).items():
@@ -391,10 +378,10 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str, rounds:
     size = counts.where(F.col("kind") == WORD).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tables = spark.sparkContext.broadcast(_tables(counts, size["n"], Subwords(ranks.value)))
     rows = _with_rare_counts(rows, counts, size["n"] * LEAST_SHARE, tables, ranks)
-    training = rows.where("not held_out").select("id", "text", "rare")
+    training = rows.where("not held_out").select("text", "rare")
     model = AttentionModel()
-    for turn in range(rounds):
-        model = _train(training, tables, ranks, model, turn)
+    for _ in range(rounds):
+        model = _train(training, tables, ranks, model)
     scored = rows.mapInArrow(_score(tables, ranks, model, size["n"] + size["v"] + 1),
                              "id long, held_out boolean, n long, known long, base double, score double")
     return scored.select(F.col("id").alias(id_column), "held_out", F.col("n").alias("n_tokens"),

@@ -108,6 +108,25 @@ def test_rare_words_score_alike_whether_workers_hold_them_or_not(spark, monkeypa
     assert scores() == pytest.approx(held, rel=1e-5)
 
 
+def test_model_trains_on_all_of_a_long_text(spark, monkeypatch):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    trained = []
+
+    def train(training, tables, ranks, model):
+        trained.append((tables.value, ranks.value, own_train(training, tables, ranks, model)))
+        return trained[-1][2]
+
+    own_train = language_model._train
+    monkeypatch.setattr(language_model, "_train", train)
+    words = [f"{a}{b}" for a in "bdfgklmn" for b in ("all", "ear", "ine", "old", "ust", "ight", "ore", "and")] * 20
+    documents = spark.createDataFrame([(1, " ".join(sorted(words)))], "doc_id long, text string")
+    score_texts(documents, F.lit(False), vocabulary, rounds=1).collect()
+    (tables, ranks, model), = trained
+    ids, _ = language_model.Subwords(ranks).encode(sorted(set(words)))
+    moved = (model.weights["gate"] != language_model.AttentionModel().weights["gate"]).any(axis=1)
+    assert moved[tables.rank[ids]].all()
+
+
 def test_pieces_round_trip_and_come_best_first(documents):
     encoded = encode_texts(documents, default_model(), n=3)
     back = {r["doc_id"]: r["text"] for r in decode_texts(encoded, default_model()).collect()}
