@@ -25,7 +25,8 @@ from kpiflow.llm.components import cut_lineage, stored
 from kpiflow.llm.subwords import Subwords, distinct_words, ranges
 from kpiflow.llm.words import in_parts, mix, split_words
 
-#: Subwords with their own place in the model; the rest share the last one.
+#: Subwords with their own place in the model; the rest share the last one's learned vectors, but are
+#: told apart where the model looks for them in the context.
 COMMON = 2_048
 #: Subwords in a window, those scored in it, and the size of their vectors.
 WINDOW, SCORED, DEPTH = 32, 16, 16
@@ -228,13 +229,13 @@ class AttentionModel:
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights.values()])
 
-    def forward(self, tokens: np.ndarray, allowed: np.ndarray, target: np.ndarray, counted: np.ndarray,
+    def forward(self, tokens: np.ndarray, ids: np.ndarray, allowed: np.ndarray, target: np.ndarray, counted: np.ndarray,
                 frequency: np.ndarray) -> tuple[np.ndarray, tuple]:
         """Probabilities of the targets that follow the last SCORED places of each window.
 
-        tokens: WINDOW + 1 places for each window, the first only as the one before the second;
-        allowed: which of the WINDOW places a scored one may attend to; counted and frequency: what
-        corpus counts and plain frequencies give the targets.
+        tokens: WINDOW + 1 places for each window, the first only as the one before the second; ids:
+        the last WINDOW of their subwords; allowed: which of these a scored one may attend to; target:
+        subwords; counted and frequency: what corpus counts and plain frequencies give the targets.
         """
         w = self.weights
         here, now = tokens[:, 1:], tokens[:, -SCORED:]
@@ -246,7 +247,7 @@ class AttentionModel:
         attention *= allowed
         none = 1 / (1 + attention.sum(axis=2))
         attention *= none[:, :, None]
-        same = here[:, None, :] == target[:, :, None]
+        same = ids[:, None, :] == target[:, :, None]
         copied = (attention * same).sum(axis=2) + none * frequency
         gate = np.exp(w["gate"][now] + attention @ w["value"][here])
         gate /= gate.sum(axis=2, keepdims=True)
@@ -257,12 +258,12 @@ class AttentionModel:
         back = np.arange(WINDOW - SCORED, WINDOW)[:, None] - np.arange(WINDOW)
         return np.where(back >= 0, self.weights["distance"][np.maximum(back, 0)], 0)
 
-    def gradients(self, tokens: np.ndarray, allowed: np.ndarray, target: np.ndarray, counted: np.ndarray,
+    def gradients(self, tokens: np.ndarray, ids: np.ndarray, allowed: np.ndarray, target: np.ndarray, counted: np.ndarray,
                   frequency: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss; `counts` is 0 for places outside the texts."""
         w = self.weights
         p, (here, now, queries, keys, attention, none, same, gate, each) = self.forward(
-            tokens, allowed, target, counted, frequency)
+            tokens, ids, allowed, target, counted, frequency)
         scale = counts / max(1, counts.sum())
         to_gate = (gate - gate * each / p[:, :, None]) * scale[:, :, None]
         to_copied = -gate[:, :, 2] / p * scale
@@ -297,7 +298,8 @@ class _Windows:
                            + _look_up(_rare_counts(batch, BEGINNING), stream.hashed), 0)
         self.words = _look_up(tables.words, stream.hashes) + _look_up(_rare_counts(batch, WORD), stream.hashes)
         words = np.append(self.words, 0)
-        follows = tables.follows[before, target]
+        within = tables.within[ids]
+        follows = tables.follows[before, target] * within
         last = np.append(len(stream.ids) - 1, stream.source[:-1])
         inside = np.append(False, (stream.source[1:] == last[1:] + 1) & (stream.word_of[stream.source[1:]] == stream.word_of[last[1:]]))
         seen, whole = counts[last], words[stream.word_of[last]]
@@ -305,10 +307,11 @@ class _Windows:
         plain = (total + 1.0) ** NOVELTY
         known = np.where(inside, counts[stream.source], follows * whole / tables.new_word[before])
         self.counted = ((known + plain * follows) / (total + plain)).astype("f4")
-        self.target, self.within, self.frequency = target, tables.within[ids], tables.share[target]
+        self.target, self.frequency = ids.astype("i4"), tables.share[target] * within
         steps = -(-self.n // SCORED)
         pad = steps * SCORED - self.n
         self.before = np.concatenate([np.full(WINDOW + 1 - SCORED, tables.rank[-1]), before, np.zeros(pad, "i4")])
+        self.ids = np.concatenate([np.full(WINDOW + 2 - SCORED, len(tables.rank) - 1), ids[:-1], np.zeros(pad, "i8")]).astype("i4")
         begins = np.concatenate([[0], stream.ends[:-1]]) if len(stream.ends) else np.empty(0, "i8")
         self.begin = np.repeat(begins, np.diff(np.append(begins, self.n)))
         self.steps = steps
@@ -318,13 +321,16 @@ class _Windows:
         def cut(values: np.ndarray, fill: float) -> np.ndarray:
             own = values[first * SCORED: last * SCORED]
             return np.concatenate([own, np.full((last - first) * SCORED - len(own), fill, own.dtype)]).reshape(-1, SCORED)
-        view = np.lib.stride_tricks.sliding_window_view(self.before, WINDOW + 1)[first * SCORED: last * SCORED: SCORED]
+        view, ids = (np.lib.stride_tricks.sliding_window_view(x, WINDOW + 1)[first * SCORED: last * SCORED: SCORED]
+                     for x in (self.before, self.ids))
         place = np.arange(first * SCORED, last * SCORED).reshape(-1, SCORED)
         first_key = np.arange(first, last)[:, None] * SCORED - (WINDOW - SCORED)
         begin = np.clip(cut(self.begin, self.n) - first_key, -1, WINDOW).astype("i1")
         allowed = (np.arange(WINDOW, dtype="i1") > begin[:, :, None]) & EARLIER
+        shared = view == COMMON - 1
+        allowed &= ~(shared[:, -SCORED:, None] & shared[:, None, :-1]) | (ids[:, -SCORED:, None] == ids[:, None, :-1])
         inside = (place < self.n).astype("f4")
-        return view, allowed, cut(self.target, 0), cut(self.counted, 1), cut(self.frequency, 1), inside
+        return view, ids[:, 1:], allowed, cut(self.target, 0), cut(self.counted, 1), cut(self.frequency, 1), inside
 
 
 def _train(training: DataFrame, tables, vocabulary, model: AttentionModel) -> AttentionModel:
@@ -400,9 +406,9 @@ def _score(tables, vocabulary, model: AttentionModel, total: int):
             logs = np.empty(windows.steps * SCORED)
             for at in range(0, windows.steps, STEP):
                 last = min(at + STEP, windows.steps)
-                p, _ = model.forward(*windows.part(at, last)[:5])
+                p, _ = model.forward(*windows.part(at, last)[:6])
                 logs[at * SCORED: last * SCORED] = np.log10(p).ravel()
-            logs = logs[: windows.n] + np.log10(windows.within)
+            logs = logs[: windows.n]
             begins = np.concatenate([[0], stream.ends[:-1]])
             bounds = stream.words.bounds
             per_word, n = windows.words[stream.which], np.diff(bounds)

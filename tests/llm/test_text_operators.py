@@ -108,6 +108,18 @@ def test_rare_words_score_alike_whether_workers_hold_them_or_not(spark, monkeypa
     assert scores() == pytest.approx(held, rel=1e-5)
 
 
+def test_rare_subwords_are_told_apart_in_the_context(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(vocabulary, "rb") as file:
+        encoding = language_model.Subwords(file.read()).encoding
+    pieces = (encoding.decode([i]) for i in range(encoding.n_vocab - 1, 20_000, -1))
+    rare = [p[1:] for p in pieces if re.fullmatch(" [a-z]{5,}", p)][:12]
+    rows = [(1, "of the and"), (2, " ".join(rare)), (3, " ".join(rare[:3] * 4))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    scores = {r["doc_id"]: r["score"] for r in score_texts(documents, F.col("doc_id") > 1, vocabulary, rounds=0).collect()}
+    assert scores[3] > scores[2] + 3
+
+
 def test_model_trains_on_all_of_a_long_text(spark, monkeypatch):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     trained = []
