@@ -20,8 +20,8 @@ BUCKETS = 4_096
 #: Words are far from independent: a text counts as at most so many of them.
 EVIDENCE_WORDS = 50
 #: Gradient steps at most. They end when no domain misses its target by more than this share of all
-#: tokens, or when a step takes less than a fiftieth off the squared error.
-STEPS, TOLERANCE, GAIN = 60, 1e-4, 0.02
+#: tokens, or when a step changes the use of less than this share of them.
+STEPS, TOLERANCE, STILL = 60, 1e-4, 1e-6
 
 #: Target shares of tokens by language.
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
@@ -65,28 +65,35 @@ def fit_rates(posteriors: DataFrame, weights: list[float], least: float) -> Colu
     """An expression over the posteriors for each document's rate, which is `least` or more.
 
     Targets are the weights' shares of a total that suffices for every domain at rate 1, so that
-    domains short of their share are repeated and the others are used as they are.
+    domains short of their share are repeated and the others are used as they are. Misses count in
+    proportion to the tokens that a domain has; as a document's probabilities add up to 1, a full step
+    then never overshoots, however much domains overlap.
     """
     k = range(len(weights))
-    first = posteriors.agg(*(F.sum(F.col("tokens") * F.col(f"p{i}")) for i in k),
-                           *(F.sum(F.col("tokens") * F.col(f"p{i}") * F.col(f"p{i}")) for i in k)).first()
-    have, curve = np.array(first[: len(k)], dtype=float), np.array(first[len(k):], dtype=float)
+    first = posteriors.agg(*(F.sum(F.col("tokens") * F.col(f"p{i}")) for i in k)).first()
+    have = np.array(first, dtype=float)
     share = np.array(weights) / sum(weights)
     if not np.isfinite(have).all() or have.sum() <= 0:
         return F.lit(1.0)
     target = share * max(h / s for h, s in zip(have, share) if s > 0)
+    scale = np.maximum(have, 1.0)
     rate, missing = F.lit(1.0), have - target
+    best, least_error = F.greatest(rate, F.lit(float(least))), np.inf
     for _ in range(STEPS):
         if np.abs(missing).max() <= TOLERANCE * target.sum():
             break
-        step = missing / np.maximum(curve, 1.0)
-        rate = F.greatest(F.lit(float(least)), rate - sum((F.col(f"p{i}") * float(step[i]) for i in k), F.lit(0.0)))
-        sums = posteriors.select("*", rate.alias("rate")).agg(
-            *(F.sum(F.col("rate") * F.col("tokens") * F.col(f"p{i}")) for i in k)).first()
-        before, missing = missing, np.array(sums, dtype=float) - target
-        if (missing ** 2).sum() > (1 - GAIN) * (before ** 2).sum():
+        step = missing / scale
+        before, rate = rate, F.greatest(F.lit(float(least)), rate - sum((F.col(f"p{i}") * float(step[i]) for i in k), F.lit(0.0)))
+        *sums, moved = posteriors.select("*", rate.alias("rate"), before.alias("before")).agg(
+            *(F.sum(F.col("rate") * F.col("tokens") * F.col(f"p{i}")) for i in k),
+            F.sum(F.abs(F.col("rate") - F.col("before")) * F.col("tokens"))).first()
+        missing = np.array(sums, dtype=float) - target
+        error = (missing ** 2 / scale).sum()
+        if error < least_error:
+            best, least_error = rate, error
+        if moved <= STILL * target.sum():
             break
-    return rate
+    return best
 
 
 def mix_domains(documents: DataFrame, labelled: DataFrame, weights: dict[str, float],

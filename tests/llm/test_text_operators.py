@@ -6,11 +6,12 @@ import math
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kpiflow.llm import language_model
-from kpiflow.llm.domain_mixing import mix_domains, repeat_documents
+from kpiflow.llm.domain_mixing import fit_rates, mix_domains, repeat_documents
 from kpiflow.llm.jaccard_join import similar_documents
 from kpiflow.llm.language_model import score_texts
 from kpiflow.llm.line_dedup import remove_repeated_lines
@@ -206,6 +207,16 @@ def test_mix_reaches_its_targets(spark):
     assert repeat_documents(documents, mixed).select("doc_id").distinct().count() == 402
 
 
+def test_rates_reach_targets_of_overlapping_domains(spark):
+    random = np.random.default_rng(3)
+    rows = [(int(n), *map(float, p)) for n, p in zip(random.integers(10, 500, 2_000), random.dirichlet([0.5] * 4, 2_000))]
+    posteriors = spark.createDataFrame(rows, "tokens long, p0 double, p1 double, p2 double, p3 double").cache()
+    weights = [0.35, 0.3, 0.2, 0.15]
+    rated = posteriors.withColumn("rate", fit_rates(posteriors, weights, 0.0))
+    tokens = np.array(rated.agg(*(F.sum(F.col("rate") * F.col("tokens") * F.col(f"p{i}")) for i in range(4))).first())
+    assert tokens / tokens.sum() == pytest.approx(weights, abs=0.001)
+
+
 def test_quality_of_held_out_texts(spark):
     # Invented texts: poor ones are full of symbols.
     def text(i):
