@@ -32,9 +32,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of similar ones."""
-    groups = similar_documents(docs, percent=80, words_in_shingle=5)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document, that of the smallest id, of each group of similar ones; all without an id stay."""
+    known = docs.where("doc_id is not null")
+    groups = similar_documents(known, percent=80, words_in_shingle=5)
+    kept = known.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -118,10 +118,10 @@ def mix_domains(documents: DataFrame, labelled: DataFrame, weights: dict[str, fl
 
 
 def repeat_documents(documents: DataFrame, copies: DataFrame) -> DataFrame:
-    """The documents, each as often as `copies` (doc_id, copies) says."""
+    """The documents, each as often as `copies` (doc_id, copies) says; those without an id once."""
     times = copies.select("doc_id", F.col("copies").alias("_times")).where("_times > 0")
     repeated = documents.join(times, "doc_id").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times")))
-    return repeated.select(*documents.columns)
+    return repeated.select(*documents.columns).unionByName(documents.where("doc_id is null"))
 
 
 def language_mix(spark, source_dir: str) -> DataFrame:
