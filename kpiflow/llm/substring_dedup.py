@@ -35,8 +35,10 @@ def remove_repeated_passages(documents: DataFrame, window: int, id_column: str =
     texts as given. Returns per row: the id (long), n_words, n_removed, kept_sha256 (of the kept
     words, joined by one space) and kept_text, which is null where nothing is removed. Null texts
     have no words. Ids must be unique; other columns are ignored; an empty table gives an
-    empty result.
+    empty result. Other window sizes raise a ValueError.
     """
+    if not 5 <= window <= 16:
+        raise ValueError(f"window must be 5 to 16 words, not {window}")
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     table = cut_lineage(texts.mapInArrow(
         _summaries(window), "id long, n long, sha string, text_a long, text_b long, anchors array<long>"))

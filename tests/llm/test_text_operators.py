@@ -79,6 +79,12 @@ def test_repeated_passages_equal_a_scan_of_all_windows(documents):
     assert remove_repeated_passages(documents.limit(0), 13).count() == 0
 
 
+@pytest.mark.parametrize("window", [4, 17])
+def test_passages_of_unsupported_sizes_are_rejected(documents, window):
+    with pytest.raises(ValueError, match="5 to 16"):
+        remove_repeated_passages(documents, window)
+
+
 def test_base_scores_follow_smoothed_counts(documents):
     held_out = F.col("doc_id") % 2 == 0
     tokens = {r["doc_id"]: [*_words(r["text"]), 0] for r in documents.collect()}
