@@ -77,7 +77,7 @@ def _log_path(target: str) -> str:
     return target.rstrip("/") + "/" + LOG_FOLDER
 
 
-def _write_log(spark: SparkSession, target: str, run_id: str, event: str,
+def write_log(spark: SparkSession, target: str, run_id: str, event: str,
                firsts: dict[str, _dt.date | None]) -> None:
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     rows = [(run_id, event, s, d, now) for s, d in firsts.items()]
@@ -103,11 +103,11 @@ def unfinished_runs(spark: SparkSession, target: str) -> tuple[dict[str, _dt.dat
     return starts, sorted({run["run_id"] for run in open_runs})
 
 
-def _close_runs(spark: SparkSession, target: str, run_ids: list[str],
+def close_runs(spark: SparkSession, target: str, run_ids: list[str],
                 firsts: dict[str, _dt.date | None]) -> None:
     """Mark a run done, with the stopped runs whose days it has loaded again."""
     for run_id in run_ids:
-        _write_log(spark, target, run_id, "done", firsts)
+        write_log(spark, target, run_id, "done", firsts)
 
 
 def table_marks(table: DataFrame | None, slice_col: str | None, day_col: str = "day_dt"
@@ -155,9 +155,9 @@ def incremental_day_load(spark: SparkSession, target: str, schema: T.StructType,
     if after:
         rows = compute(after)
         parts = ([slice_col] if slice_col else []) + ["day_dt"]
-        _write_log(spark, target, run_id, "start", firsts)
+        write_log(spark, target, run_id, "start", firsts)
         overwrite_partitions(rows.select(*schema.fieldNames()), target, parts)
-        _close_runs(spark, target, [*stopped, run_id], firsts)
+        close_runs(spark, target, [*stopped, run_id], firsts)
     for s in keys:
         log.info("load %s slice=%r status=%s first_day=%s", target, s, status[s], firsts.get(s))
     table = read_partitioned(spark, target, schema)
@@ -328,11 +328,11 @@ def load_monthly_brand_kpi(tables: Tables, target: str, run_date=DEFAULT_RUN_DAT
     if mark is None or mark < last:
         first = None if mark is None else month_end_date(mark) + _dt.timedelta(days=1)
         run_id = uuid.uuid4().hex
-        _write_log(spark, target, run_id, "start", {"": first})
+        write_log(spark, target, run_id, "start", {"": first})
         rows = monthly_brand_rows(rules.rows(hits))
         overwrite_partitions(rows.select(*MONTHLY_BRAND_SCHEMA.fieldNames()), target,
                              ["month_id"])
-        _close_runs(spark, target, [*stopped, run_id], {"": first})
+        close_runs(spark, target, [*stopped, run_id], {"": first})
     table = read_partitioned(spark, target, MONTHLY_BRAND_SCHEMA)
     return LoadResult(status, {"": None}, {"": None}, table)
 
@@ -347,28 +347,40 @@ def monthly_brand_kpi_load(spark: SparkSession, source_dir: str, target: str | N
 
 # ---------------------------------------------------------------- day reloads
 
-def _replace_days_with_nothing(spark: SparkSession, target: str, schema: T.StructType,
-                               days: list[_dt.date]) -> None:
-    """Empty whole day partitions through a static ``INSERT OVERWRITE`` of no rows.
+def empty_partitions(spark: SparkSession, target: str, schema: T.StructType, partition_cols,
+                     partitions: list[tuple]) -> None:
+    """Empty whole partitions through a static ``INSERT OVERWRITE`` of no rows.
 
-    A session-scoped external table is laid over ``target`` for the
-    statement; dropping it afterwards leaves the data in place.
+    ``partitions`` holds the values of ``partition_cols`` (text, dates or
+    numbers). A session-scoped external table is laid over ``target`` for the
+    statements; dropping it afterwards leaves the data in place.
     """
+    if not partitions:
+        return
     name = f"kpiflow_reload_{uuid.uuid4().hex[:12]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (day_dt) "
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(partition_cols)}) "
               f"LOCATION '{target}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                            for f in schema.fields if f.name != "day_dt")
-        for d in days:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (day_dt = DATE'{d.isoformat()}') "
-                      f"SELECT {nothing} WHERE false")
+                            for f in schema.fields if f.name not in partition_cols)
+        for values in partitions:
+            place = ", ".join(f"{c} = {_sql_literal(v)}" for c, v in zip(partition_cols, values))
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({place}) SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, _dt.date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+    return str(value)
+
+
 def reload_day_range(tables: Tables, target: str, from_day, to_day,
                      scopes: tuple[RuleScope, ...] = WAREHOUSE_SCOPE) -> DataFrame:
     """Replace every day in [from_day, to_day] of the daily KPI table whole.
@@ -391,9 +403,7 @@ def reload_day_range(tables: Tables, target: str, from_day, to_day,
         wanted = drop_unwanted_traffic(hits.where(F.col("feed").isin(*feeds)), DEFAULT_EXCLUSIONS)
         fresh = {r["day_dt"] for r in wanted.select("day_dt").distinct().collect()}
         old = {r["day_dt"] for r in existing.where(in_range).select("day_dt").distinct().collect()}
-        stale = sorted(old - fresh)
-        if stale:
-            _replace_days_with_nothing(spark, target, DAILY_KPI_SCHEMA, stale)
+        empty_partitions(spark, target, DAILY_KPI_SCHEMA, ["day_dt"], [(d,) for d in sorted(old - fresh)])
     overwrite_partitions(rows.select(*DAILY_KPI_SCHEMA.fieldNames()), target, ["day_dt"])
     return read_partitioned(spark, target, DAILY_KPI_SCHEMA)
 

@@ -6,13 +6,19 @@ Each public function with ``(spark, source_dir)`` is a registered query.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from kpiflow.functions.dates import month_id
+from kpiflow.functions.dates import as_date, month_id
 from kpiflow.operators.measures import RULE_KEYS, rollup_sums
+from kpiflow.plans.loads import close_runs, unfinished_runs, write_log
 from kpiflow.plans.pipeline import (FEED_SCOPES, TITLE_SCOPES, WAREHOUSE_SCOPE, RuleScope,
                                     daily_kpi, daily_kpi_from_rows, rule_rows)
+from kpiflow.session import new_work_dir
+from kpiflow.sources.sinks import overwrite_partitions, read_partitioned, read_table_or_none
 from kpiflow.sources.tables import Tables
 
 
@@ -301,48 +307,58 @@ def approx_watch_time_percentiles(spark: SparkSession, source_dir: str) -> DataF
     return out.select("month_id", "video_form", "rows", "p50", "p90", "p99")
 
 
-MTD_TABLE_COLUMNS = ("scope", "title", "day_dt", "day_streams", "day_watch_min", "mtd_streams",
-                     "mtd_watch_min", "month_id")
+MTD_SCHEMA = T.StructType([
+    T.StructField("scope", T.StringType()), T.StructField("title", T.StringType()),
+    T.StructField("day_dt", T.DateType()), T.StructField("day_streams", T.LongType()),
+    T.StructField("day_watch_min", T.DoubleType()), T.StructField("mtd_streams", T.LongType()),
+    T.StructField("mtd_watch_min", T.DoubleType()), T.StructField("month_id", T.IntegerType()),
+])
+
+
+def mtd_table_rows(daily: DataFrame) -> DataFrame:
+    """Rows of the stored title table from the day totals of whole months."""
+    out = month_to_date(daily, ["scope", "title"], "day_dt",
+                        {"mtd_streams": "day_streams", "mtd_watch_min": "day_watch_min"})
+    return out.withColumn("month_id", month_id("day_dt")).select(
+        *(F.col(f.name).cast(f.dataType) for f in MTD_SCHEMA))
 
 
 def load_mtd_by_title(tables: Tables, target: str, from_day) -> DataFrame:
-    """Refresh the month-to-date title table for every day from ``from_day`` on.
+    """Refresh the month-to-date title table for every day from ``from_day`` on (all if None).
 
     Month-to-date values depend on the whole month, so each month that holds
     a loaded day is recomputed from its first day and its partition replaced
     whole; earlier months stay as they were.
     """
-    from kpiflow.functions.dates import as_date
-    from kpiflow.sources.sinks import overwrite_partitions, read_partitioned
-    from pyspark.sql import types as T
-    start = as_date(from_day).replace(day=1)
-    hits = tables.hits().where(F.col("day_dt") >= F.lit(start))
+    hits = tables.hits()
+    if from_day is not None:
+        hits = hits.where(F.col("day_dt") >= F.lit(as_date(from_day).replace(day=1)))
     daily = title_day_rows_from(rule_rows(tables, TITLE_SCOPES, hits=hits))
-    out = month_to_date(daily, ["scope", "title"], "day_dt",
-                        {"mtd_streams": "day_streams", "mtd_watch_min": "day_watch_min"})
-    out = out.select("scope", "title", "day_dt", "day_streams", "day_watch_min",
-                     F.col("mtd_streams").cast("bigint").alias("mtd_streams"),
-                     F.col("mtd_watch_min").cast("double").alias("mtd_watch_min"),
-                     month_id("day_dt").alias("month_id"))
-    overwrite_partitions(out, target, ["month_id"])
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in out.schema.fields])
-    return read_partitioned(tables.spark, target, schema)
+    overwrite_partitions(mtd_table_rows(daily), target, ["month_id"])
+    return read_partitioned(tables.spark, target, MTD_SCHEMA)
 
 
 def update_mtd_by_title(tables: Tables, target: str) -> DataFrame:
-    """Bring the month-to-date title table up to date from its latest month on."""
-    from kpiflow.sources.sinks import read_table_or_none
-    from pyspark.sql import types as T
-    existing = read_table_or_none(tables.spark, target, T.StructType([T.StructField("day_dt", T.DateType())]))
-    latest = existing.agg(F.max("day_dt")).first()[0] if existing is not None else None
-    if latest is None:
-        latest = tables.hits().agg(F.min("day_dt")).first()[0]
-    return load_mtd_by_title(tables, target, latest or "1970-01-01")
+    """Bring the month-to-date title table up to date from its latest month on.
+
+    A run log in the target tells when an earlier run stopped halfway; its
+    months are then loaded again, however many of them it had written.
+    """
+    spark = tables.spark
+    existing = read_table_or_none(spark, target, MTD_SCHEMA)
+    first = existing.agg(F.max("day_dt")).first()[0] if existing is not None else None
+    pending, stopped = unfinished_runs(spark, target)
+    if "" in pending:
+        first = None if None in (first, pending[""]) else min(first, pending[""])
+    run_id = uuid.uuid4().hex
+    write_log(spark, target, run_id, "start", {"": first})
+    table = load_mtd_by_title(tables, target, first)
+    close_runs(spark, target, [*stopped, run_id], {"": first})
+    return table
 
 
 def mtd_by_title_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Month-to-date title table after an update (from empty when no target is given)."""
-    from kpiflow.session import new_work_dir
     target = target or new_work_dir(spark, "mtd_by_title")
     return update_mtd_by_title(Tables(spark, source_dir), target).drop("month_id")
 

@@ -69,7 +69,7 @@ def test_stopped_load_resumes_without_partial_or_doubled_days(spark, small):
     # A later run that committed only some days before it stopped: its start
     # is logged, a few of its days are written, the rest are missing.
     t = Tables(spark, small)
-    loads._write_log(spark, target, "stopped-run", "start", {"": dt.date(2024, 4, 1)})
+    loads.write_log(spark, target, "stopped-run", "start", {"": dt.date(2024, 4, 1)})
     partial = daily_kpi(t, WAREHOUSE_SCOPE).where(F.col("day_dt").isin(
         F.lit(dt.date(2024, 5, 2)), F.lit(dt.date(2024, 6, 9))))
     overwrite_partitions(partial.select(*loads.DAILY_KPI_SCHEMA.fieldNames()), target, ["day_dt"])
@@ -86,7 +86,7 @@ def test_stopped_first_load_is_completed_once(spark, small, load):
     target = os.path.join(_dir("stopped"), "t")
     # A first run that wrote only December before it stopped.
     slices = ["site", "ott"] if load is loads.load_daily_kpi_by_feed else [""]
-    loads._write_log(spark, target, "stopped-run", "start", dict.fromkeys(slices))
+    loads.write_log(spark, target, "stopped-run", "start", dict.fromkeys(slices))
     monthly = "month_id" in full.columns
     late = F.col("month_id") == 202412 if monthly else F.col("day_dt") >= F.lit(dt.date(2024, 12, 1))
     parts = ["month_id"] if monthly else (["feed"] if len(slices) > 1 else []) + ["day_dt"]
