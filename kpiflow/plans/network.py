@@ -127,17 +127,19 @@ def _partner_sums(rows: DataFrame, keys) -> DataFrame:
         (F.sum("total_sec") / F.lit(60.0)).cast("double").alias("total_min"))
 
 
+def name_daily_partners(daily: DataFrame, archive: DataFrame) -> DataFrame:
+    """Daily partner sums with each partner's name and type in the snapshot of that day."""
+    snaps = latest_on_or_before(daily.select("day_dt"), "day_dt", snapshot_dates(archive), "snapshot_date")
+    out = _name_partners(daily.join(snaps, "day_dt", "left"), "snapshot_date", archive)
+    return out.select("day_dt", "partner", "snapshot_date", "network_nm", "partner_type",
+                      "streams", "watch_min")
+
+
 def daily_partner_network_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily streams per partner, named by the snapshot in force on that day."""
     t = Tables(spark, source_dir)
     rows = rule_rows(t, FEED_SCOPES).withColumn("partner", F.col("partner").cast("string"))
-    daily = _partner_sums(rows, ["day_dt", "partner"])
-    snaps = latest_on_or_before(daily.select("day_dt"), "day_dt", snapshot_dates(t.archive()),
-                                "snapshot_date")
-    out = _name_partners(daily.join(snaps, "day_dt", "left"), "snapshot_date", t.archive())
-    return out.select("day_dt", "partner", "snapshot_date", "network_nm", "partner_type",
-                      "streams", "watch_min")
-
+    return name_daily_partners(_partner_sums(rows, ["day_dt", "partner"]), t.archive())
 
 def monthly_partner_table(tables: Tables, start_month: int | None = None,
                           end_month: int | None = None) -> DataFrame:

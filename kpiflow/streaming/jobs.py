@@ -2,8 +2,8 @@
 
 Each job reads the hit stream, keeps its progress in a checkpoint folder
 and updates partitioned parquet tables from ``foreachBatch``. Nothing is
-dropped for lateness: stateful aggregations keep one state row per output
-group (not per hit), and late hits update the groups they belong to.
+dropped for lateness: sums are stored by day and batch (see
+:mod:`kpiflow.streaming.sums`), and a late hit updates the day it belongs to.
 Every ``run_*`` function processes what is available and returns the
 output table; the ``(spark, source_dir)`` functions run one job over a
 folder's ``video_hits`` into a fresh work folder.
@@ -14,21 +14,24 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiflow.functions.dates import month_id, utc_midnight
+from kpiflow.functions.dates import utc_midnight
 from kpiflow.operators.dedup import first_by_time
 from kpiflow.operators.measures import DAILY_KEYS, RULE_KEYS, minutes, string_keys
 from kpiflow.operators.sessions import stitch_fragments
 from kpiflow.plans.loads import DAILY_KPI_SCHEMA
-from kpiflow.plans.pipeline import TITLE_SCOPES, WAREHOUSE_SCOPE, rule_rows
-from kpiflow.session import new_work_dir
+from kpiflow.plans.network import name_daily_partners
+from kpiflow.plans.pipeline import (FEED_SCOPES, TITLE_SCOPES, WAREHOUSE_SCOPE, load_rule_sheets,
+                                    rule_rows)
+from kpiflow.plans.reports import MTD_SCHEMA, mtd_table_rows
+from kpiflow.session import checkpoint_root, new_work_dir
 from kpiflow.sources.sinks import overwrite_partitions, read_partitioned, read_table_or_none
 from kpiflow.sources.tables import VIDEO_HITS, Tables, table_path
-from kpiflow.streaming.source import (hit_stream, run_to_completion, stream_folder_of,
-                                      upsert_partitions, utc_day)
+from kpiflow.streaming.source import hit_stream, run_to_completion, stream_folder_of, utc_day
+from kpiflow.streaming.sums import SumStore
 
 VIDEO_FIELDS = {f.name: f for f in VIDEO_HITS.fields}
 
@@ -38,34 +41,58 @@ def _stream(spark: SparkSession, hits_path: str, max_files: int | None = None) -
     return hit_stream(spark, folder, pattern, max_files)
 
 
+def _keep_sums(spark: SparkSession, hits_path: str, checkpoint: str, store: SumStore, partials, publish,
+               max_files: int | None) -> None:
+    """Add every batch's partial sums to the store and publish the days that it changes.
+
+    ``partials`` makes the store's rows from a batch of hits; ``publish`` replaces the target's
+    partitions of some days. Both give the same result if a batch is replayed.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        days = store.add(partials(batch), batch_id)
+        if days:
+            publish(days)
+
+    checkpoint_root(spark)
+    run_to_completion(_stream(spark, hits_path, max_files), step, checkpoint, "append")
+
+
+def _fields(schema: T.StructType, *names: str) -> tuple[T.StructField, ...]:
+    return tuple(schema[n] for n in names)
+
+
+def _sum_fields(longs: tuple[str, ...], doubles: tuple[str, ...] = ()) -> tuple[T.StructField, ...]:
+    return tuple(T.StructField(n, T.LongType()) for n in longs) + tuple(T.StructField(n, T.DoubleType()) for n in doubles)
+
+
 # ---------------------------------------------------------------- daily KPI upsert
 
 def run_daily_kpi_upsert(tables: Tables, hits_path: str, work_dir: str,
                          max_files: int | None = None) -> DataFrame:
     """Keep the daily KPI table current from the hit stream.
 
-    A streaming aggregation holds the running integer sums of every
-    (day, 16 keys) group; each micro-batch emits the groups it changed and
-    they replace their rows in the table, day partition by day partition.
+    Every batch adds its sums by day and the 16 keys to the store, and the
+    days it has hits for are replaced in the table.
     """
     spark = tables.spark
     target = os.path.join(work_dir, "daily_kpi")
-    rows = string_keys(rule_rows(tables, WAREHOUSE_SCOPE, hits=_stream(spark, hits_path, max_files)),
-                       RULE_KEYS)
-    start = F.col("media_start_cnt")
-    agg = rows.groupBy(*DAILY_KEYS).agg(
-        F.sum(start).alias("_streams"), F.sum("watch_sec").alias("_watch"),
-        F.sum("total_sec").alias("_total"),
-        F.sum(F.when(start > 0, F.col("length_sec")).otherwise(F.lit(0))).alias("_avail"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*DAILY_KEYS, F.col("_streams").cast("bigint").alias("streams"),
-                               minutes(F.col("_watch")).alias("watch_min"),
-                               minutes(F.col("_total")).alias("total_min"),
-                               minutes(F.col("_avail")).alias("available_min"))
-        upsert_partitions(changed, target, DAILY_KEYS, "day_dt", DAILY_KPI_SCHEMA)
-
-    run_to_completion(agg, upsert, os.path.join(work_dir, "_checkpoint_daily_kpi"))
+    store = SumStore(os.path.join(work_dir, "daily_kpi_sums"), "day_dt", _fields(DAILY_KPI_SCHEMA, *RULE_KEYS),
+                     _sum_fields(("streams",), ("watch_sec", "total_sec", "available_sec")))
+    sheets = load_rule_sheets(tables, WAREHOUSE_SCOPE)
+
+    def partials(batch: DataFrame) -> DataFrame:
+        rows = string_keys(rule_rows(tables, WAREHOUSE_SCOPE, hits=batch, sheets=sheets), RULE_KEYS)
+        start = F.col("media_start_cnt")
+        return rows.select(*DAILY_KEYS, start.alias("streams"), "watch_sec", "total_sec",
+                           F.when(start > 0, F.col("length_sec")).otherwise(F.lit(0)).alias("available_sec"))
+
+    def publish(days: list[_dt.date]) -> None:
+        sums = store.totals(spark, days)
+        overwrite_partitions(sums.select(*DAILY_KEYS, "streams", *(
+            minutes(F.col(f"{m}_sec")).alias(f"{m}_min") for m in ("watch", "total", "available"))), target, ["day_dt"])
+
+    _keep_sums(spark, hits_path, os.path.join(work_dir, "_checkpoint_daily_kpi"), store, partials, publish, max_files)
     return read_partitioned(spark, target, DAILY_KPI_SCHEMA)
 
 
@@ -75,6 +102,48 @@ def stream_daily_kpi_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
                                 new_work_dir(spark, "stream_daily_kpi"))
 
 
+# ---------------------------------------------------------------- partners by network snapshot
+
+PARTNER_SCHEMA = T.StructType([
+    T.StructField("day_dt", T.DateType()), T.StructField("partner", T.StringType()),
+    T.StructField("snapshot_date", T.DateType()), T.StructField("network_nm", T.StringType()),
+    T.StructField("partner_type", T.StringType()), T.StructField("streams", T.LongType()),
+    T.StructField("watch_min", T.DoubleType()),
+])
+
+
+def run_partner_network_stream(tables: Tables, hits_path: str, work_dir: str,
+                               max_files: int | None = None) -> DataFrame:
+    """Daily streams per partner, named by the network snapshot of the day, kept current from the stream.
+
+    Names are looked up when a day is written, so a day keeps the names of the
+    archive as it was at the day's latest hit.
+    """
+    spark = tables.spark
+    target = os.path.join(work_dir, "partner_network")
+    store = SumStore(os.path.join(work_dir, "partner_sums"), "day_dt", _fields(PARTNER_SCHEMA, "partner"),
+                     _sum_fields(("streams",), ("watch_sec",)))
+    sheets = load_rule_sheets(tables, FEED_SCOPES)
+
+    def partials(batch: DataFrame) -> DataFrame:
+        rows = rule_rows(tables, FEED_SCOPES, hits=batch, sheets=sheets)
+        return rows.select("day_dt", F.col("partner").cast("string").alias("partner"),
+                           F.col("media_start_cnt").alias("streams"), "watch_sec")
+
+    def publish(days: list[_dt.date]) -> None:
+        sums = store.totals(spark, days).withColumn("watch_min", minutes(F.col("watch_sec"))).drop("watch_sec")
+        overwrite_partitions(name_daily_partners(sums, tables.archive()), target, ["day_dt"])
+
+    _keep_sums(spark, hits_path, os.path.join(work_dir, "_checkpoint_partners"), store, partials, publish, max_files)
+    return read_partitioned(spark, target, PARTNER_SCHEMA)
+
+
+def stream_partner_network_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily partner streams with network names, maintained by the streaming job over all hits."""
+    return run_partner_network_stream(Tables(spark, source_dir), table_path(source_dir, "video_hits"),
+                                      new_work_dir(spark, "stream_partners"))
+
+
 # ---------------------------------------------------------------- first-arrival dedup
 
 DEDUP_COLUMNS = ("hit_id", "day_dt", "hit_ts", "received_ts", "feed", "video_guid",
@@ -167,48 +236,34 @@ def stream_late_hits_quarantine(spark: SparkSession, source_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- month-to-date titles
 
-MTD_SCHEMA = T.StructType([
-    T.StructField("scope", T.StringType()), T.StructField("title", T.StringType()),
-    T.StructField("day_dt", T.DateType()), T.StructField("day_streams", T.LongType()),
-    T.StructField("day_watch_min", T.DoubleType()), T.StructField("mtd_streams", T.LongType()),
-    T.StructField("mtd_watch_min", T.DoubleType()), T.StructField("month_id", T.IntegerType()),
-])
-
-
-def _with_mtd(df: DataFrame) -> DataFrame:
-    w = (Window.partitionBy("scope", "title", "month_id").orderBy("day_dt")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumns({"mtd_streams": F.sum("day_streams").over(w).cast("bigint"),
-                           "mtd_watch_min": F.sum("day_watch_min").over(w).cast("double")})
-
-
 def run_mtd_by_title_stream(tables: Tables, hits_path: str, work_dir: str,
                             max_files: int | None = None) -> DataFrame:
     """Month-to-date title totals for the three scopes, kept current from the stream.
 
-    The streaming aggregation keeps per-(scope, title, day) integer sums; a
-    changed day replaces its row and the running sums of its month are
-    recomputed within that month's partition.
+    A hit changes its own day and the month-to-date values of later days, so
+    each month with new hits is written again from its stored day sums.
     """
     spark = tables.spark
     target = os.path.join(work_dir, "mtd_by_title")
-    rows = rule_rows(tables, TITLE_SCOPES, hits=_stream(spark, hits_path, max_files))
-    kept = rows.where(F.coalesce(F.col("discard") != F.lit("Y"), F.lit(True)))
-    agg = (kept.withColumn("title", F.col("video_title"))
-           .groupBy("scope", "title", "day_dt")
-           .agg(F.sum("media_start_cnt").alias("_streams"), F.sum("watch_sec").alias("_watch")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("scope", "title", "day_dt",
-                               F.col("_streams").cast("bigint").alias("day_streams"),
-                               minutes(F.col("_watch")).alias("day_watch_min"),
-                               F.lit(None).cast("bigint").alias("mtd_streams"),
-                               F.lit(None).cast("double").alias("mtd_watch_min"),
-                               month_id("day_dt").alias("month_id"))
-        upsert_partitions(changed, target, ["scope", "title", "day_dt"], "month_id", MTD_SCHEMA,
-                          recompute=_with_mtd)
-
-    run_to_completion(agg, upsert, os.path.join(work_dir, "_checkpoint_mtd"))
+    store = SumStore(os.path.join(work_dir, "title_sums"), "day_dt", _fields(MTD_SCHEMA, "scope", "title"),
+                     _sum_fields(("streams",), ("watch_sec",)))
+    sheets = load_rule_sheets(tables, TITLE_SCOPES)
+
+    def partials(batch: DataFrame) -> DataFrame:
+        rows = rule_rows(tables, TITLE_SCOPES, hits=batch, sheets=sheets)
+        kept = rows.where(F.coalesce(F.col("discard") != F.lit("Y"), F.lit(True)))
+        return kept.select("scope", F.col("video_title").alias("title"), "day_dt",
+                           F.col("media_start_cnt").alias("streams"), "watch_sec")
+
+    def publish(days: list[_dt.date]) -> None:
+        months = {d.replace(day=1) for d in days}
+        whole = [first + _dt.timedelta(days=i) for first in months for i in range(31)
+                 if (first + _dt.timedelta(days=i)).month == first.month]
+        daily = store.totals(spark, whole).select("scope", "title", "day_dt", F.col("streams").alias("day_streams"),
+                                                  minutes(F.col("watch_sec")).alias("day_watch_min"))
+        overwrite_partitions(mtd_table_rows(daily), target, ["month_id"])
+
+    _keep_sums(spark, hits_path, os.path.join(work_dir, "_checkpoint_mtd"), store, partials, publish, max_files)
     return read_partitioned(spark, target, MTD_SCHEMA).drop("month_id")
 
 
@@ -254,11 +309,6 @@ def stream_freshness_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly windows
 
-VIEWER_HOUR_SCHEMA = T.StructType([
-    T.StructField("feed", T.StringType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("registration_id", T.LongType()), T.StructField("hits", T.LongType()),
-    T.StructField("starts", T.LongType()), T.StructField("window_day", T.DateType()),
-])
 HOURLY_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("hits", T.LongType()), T.StructField("starts", T.LongType()),
@@ -270,31 +320,24 @@ def run_hourly_starts(spark: SparkSession, hits_path: str, work_dir: str,
                       max_files: int | None = None) -> DataFrame:
     """Hourly event-time windows per feed: hits, starts and exact distinct viewers.
 
-    Exact distinct counts are kept additive by holding state per
-    (feed, hour, viewer); the hourly rollup of a changed day is recomputed
-    from that table, one day partition at a time.
+    The stored sums are kept per viewer and hour, which makes exact distinct
+    counts additive; the hours of a changed day are counted again from them.
     """
-    viewer_hours = os.path.join(work_dir, "viewer_hours")
     target = os.path.join(work_dir, "hourly_starts")
-    stream = _stream(spark, hits_path, max_files)
-    agg = (stream.groupBy("feed", F.window("hit_ts", "1 hour").start.alias("window_start"),
-                          "registration_id")
-           .agg(F.count(F.lit(1)).alias("hits"), F.sum("media_start_cnt").alias("starts")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("window_day", utc_day("window_start")).checkpoint()
-        upsert_partitions(changed, viewer_hours, ["feed", "window_start", "registration_id"],
-                          "window_day", VIEWER_HOUR_SCHEMA)
-        days = [r[0] for r in changed.select("window_day").distinct().collect()]
-        vh = read_partitioned(spark, viewer_hours, VIEWER_HOUR_SCHEMA) \
-            .where(F.col("window_day").isin(*days))
-        hourly = (vh.groupBy("feed", "window_start", "window_day")
-                  .agg(F.sum("hits").cast("bigint").alias("hits"),
-                       F.sum("starts").cast("bigint").alias("starts"),
-                       F.count("registration_id").alias("viewers")))
+    store = SumStore(os.path.join(work_dir, "viewer_hours"), "window_day",
+                     _fields(HOURLY_SCHEMA, "feed", "window_start") + _fields(VIDEO_HITS, "registration_id"),
+                     _sum_fields(("hits", "starts")))
+
+    def partials(batch: DataFrame) -> DataFrame:
+        return batch.select("feed", F.window("hit_ts", "1 hour").start.alias("window_start"), "registration_id",
+                            F.lit(1).alias("hits"), F.col("media_start_cnt").alias("starts"), utc_day("hit_ts").alias("window_day"))
+
+    def publish(days: list[_dt.date]) -> None:
+        hourly = (store.totals(spark, days).groupBy("feed", "window_start", "window_day")
+                  .agg(F.sum("hits").alias("hits"), F.sum("starts").alias("starts"), F.count("registration_id").alias("viewers")))
         overwrite_partitions(hourly.select(*HOURLY_SCHEMA.fieldNames()), target, ["window_day"])
 
-    run_to_completion(agg, upsert, os.path.join(work_dir, "_checkpoint_hourly"))
+    _keep_sums(spark, hits_path, os.path.join(work_dir, "_checkpoint_hourly"), store, partials, publish, max_files)
     return read_partitioned(spark, target, HOURLY_SCHEMA).drop("window_day")
 
 

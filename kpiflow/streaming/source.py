@@ -1,4 +1,4 @@
-"""The playback-hit stream and the table upserts its jobs use.
+"""The playback-hit stream and how its jobs run.
 
 Hits arrive as parquet files in a folder; the stream reads them with the
 declared schema in arrival (file) order. Sinks are partitioned parquet
@@ -12,10 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kpiflow.functions.dates import MICROS_PER_DAY
-from kpiflow.sources.sinks import overwrite_partitions, read_table_or_none
 from kpiflow.sources.tables import VIDEO_HITS
 
 
@@ -34,16 +32,16 @@ def hit_stream(spark: SparkSession, folder: str, file_pattern: str | None = None
     return reader.parquet(folder)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether the path, in whatever file system Spark reads it from, is a folder."""
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether a path, or ``folder`` a folder, exists in whatever file system Spark reads it from."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     store = where.getFileSystem(spark._jsc.hadoopConfiguration())
-    return store.exists(where) and store.getFileStatus(where).isDirectory()
+    return store.exists(where) and (not folder or store.getFileStatus(where).isDirectory())
 
 
 def stream_folder_of(spark: SparkSession, hits_path: str) -> tuple[str, str]:
     """(folder, file pattern) that streams exactly the file or folder ``hits_path``."""
-    if hits_path.endswith(".parquet") and not _is_folder(spark, hits_path):
+    if hits_path.endswith(".parquet") and not path_exists(spark, hits_path, folder=True):
         return os.path.dirname(hits_path), os.path.basename(hits_path)
     return hits_path, "*.parquet"
 
@@ -63,37 +61,3 @@ def run_to_completion(df: DataFrame, batch_fn, checkpoint: str, output_mode: str
     q = (df.writeStream.outputMode(output_mode).foreachBatch(batch_fn)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-
-
-def null_safe_anti(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Rows of ``left`` whose key (NULLs equal) does not occur in ``right``."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, "left_anti")
-
-
-def upsert_partitions(changed: DataFrame, target: str, keys, partition_col: str,
-                      schema: T.StructType, recompute=None) -> None:
-    """Replace the rows of ``changed`` (by key, NULLs equal) in ``target``.
-
-    Only partitions that receive a changed row are read and rewritten.
-    ``recompute`` may derive columns over each rewritten partition (for
-    example running month-to-date sums) before it is written.
-    """
-    spark = changed.sparkSession
-    fresh = changed.checkpoint()
-    parts = [r[0] for r in fresh.select(partition_col).distinct().collect()]
-    if not parts:
-        return
-    existing = read_table_or_none(spark, target, schema)
-    merged = fresh.select(*schema.fieldNames())
-    if existing is not None:
-        touched = existing.where(F.col(partition_col).isin(*parts))
-        merged = null_safe_anti(touched, fresh, keys).unionByName(merged)
-    if recompute is not None:
-        merged = recompute(merged)
-    merged = merged.select(*schema.fieldNames())
-    if existing is not None:
-        # Materialise before the write: the rewritten partitions are also read above.
-        merged = merged.checkpoint()
-    overwrite_partitions(merged, target, [partition_col])

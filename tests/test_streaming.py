@@ -1,6 +1,7 @@
 """Streaming jobs give the batch results, also when the stream is cut into
 several files, arrives out of order and the job is stopped and restarted."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,10 +9,12 @@ import pytest
 from table_compare import data_root, spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from kpiflow.plans import daily, hits, reports
+from kpiflow.plans import daily, hits, network, reports
 from kpiflow.sources.tables import Tables
 from kpiflow.streaming import jobs
+from kpiflow.streaming.sums import SumStore
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +109,35 @@ def test_redelivery_after_ten_days_is_dropped_and_folders_stream_by_uri(spark, s
         part.coalesce(1).write.mode("append").parquet(folder)
     got = jobs.run_dedup_stream(spark, f"file://{folder}", tempfile.mkdtemp(prefix="kpiflow-once-"), max_files=1)
     assert got.count() == 1
+
+
+def test_partner_networks_survive_restart_and_batches_in_any_order(spark, split_stream):
+    src, folder, paths = split_stream
+    want = spark_rows(network.daily_partner_network_kpi(spark, src))
+    work = tempfile.mkdtemp(prefix="kpiflow-partners-")
+    t = Tables(spark, src)
+    live = _stage(os.path.join(folder, "backwards"), paths[::-1], 2)
+    jobs.run_partner_network_stream(t, live, work, max_files=1)
+    got = jobs.run_partner_network_stream(t, _stage(os.path.join(folder, "backwards"), paths[::-1], 4), work, max_files=1)
+    assert spark_rows(got) == want
+
+
+def test_sums_by_day_and_batch(spark):
+    day, other = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    store = SumStore(os.path.join(tempfile.mkdtemp(prefix="kpiflow-sums-"), "sums"), "day_dt",
+                     (T.StructField("k", T.StringType()),), (T.StructField("n", T.LongType()),), most_partials=3)
+    assert store.totals(spark, [day]) is None
+    want = {}
+    for batch in range(12):
+        rows = [(day, None, 1), (day, "a", None), (day if batch % 2 else other, "b", batch)]
+        for d, k, n in rows:
+            want[d, k] = (want.get((d, k)) or 0) + n if n is not None else want.get((d, k))
+        frame = spark.createDataFrame(rows, "day_dt date, k string, n long")
+        changed = {d for d, _, _ in rows}
+        for _ in range(1 + (batch in (3, 4, 7))):  # a batch that is run again after a stop counts once
+            assert set(store.add(frame, batch)) == changed
+        got = {(r["day_dt"], r["k"]): r["n"] for r in store.totals(spark, [day, other, dt.date(2020, 1, 1)]).collect()}
+        assert got == want
+    assert store.totals(spark, [other]).count() == 1
+    current = store._current(store._read(spark, [day]))
+    assert current.select("batch_id").distinct().count() <= 3
