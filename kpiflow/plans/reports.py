@@ -16,8 +16,9 @@ from kpiflow.functions.dates import as_date, month_id
 from kpiflow.operators.measures import RULE_KEYS, rollup_sums
 from kpiflow.plans.loads import close_runs, unfinished_runs, write_log
 from kpiflow.plans.pipeline import (FEED_SCOPES, TITLE_SCOPES, WAREHOUSE_SCOPE, RuleScope,
-                                    daily_kpi, daily_kpi_from_rows, rule_rows)
-from kpiflow.session import new_work_dir
+                                    daily_kpi, daily_kpi_from_rows, daily_kpi_per_feed,
+                                    rule_rows)
+from kpiflow.session import checkpoint_root, new_work_dir
 from kpiflow.sources.sinks import overwrite_partitions, read_partitioned, read_table_or_none
 from kpiflow.sources.tables import Tables
 
@@ -141,17 +142,14 @@ def partner_monthly_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def year_over_year(monthly: DataFrame, keys, measures: dict[str, str]) -> DataFrame:
-    """Each month beside the same keys twelve months earlier (NULL-safe key match).
+    """Each month beside the same keys twelve months earlier (NULL keys are a group).
 
-    ``measures`` maps a measure to the name of its prior-year column.
+    ``measures`` maps a measure to the name of its prior-year column. A range
+    window over the month's number finds the earlier month, if it has a row.
     """
-    prior = monthly.select(*[F.col(k).alias(f"_p_{k}") for k in keys],
-                           (F.col("month_id") + 100).alias("_p_month"),
-                           *[F.col(m).alias(p) for m, p in measures.items()])
-    cond = [monthly["month_id"] == prior["_p_month"]] + \
-        [monthly[k].eqNullSafe(prior[f"_p_{k}"]) for k in keys]
-    joined = monthly.join(prior, cond, "left")
-    return joined.drop(*[f"_p_{k}" for k in keys], "_p_month")
+    number = F.floor(F.col("month_id") / 100) * 12 + F.col("month_id") % 100
+    year_ago = Window.partitionBy(*keys).orderBy(number).rangeBetween(-12, -12)
+    return monthly.withColumns({p: F.first(m).over(year_ago) for m, p in measures.items()})
 
 
 def _pct_change(cur: str, prior: str) -> F.Column:
@@ -239,28 +237,33 @@ def _median(arr: F.Column) -> F.Column:
     return F.when(n % 2 == 1, odd).otherwise(even)
 
 
-def anomaly_flags(daily: DataFrame, weeks: int = 8, min_history: int = 4,
-                  threshold: float = 3.0) -> DataFrame:
-    """Flag days far from the median of the same weekday over the previous weeks.
+def _with_history(daily: DataFrame, weeks: int) -> DataFrame:
+    """Add ``history``: day and streams of the same weekday in the previous weeks, where there are any.
 
-    Each day looks back at most ``weeks`` values, so the history array is
-    bounded; the lookback is an equi-join on (feed, earlier day).
+    A window partition is one weekday of a feed, and a range over the day's
+    number picks at most ``weeks`` earlier values.
     """
-    lags = F.explode(F.array(*[F.lit(7 * i) for i in range(1, weeks + 1)])).alias("_lag")
-    probes = daily.select("feed", "day_dt", lags) \
-        .withColumn("_hist_day", F.date_sub("day_dt", F.col("_lag")))
-    hist = daily.select("feed", F.col("day_dt").alias("_hist_day"), F.col("streams").alias("_v"))
-    hv = probes.join(hist, ["feed", "_hist_day"]).groupBy("feed", "day_dt") \
-        .agg(F.collect_list(F.col("_v").cast("double")).alias("_h"))
-    base = daily.join(hv, ["feed", "day_dt"], "left") \
-        .withColumn("_h", F.coalesce("_h", F.array().cast("array<double>")))
-    enough = F.size("_h") >= min_history
-    with_base = base.withColumn("baseline", F.when(enough, _median(F.col("_h"))))
-    dev = F.transform("_h", lambda x: F.abs(x - F.col("baseline")))
+    number = F.unix_date("day_dt")
+    earlier = Window.partitionBy("feed", number % 7).orderBy(number).rangeBetween(-7 * weeks, -7)
+    return daily.withColumn("history", F.collect_list(F.struct("day_dt", "streams")).over(earlier))
+
+
+def _flagged_days(daily: DataFrame, weeks: int = 8, min_history: int = 4, threshold: float = 3.0) -> DataFrame:
+    past = F.transform("history", lambda h: h["streams"].cast("double"))
+    enough = F.size("history") >= min_history
+    with_base = _with_history(daily, weeks).withColumn("baseline", F.when(enough, _median(past)))
+    dev = F.transform(past, lambda x: F.abs(x - F.col("baseline")))
     out = with_base.withColumn("mad", F.when(enough, _median(dev)))
     flagged = F.coalesce(F.abs(F.col("streams") - F.col("baseline")) > F.lit(threshold) * F.col("mad"),
                          F.lit(False))
-    return out.select("feed", "day_dt", "streams", "baseline", "mad", flagged.alias("flagged"))
+    return out.withColumn("flagged", flagged)
+
+
+def anomaly_flags(daily: DataFrame, weeks: int = 8, min_history: int = 4,
+                  threshold: float = 3.0) -> DataFrame:
+    """Flag days far from the median of the same weekday over the previous weeks."""
+    return _flagged_days(daily, weeks, min_history, threshold).select(
+        "feed", "day_dt", "streams", "baseline", "mad", "flagged")
 
 
 def kpi_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,6 +271,37 @@ def kpi_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return anomaly_flags(feed_daily_streams(Tables(spark, source_dir)))
 
 
+def change_drivers(kpi: DataFrame) -> DataFrame:
+    """What every segment added to or took from the usual streams of each flagged day.
+
+    ``kpi`` is the per-feed daily KPI table. One pass sums it by each of the
+    16 rule keys; the flags come from the same sums. ``expected`` is the mean
+    over all history days of the flagged day, where a day without the segment
+    counts as 0, so each dimension's changes add up to the same total.
+    """
+    segments = F.explode(F.array(*(F.struct(F.lit(k).alias("dimension"), F.col(k).alias("value")) for k in RULE_KEYS)))
+    totals = (kpi.select("feed", "day_dt", "streams", segments.alias("s"))
+              .groupBy("feed", "day_dt", "s.dimension", "s.value").agg(_sum_or_zero("streams").alias("streams")).checkpoint())
+    daily = totals.where(F.col("dimension") == RULE_KEYS[0]).groupBy("feed", "day_dt").agg(F.sum("streams").alias("streams"))
+    flagged = _flagged_days(daily).where("flagged").select("feed", F.col("day_dt").alias("flagged_dt"), "history")
+    own = F.array(F.struct(F.col("flagged_dt").alias("day_dt"), F.lit(None).cast("int").alias("days")))
+    past = F.transform("history", lambda h: F.struct(h["day_dt"].alias("day_dt"), F.size("history").alias("days")))
+    sources = flagged.select("feed", "flagged_dt", F.inline(F.concat(own, past)))
+    today = F.col("days").isNull()
+    changes = (totals.join(sources, ["feed", "day_dt"]).groupBy("feed", "flagged_dt", "dimension", "value")
+               .agg(F.sum(F.when(today, F.col("streams")).otherwise(0)).alias("streams"),
+                    F.sum(F.when(today, 0).otherwise(F.col("streams"))).alias("past"), F.max("days").alias("days")))
+    expected = F.coalesce(F.col("past") / F.col("days"), F.lit(0.0))
+    return changes.select("feed", F.col("flagged_dt").alias("day_dt"), "dimension", "value", "streams",
+                          expected.alias("expected"), (F.col("streams") - expected).alias("change"))
+
+
+def kpi_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each segment of the 16 rule keys moved the streams of every flagged day."""
+    checkpoint_root(spark)
+    return change_drivers(daily_kpi_per_feed(Tables(spark, source_dir)))
+
+
 def approx_monthly_viewers_by_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct registered viewers per month and series, both feeds."""
     rows = rule_rows(Tables(spark, source_dir), FEED_SCOPES)
