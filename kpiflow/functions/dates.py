@@ -77,10 +77,6 @@ def month_first_day(mid) -> Column:
     return F.make_date(_div(m, 100), F.pmod(m, F.lit(100)), F.lit(1))
 
 
-def month_first_of(day) -> Column:
-    return F.trunc(_col(day), "month")
-
-
 def as_date(value) -> _dt.date:
     """Parse a ``yyyy-mm-dd`` string (or pass a date through)."""
     if isinstance(value, _dt.date):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiflow.functions.dates import as_date, month_id
-from kpiflow.functions.text import iso_date_or_null, month_label_id, typed_count
+from kpiflow.functions.text import month_label_id, typed_count
+from kpiflow.plans.network import quarantine_archive
 from kpiflow.plans.pipeline import FEED_SCOPES, rule_rows
 from kpiflow.session import new_work_dir
 from kpiflow.sources.sinks import read_csv_report, write_csv_report
@@ -40,9 +41,17 @@ def parse_goals(goals: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def parse_goal_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One numeric goal per month, feed, brand and metric."""
-    good, _ = parse_goals(Tables(spark, source_dir).goals())
+def quarantine_goals(goals: DataFrame, folder: str) -> None:
+    """Write the goal rows that don't parse, whole and with the reason, to a quarantine table."""
+    _, bad = parse_goals(goals)
+    goals.join(bad.select("sheet_row", "reason"), "sheet_row").write.mode("overwrite").parquet(folder)
+
+
+def parse_goal_sheet(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
+    """One numeric goal per month, feed, brand and metric; rows that don't parse go to ``quarantine``."""
+    sheet = Tables(spark, source_dir).goals()
+    quarantine_goals(sheet, quarantine or new_work_dir(spark, "rejected_goals"))
+    good, _ = parse_goals(sheet)
     return good
 
 
@@ -80,12 +89,16 @@ GOAL_REPORT_SCHEMA = T.StructType([
 ])
 
 
-def monthly_goal_sheet_export(spark: SparkSession, source_dir: str, out_dir: str | None = None
-                              ) -> DataFrame:
-    """Goal-versus-actual pacing report written as a CSV folder and read back."""
-    from kpiflow.session import new_work_dir
+def monthly_goal_sheet_export(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                              quarantine: str | None = None) -> DataFrame:
+    """Goal-versus-actual pacing report written as a CSV folder and read back.
+
+    Goals that don't parse have no row in the report; they go to ``quarantine``.
+    """
     out_dir = out_dir or new_work_dir(spark, "goal_report_csv")
-    write_csv_report(goal_report(Tables(spark, source_dir)), out_dir)
+    tables = Tables(spark, source_dir)
+    quarantine_goals(tables.goals(), quarantine or new_work_dir(spark, "rejected_goals"))
+    write_csv_report(goal_report(tables), out_dir)
     return read_csv_report(spark, out_dir, GOAL_REPORT_SCHEMA)
 
 
@@ -125,15 +138,13 @@ def rejected_sheet_rows(spark: SparkSession, source_dir: str, out_dir: str | Non
     entries as typed, with the part that fails and the number of rows behind each.
     """
     tables, work = Tables(spark, source_dir), out_dir or new_work_dir(spark, "rejected_sheet_rows")
-    _, bad = parse_goals(tables.goals())
-    reasons = bad.select("sheet_row", F.when(F.col("reason") == "bad_month", "month").otherwise("goal").alias("reason"))
-    tables.goals().join(reasons, "sheet_row").write.mode("overwrite").parquet(f"{work}/pacing_goals")
-    (tables.archive().where(iso_date_or_null("effective_date").isNull())
-     .write.mode("overwrite").parquet(f"{work}/network_archive"))
+    quarantine_goals(tables.goals(), f"{work}/pacing_goals")
+    quarantine_archive(tables.archive(), f"{work}/network_archive")
+    bad_month = F.col("reason") == "bad_month"
     goals = spark.read.parquet(f"{work}/pacing_goals").select(
         F.lit("pacing_goals").alias("source"), "sheet_row",
-        F.when(F.col("reason") == "month", F.col("month_label")).otherwise(F.col("goal_text")).alias("entry"),
-        "reason", F.lit(1).cast("bigint").alias("source_rows"))
+        F.when(bad_month, F.col("month_label")).otherwise(F.col("goal_text")).alias("entry"),
+        F.when(bad_month, "month").otherwise("goal").alias("reason"), F.lit(1).cast("bigint").alias("source_rows"))
     archive = (spark.read.parquet(f"{work}/network_archive").groupBy("effective_date")
                .agg(F.count(F.lit(1)).alias("source_rows"))
                .select(F.lit("network_archive").alias("source"), F.lit(None).cast("int").alias("sheet_row"),

@@ -15,6 +15,7 @@ from kpiflow.functions.dates import (month_end_date, month_first_day, month_id,
 from kpiflow.functions.text import iso_date_or_null
 from kpiflow.operators.asof import latest_on_or_before
 from kpiflow.plans.pipeline import FEED_SCOPES, rule_rows
+from kpiflow.session import new_work_dir
 from kpiflow.sources.tables import Tables
 
 DEFAULT_RUN_DATE = "2025-01-01"
@@ -29,14 +30,19 @@ def parse_archive(archive: DataFrame) -> DataFrame:
                     *PAYLOAD))
 
 
-def parse_network_archive(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archive rows with parsed dates; rows whose date does not parse have valid = false."""
-    return parse_archive(Tables(spark, source_dir).archive())
+def quarantine_archive(archive: DataFrame, folder: str) -> None:
+    """Write the archive rows without a real ``yyyy-mm-dd`` date, whole, to a quarantine table."""
+    archive.where(iso_date_or_null("effective_date").isNull()).write.mode("overwrite").parquet(folder)
 
 
-def quarantined_archive_rows(archive: DataFrame) -> DataFrame:
-    """Archive rows whose snapshot date is not a real ``yyyy-mm-dd`` date."""
-    return parse_archive(archive).where(~F.col("valid"))
+def parse_network_archive(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Archive rows with parsed dates.
+
+    Rows whose date does not parse have valid = false and also go to ``quarantine``.
+    """
+    archive = Tables(spark, source_dir).archive()
+    quarantine_archive(archive, quarantine or new_work_dir(spark, "rejected_snapshots"))
+    return parse_archive(archive)
 
 
 def snapshot_rows(archive: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from kpiflow.functions.dates import as_date, month_id
 from kpiflow.operators.measures import RULE_KEYS, rollup_sums
-from kpiflow.plans.loads import close_runs, unfinished_runs, write_log
+from kpiflow.plans.loads import DAILY_KPI_SCHEMA, close_runs, unfinished_runs, write_log
 from kpiflow.plans.pipeline import (FEED_SCOPES, TITLE_SCOPES, WAREHOUSE_SCOPE, RuleScope,
                                     daily_kpi, daily_kpi_from_rows, daily_kpi_per_feed,
                                     rule_rows)
@@ -193,11 +193,23 @@ def totals_check(kpi: DataFrame, rows: DataFrame, rel_tol: float = 1e-9) -> Data
                     ok.alias("ok"))
 
 
-def daily_kpi_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reconcile each day's KPI totals with totals from the row-level rule view."""
-    t = Tables(spark, source_dir)
-    rows = rule_rows(t, WAREHOUSE_SCOPE)
-    return totals_check(daily_kpi_from_rows(rows), rows)
+def publish_checked_days(kpi: DataFrame, rows: DataFrame, target: str) -> DataFrame:
+    """Write the days of a daily KPI table whose totals reconcile with its rule rows.
+
+    A day that fails the check is not written, so what was published for it before stays. Returns
+    the check of every day.
+    """
+    checkpoint_root(kpi.sparkSession)
+    check = totals_check(kpi, rows).checkpoint()
+    good = check.where("ok").select("day_dt")
+    overwrite_partitions(kpi.join(good, "day_dt", "left_semi").select(*DAILY_KPI_SCHEMA.fieldNames()), target, ["day_dt"])
+    return check
+
+
+def daily_kpi_totals_check(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Reconcile each day's KPI totals with the row-level rule view and publish the days that agree."""
+    rows = rule_rows(Tables(spark, source_dir), WAREHOUSE_SCOPE)
+    return publish_checked_days(daily_kpi_from_rows(rows), rows, target or new_work_dir(spark, "published_kpi"))
 
 
 def rule_change_rows(tables: Tables, worksheet_a: str, worksheet_b: str) -> DataFrame:
@@ -403,20 +415,3 @@ def title_day_rows_from(rows: DataFrame) -> DataFrame:
     return (kept.withColumn("title", F.col("video_title"))
             .groupBy("scope", "title", "day_dt")
             .agg(_streams().alias("day_streams"), _minutes("watch_sec").alias("day_watch_min")))
-
-
-def publish_checked_days(tables: Tables, target: str) -> DataFrame:
-    """Write the daily KPI days whose totals reconcile with the row view.
-
-    Days that fail the check are left out of the write (and returned), so a
-    bad day never replaces a published one.
-    """
-    from kpiflow.plans.loads import DAILY_KPI_SCHEMA
-    from kpiflow.sources.sinks import overwrite_partitions
-    rows = rule_rows(tables, WAREHOUSE_SCOPE)
-    kpi = daily_kpi_from_rows(rows)
-    check = totals_check(kpi, rows).checkpoint()
-    good = check.where("ok").select("day_dt")
-    overwrite_partitions(kpi.join(good, "day_dt", "left_semi")
-                         .select(*DAILY_KPI_SCHEMA.fieldNames()), target, ["day_dt"])
-    return check.where(~F.col("ok"))

@@ -185,14 +185,42 @@ def test_quarantine_split_is_complete(spark, small):
         "negative_duration", "duration_over_day", "missing_starts", "missing_video", "late_arrival"}
 
 
-def test_publish_checked_days_writes_reconciled_days(spark, small):
-    from kpiflow.plans import reports
+def test_days_that_fail_the_totals_check_are_not_published(spark, small):
+    from kpiflow.plans.pipeline import rule_rows
+    from kpiflow.plans.reports import publish_checked_days
     target = os.path.join(_dir("publish"), "t")
-    failed = reports.publish_checked_days(Tables(spark, small), target)
-    assert failed.count() == 0
-    got = spark.read.schema(loads.DAILY_KPI_SCHEMA).parquet(target).select(
-        *loads.DAILY_KPI_SCHEMA.fieldNames())
-    assert spark_rows(got) == spark_rows(daily.daily_video_kpi(spark, small))
+    hits = Tables(spark, small).hits().where("day_dt >= DATE'2024-12-01'")
+    rows = rule_rows(Tables(spark, small), WAREHOUSE_SCOPE, hits=hits)
+    kpi = daily_kpi(Tables(spark, small), WAREHOUSE_SCOPE, hits=hits)
+    assert publish_checked_days(kpi, rows, target).where("NOT ok").isEmpty()
+    bad_day = F.col("day_dt") == F.lit(dt.date(2024, 12, 20))
+    # Made-up faults: one day counts a stream too many per row, another doubles all.
+    wrong = kpi.withColumn("streams", F.when(bad_day, F.coalesce("streams", F.lit(0)) + 1).otherwise(F.col("streams"))) \
+        .withColumn("watch_min", F.when(F.col("day_dt") == F.lit(dt.date(2024, 12, 21)), F.col("watch_min") * 2 + 1).otherwise(F.col("watch_min")))
+    failed = publish_checked_days(wrong, rows, target).where("NOT ok")
+    assert {r["day_dt"] for r in failed.collect()} == {dt.date(2024, 12, 20), dt.date(2024, 12, 21)}
+    got = spark.read.schema(loads.DAILY_KPI_SCHEMA).parquet(target).select(*loads.DAILY_KPI_SCHEMA.fieldNames())
+    assert spark_rows(got) == spark_rows(kpi)
+
+
+def test_sheet_rows_that_do_not_parse_go_to_quarantine(spark):
+    from kpiflow.plans import goals, network
+    from kpiflow.sources.tables import NETWORK_ARCHIVE, PACING_GOALS
+    folder = _dir("sheets")
+    typed = [(1, "2024-01", "site", "b", "streams", "1,000", None), (2, "2024-13", "site", "b", "streams", "TBD", "x"),
+             (3, " 2024-2 ", "site", "b", "streams", "TBD", None), (4, "2024-1", "site", "b", "streams", "900", "revised")]
+    dated = [("2024-01-01", "p", "n", "t", "c", None), ("2024/02/01", "p", "n", "t", "c", None), ("2024/02/01", "p", "n", "t", "c", None),
+             (" 2024-03-01", "p", "n", "t", "c", None), ("2024-02-30", "p", "n", "t", "c", 0.5)]
+    spark.createDataFrame(typed, PACING_GOALS).write.parquet(f"{folder}/pacing_goals.parquet")
+    spark.createDataFrame(dated, NETWORK_ARCHIVE).write.parquet(f"{folder}/network_archive.parquet")
+    want = {("pacing_goals", 2, "2024-13", "month", 1), ("pacing_goals", 3, "TBD", "goal", 1),
+            ("network_archive", None, "2024/02/01", "date", 2), ("network_archive", None, "2024-02-30", "date", 1)}
+    assert {tuple(r) for r in goals.rejected_sheet_rows(spark, folder).collect()} == want
+    assert [r["goal"] for r in goals.parse_goal_sheet(spark, folder, f"{folder}/bad_goals").collect()] == [900]
+    assert {tuple(r) for r in spark.read.parquet(f"{folder}/bad_goals").select(*PACING_GOALS.names).collect()} == set(typed[1:3])
+    assert network.parse_network_archive(spark, folder, f"{folder}/bad_dates").where("valid").count() == 2
+    assert sorted(map(str, spark.read.parquet(f"{folder}/bad_dates").collect())) == sorted(
+        map(str, spark.createDataFrame([dated[1], dated[2], dated[4]], NETWORK_ARCHIVE).collect()))
 
 
 def test_feed_day_totals_equal_kpi_table_totals(spark, small):
