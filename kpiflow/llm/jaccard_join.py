@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiflow.llm.components import connected_components, cut_lineage, join_wanted, least_linked, likely_wanted, stored
+from kpiflow.llm.components import connected_components, cut_lineage, free_shuffles, join_wanted, least_linked, likely_wanted, stored
 from kpiflow.llm.words import in_parts, shingle_sets, split_words
 
 #: Counters of the sketch of repeated shingles; it settles only the order, so it needn't grow.
@@ -123,7 +123,7 @@ def _links(texts: DataFrame, classes: DataFrame, firsts: DataFrame, percent: int
     pairs = stored(token_groups.join(other, "shingle")
                    .where((F.col("group") < F.col("group_2")) & (F.col("most") * 100 >= F.col("least_2") * percent)
                           & (F.col("most_2") * 100 >= F.col("least") * percent))
-                   .select("group", "group_2").distinct())
+                   .groupBy("group", "group_2").agg(F.collect_set("shingle").alias("met_by")))
     met = pairs.select("group").union(pairs.select("group_2")).distinct().withColumn("met", F.lit(True))
     sizes = places.groupBy("group").agg(F.count("*").alias("members"))
     wanted = (places.join(sizes, "group").join(met, "group", "left").where("met or members > 1")
@@ -131,9 +131,12 @@ def _links(texts: DataFrame, classes: DataFrame, firsts: DataFrame, percent: int
     groups = cut_lineage(join_wanted(texts, wanted).repartition("group").sortWithinPartitions("group", "id")
                          .mapInArrow(_open_groups(percent, size), "group long, ids array<long>, bounds binary, "
                                      "shingles binary, links array<struct<id: long, to: long>>"))
+    free_shuffles(texts.sparkSession)
     payload = ["ids", "bounds", "shingles"]
     matrix = groups.where("shingles is not null")
-    opened = (pairs.join(matrix.select("group", *payload), "group")
+    queries = (pairs.join(matrix.select("group", *payload), "group").select("group_2", "met_by", *payload)
+               .mapInPandas(_members_that_meet, "group_2 long, ids array<long>, bounds binary, shingles binary"))
+    opened = (queries
               .join(matrix.select(F.col("group").alias("group_2"), *(F.col(c).alias(f"{c}_2") for c in payload)),
                     "group_2"))
 
@@ -145,6 +148,22 @@ def _links(texts: DataFrame, classes: DataFrame, firsts: DataFrame, percent: int
     return cut_lineage(groups.select(F.inline("links")).union(opened.mapInPandas(compare, "id long, to long")).distinct())
 
 
+def _members_that_meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each group, only the members with a shingle through which it met the other group.
+
+    Linked documents share one of their first shingles, so no other member can link there, and
+    only these sets travel.
+    """
+    for batch in batches:
+        rows = []
+        for r in batch.itertuples():
+            group = _Group(r.ids, r.bounds, r.shingles)
+            chosen = np.unique(group.owner[np.isin(group.shingles, np.asarray(r.met_by, "i8").view("u8"))])
+            bounds = np.concatenate([[0], np.cumsum(group.sizes[chosen])]).astype("i4").tobytes()
+            rows.append((r.group_2, group.ids[chosen], bounds, group.shingles[np.isin(group.owner, chosen)].tobytes()))
+        yield pd.DataFrame(rows, columns=["group_2", "ids", "bounds", "shingles"])
+
+
 def _places(members: DataFrame) -> DataFrame:
     """(id, n, group): groups of at most GROUP_ROWS documents of one head and alike size."""
 
@@ -205,14 +224,15 @@ class _Group:
         self.ids, self.shingles = np.asarray(ids, dtype="i8"), np.frombuffer(shingles, "u8")
         self.sizes = np.diff(np.frombuffer(bounds, "i4")).astype("i8")
         self.owner = np.repeat(np.arange(len(self.ids)), self.sizes)
-        self.union = np.unique(self.shingles)
+        self.union, counts = np.unique(self.shingles, return_counts=True)
+        self.repeated = self.union[counts > 1]
 
 
 def compare_groups(a: _Group, b: _Group | None, percent: int) -> pd.DataFrame:
     """Links between two groups, or within one (b is None): each linked id with the least it reaches."""
     within = b is None
     b = a if within else b
-    common = a.union if within else np.intersect1d(a.union, b.union, assume_unique=True)
+    common = a.repeated if within else np.intersect1d(a.union, b.union, assume_unique=True)
     rows_a, rows_b = _overlaps(a, common, percent), _overlaps(b, common, percent)
     none = pd.DataFrame({"id": np.empty(0, "i8"), "to": np.empty(0, "i8")})
     if not len(rows_a[0]) or not len(rows_b[0]) or within and len(a.ids) < 2:
