@@ -113,8 +113,11 @@ def _first_shingles(common: np.ndarray, percent: int, size: int):
 def _links(texts: DataFrame, classes: DataFrame, firsts: DataFrame, percent: int, size: int) -> DataFrame:
     """(id, to): enough links between different sets to connect each component."""
     firsts = firsts.select("id", F.explode("first").alias("shingle"))
-    heads = firsts.groupBy("shingle").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
-    shared = cut_lineage(firsts.join(heads, "shingle"))
+    heads = cut_lineage(firsts.groupBy("shingle").agg(F.min("id").alias("head"), F.max("id").alias("last"))
+                        .where("head < last").drop("last"))
+    repeated = likely_wanted(firsts.select(F.col("id").alias("text"), F.col("shingle").alias("id")),
+                             heads.select(F.col("shingle").alias("id")))
+    shared = cut_lineage(repeated.select(F.col("text").alias("id"), F.col("id").alias("shingle")).join(heads, "shingle"))
     members = shared.groupBy("id").agg(F.min("head").alias("head")).join(classes.select("id", "n"), "id")
     places = _places(members)
     token_groups = (shared.select("id", "shingle").join(places, "id").groupBy("shingle", "group")
@@ -128,6 +131,7 @@ def _links(texts: DataFrame, classes: DataFrame, firsts: DataFrame, percent: int
     sizes = places.groupBy("group").agg(F.count("*").alias("members"))
     wanted = (places.join(sizes, "group").join(met, "group", "left").where("met or members > 1")
               .select("id", "group", F.coalesce("met", F.lit(False)).alias("met")))
+    free_shuffles(texts.sparkSession)
     groups = cut_lineage(join_wanted(texts, wanted).repartition("group").sortWithinPartitions("group", "id")
                          .mapInArrow(_open_groups(percent, size), "group long, ids array<long>, bounds binary, "
                                      "shingles binary, links array<struct<id: long, to: long>>"))
