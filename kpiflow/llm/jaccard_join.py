@@ -129,20 +129,19 @@ def _links(texts: DataFrame, classes: DataFrame, firsts: DataFrame, percent: int
                    .groupBy("group", "group_2").agg(F.collect_set("shingle").alias("met_by")))
     met = pairs.select("group").union(pairs.select("group_2")).distinct().withColumn("met", F.lit(True))
     sizes = places.groupBy("group").agg(F.count("*").alias("members"))
-    wanted = (places.join(sizes, "group").join(met, "group", "left").where("met or members > 1")
-              .select("id", "group", F.coalesce("met", F.lit(False)).alias("met")))
+    wanted = places.join(sizes, "group").join(met, "group", "left").where("met or members > 1").select("id", "group")
+    asked = pairs.select("group", F.col("group_2").alias("other"), "met_by").union(
+        pairs.select("group_2", F.col("group").alias("other"), "met_by"))
     free_shuffles(texts.sparkSession)
-    groups = cut_lineage(join_wanted(texts, wanted).repartition("group").sortWithinPartitions("group", "id")
-                         .mapInArrow(_open_groups(percent, size), "group long, ids array<long>, bounds binary, "
+    groups = cut_lineage(asked.unionByName(join_wanted(texts, wanted), allowMissingColumns=True)
+                         .repartition("group").sortWithinPartitions("group", F.col("id").asc_nulls_first())
+                         .mapInArrow(_open_groups(percent, size), "group long, other long, ids array<long>, bounds binary, "
                                      "shingles binary, links array<struct<id: long, to: long>>"))
     free_shuffles(texts.sparkSession)
     payload = ["ids", "bounds", "shingles"]
-    matrix = groups.where("shingles is not null")
-    queries = (pairs.join(matrix.select("group", *payload), "group").select("group_2", "met_by", *payload)
-               .mapInPandas(_members_that_meet, "group_2 long, ids array<long>, bounds binary, shingles binary"))
-    opened = (queries
-              .join(matrix.select(F.col("group").alias("group_2"), *(F.col(c).alias(f"{c}_2") for c in payload)),
-                    "group_2"))
+    opened = groups.where("group < other").select("group", "other", *payload).join(
+        groups.where("group > other").select(F.col("other").alias("group"), F.col("group").alias("other"),
+                                             *(F.col(c).alias(f"{c}_2") for c in payload)), ["group", "other"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -152,22 +151,6 @@ def _links(texts: DataFrame, classes: DataFrame, firsts: DataFrame, percent: int
     return cut_lineage(groups.select(F.inline("links")).union(opened.mapInPandas(compare, "id long, to long")).distinct())
 
 
-def _members_that_meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of each group, only the members with a shingle through which it met the other group.
-
-    Linked documents share one of their first shingles, so no other member can link there, and
-    only these sets travel.
-    """
-    for batch in batches:
-        rows = []
-        for r in batch.itertuples():
-            group = _Group(r.ids, r.bounds, r.shingles)
-            chosen = np.unique(group.owner[np.isin(group.shingles, np.asarray(r.met_by, "i8").view("u8"))])
-            bounds = np.concatenate([[0], np.cumsum(group.sizes[chosen])]).astype("i4").tobytes()
-            rows.append((r.group_2, group.ids[chosen], bounds, group.shingles[np.isin(group.owner, chosen)].tobytes()))
-        yield pd.DataFrame(rows, columns=["group_2", "ids", "bounds", "shingles"])
-
-
 def _places(members: DataFrame) -> DataFrame:
     """(id, n, group): groups of at most GROUP_ROWS documents of one head and alike size."""
 
@@ -190,37 +173,50 @@ def _places(members: DataFrame) -> DataFrame:
 
 
 def _open_groups(percent: int, size: int):
-    """The links within each group, and its members' shingles if other groups are to be compared with it."""
+    """The links within each group, and for every group that it met the members that can link there.
+
+    Linked documents share one of their first shingles. So only members with a shingle through
+    which the two groups met can have links between them, and only their sets travel.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, met, ids, sets = None, False, [], []
+        last, asked, ids, sets = None, [], [], []
 
-        def group() -> pa.RecordBatch:
+        def opened() -> Iterator[pa.RecordBatch]:
             bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype("i4").tobytes()
-            shingles = np.concatenate(sets).tobytes()
-            links = compare_groups(_Group(ids, bounds, shingles), None, percent).to_dict("records")
-            return pa.RecordBatch.from_arrays(
-                [pa.array([last]), pa.array([ids], pa.list_(pa.int64())), pa.array([bounds]),
-                 pa.array([shingles if met else None], pa.binary()),
-                 pa.array([links], pa.list_(pa.struct([("id", pa.int64()), ("to", pa.int64())])))],
-                ["group", "ids", "bounds", "shingles", "links"])
+            group = _Group(ids, bounds, np.concatenate(sets).tobytes())
+            yield _group_row(last, links=compare_groups(group, None, percent).to_dict("records"))
+            for other, met_by in asked:
+                yield _group_row(last, other, *group.members_with(np.array(met_by, "i8").view("u8")))
 
         for batch in in_parts(batches):
             values, bounds = _sets(batch, size)
-            rows = zip(*(batch.column(c).to_pylist() for c in ("id", "group", "met")))
-            for row, (i, own, wanted) in enumerate(rows):
-                if ids and own != last:
-                    yield group()
-                    ids, sets = [], []
-                last, met = own, wanted
-                ids.append(i)
-                sets.append(values[bounds[row]: bounds[row + 1]])
+            rows = zip(*(batch.column(c).to_pylist() for c in ("id", "group", "other", "met_by")))
+            for row, (i, own, other, met_by) in enumerate(rows):
+                if own != last:
+                    if ids:
+                        yield from opened()
+                    last, asked, ids, sets = own, [], [], []
+                if other is not None:
+                    asked.append((other, met_by))
+                else:
+                    ids.append(i)
+                    sets.append(values[bounds[row]: bounds[row + 1]])
         if ids:
-            yield group()
+            yield from opened()
 
     return build
 
 
+def _group_row(group: int, other: int | None = None, ids: np.ndarray | None = None, bounds: bytes | None = None,
+               shingles: bytes | None = None, links: list[dict] | None = None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([group], pa.int64()), pa.array([other], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
+         pa.array([bounds], pa.binary()), pa.array([shingles], pa.binary()),
+         pa.array([links], pa.list_(pa.struct([("id", pa.int64()), ("to", pa.int64())])))],
+        ["group", "other", "ids", "bounds", "shingles", "links"])
+
+
 class _Group:
     """Members' ids and sets, and the union of the sets."""
 
@@ -231,6 +227,12 @@ class _Group:
         self.union, counts = np.unique(self.shingles, return_counts=True)
         self.repeated = self.union[counts > 1]
 
+    def members_with(self, wanted: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
+        """Ids, bounds and shingles of the members that have any of the wanted shingles."""
+        chosen = np.unique(self.owner[np.isin(self.shingles, wanted)])
+        bounds = np.concatenate([[0], np.cumsum(self.sizes[chosen])]).astype("i4").tobytes()
+        return self.ids[chosen], bounds, self.shingles[np.isin(self.owner, chosen)].tobytes()
+
 
 def compare_groups(a: _Group, b: _Group | None, percent: int) -> pd.DataFrame:
     """Links between two groups, or within one (b is None): each linked id with the least it reaches."""
