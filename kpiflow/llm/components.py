@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
 import numpy as np
@@ -19,17 +18,6 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files that only stages before a checkpoint needed.
-
-    It does so once the driver's JVM has collected the frames behind them, which a driver with
-    little to do may put off until the disks are full. Frames that Python has dropped are given
-    up in the background, hence the pause.
-    """
-    time.sleep(1)
-    spark._jvm.System.gc()
-
-
 def stored(frame: DataFrame) -> DataFrame:
     """Like cut_lineage, but as a table whose size Spark knows when it plans joins with it."""
     folder = f"{checkpoint_root(frame.sparkSession)}/table-{uuid.uuid4().hex}"

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiflow.llm.components import connected_components, cut_lineage, free_shuffles, join_wanted, least_linked, likely_wanted, stored
+from kpiflow.llm.components import connected_components, cut_lineage, join_wanted, least_linked, likely_wanted, stored
 from kpiflow.llm.words import in_parts, shingle_sets, split_words
 
 #: Counters of the sketch of repeated shingles; it settles only the order, so it needn't grow.
@@ -132,23 +132,26 @@ def _links(texts: DataFrame, classes: DataFrame, firsts: DataFrame, percent: int
     wanted = places.join(sizes, "group").join(met, "group", "left").where("met or members > 1").select("id", "group")
     asked = pairs.select("group", F.col("group_2").alias("other"), "met_by").union(
         pairs.select("group_2", F.col("group").alias("other"), "met_by"))
-    free_shuffles(texts.sparkSession)
-    groups = cut_lineage(asked.unionByName(join_wanted(texts, wanted), allowMissingColumns=True)
-                         .repartition("group").sortWithinPartitions("group", F.col("id").asc_nulls_first())
-                         .mapInArrow(_open_groups(percent, size), "group long, other long, ids array<long>, bounds binary, "
-                                     "shingles binary, links array<struct<id: long, to: long>>"))
-    free_shuffles(texts.sparkSession)
-    payload = ["ids", "bounds", "shingles"]
-    opened = groups.where("group < other").select("group", "other", *payload).join(
-        groups.where("group > other").select(F.col("other").alias("group"), F.col("group").alias("other"),
-                                             *(F.col(c).alias(f"{c}_2") for c in payload)), ["group", "other"])
+    opened = (asked.unionByName(join_wanted(texts, wanted), allowMissingColumns=True)
+              .repartition("group").sortWithinPartitions("group", F.col("id").asc_nulls_first())
+              .mapInArrow(_open_groups(percent, size), "group long, other long, ids array<long>, bounds binary, "
+                          "shingles binary, links array<struct<id: long, to: long>>")
+              .select(F.least("group", "other").alias("a"), F.greatest("group", "other").alias("b"), "*"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        one = None
         for batch in batches:
             for r in batch.itertuples():
-                yield compare_groups(_Group(r.ids, r.bounds, r.shingles), _Group(r.ids_2, r.bounds_2, r.shingles_2), percent)
+                if r.links is not None:
+                    yield pd.DataFrame([tuple(link.values()) for link in r.links], columns=["id", "to"])
+                elif one is None or (one.a, one.b) != (r.a, r.b):
+                    one = r
+                else:
+                    yield compare_groups(_Group(one.ids, one.bounds, one.shingles), _Group(r.ids, r.bounds, r.shingles), percent)
+                    one = None
 
-    return cut_lineage(groups.select(F.inline("links")).union(opened.mapInPandas(compare, "id long, to long")).distinct())
+    return cut_lineage(opened.repartition("a", "b").sortWithinPartitions("a", "b")
+                       .mapInPandas(compare, "id long, to long").distinct())
 
 
 def _places(members: DataFrame) -> DataFrame:
