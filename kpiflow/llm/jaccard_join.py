@@ -4,8 +4,8 @@ Similar documents are put into groups, each group keeps the union of its members
 and a document is compared with the members of a group only if it has enough of that union:
 an overlap below the threshold's share of the document's own shingles rules all of them out.
 
-The join is exact. With all shingles in one fixed order, two linked documents share one of the
-first n - ceil(threshold * n) + 1 shingles of each. Shingles that repeat often go last in that
+The join is exact. With all shingles in one fixed order, two linked documents share k of the
+first n - ceil(threshold * n) + k shingles of each, for every k that their overlap reaches. Shingles that repeat often go last in that
 order, so that common passages bring few documents together.
 """
 
@@ -27,6 +27,8 @@ from kpiflow.llm.words import in_parts, shingle_sets, split_words
 SKETCH_CELLS = 1 << 20
 #: Documents in a group.
 GROUP_ROWS = 256
+#: First shingles that two documents must share to be compared, or as many as their overlap must have.
+LEAST_MET = 4
 
 SIGNED = "i8"
 
@@ -97,7 +99,8 @@ def _first_shingles(common: np.ndarray, percent: int, size: int):
             for begin, end in zip(bounds[:-1], bounds[1:]):
                 own, n = values[begin:end], end - begin
                 digests.append(hashlib.blake2b(own, digest_size=16).digest())
-                prefix = n - -(-percent * n // 100) + 1 if n else 0
+                overlap = -(-percent * n // 100)
+                prefix = n - overlap + min(LEAST_MET, overlap)
                 first.append(own[np.argsort(ranks[begin:end], kind="stable")[:prefix]])
             digest = np.frombuffer(b"".join(digests), dtype=SIGNED).reshape(-1, 2)
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in first])]).astype("i4")
@@ -126,12 +129,14 @@ def _links(texts: DataFrame, classes: DataFrame, firsts: DataFrame, percent: int
     pairs = stored(token_groups.join(other, "shingle")
                    .where((F.col("group") < F.col("group_2")) & (F.col("most") * 100 >= F.col("least_2") * percent)
                           & (F.col("most_2") * 100 >= F.col("least") * percent))
-                   .groupBy("group", "group_2").agg(F.collect_set("shingle").alias("met_by")))
+                   .groupBy("group", "group_2").agg(F.collect_set("shingle").alias("met_by"), F.least(
+                       F.lit(LEAST_MET), F.ceil(F.least(F.min("least"), F.min("least_2")) * percent / 100)).alias("needed"))
+                   .where(F.size("met_by") >= F.col("needed")))
     met = pairs.select("group").union(pairs.select("group_2")).distinct().withColumn("met", F.lit(True))
     sizes = places.groupBy("group").agg(F.count("*").alias("members"))
     wanted = places.join(sizes, "group").join(met, "group", "left").where("met or members > 1").select("id", "group")
-    asked = pairs.select("group", F.col("group_2").alias("other"), "met_by").union(
-        pairs.select("group_2", F.col("group").alias("other"), "met_by"))
+    asked = pairs.select("group", F.col("group_2").alias("other"), "met_by", "needed").union(
+        pairs.select("group_2", F.col("group").alias("other"), "met_by", "needed"))
     opened = (asked.unionByName(join_wanted(texts, wanted), allowMissingColumns=True)
               .repartition("group").sortWithinPartitions("group", F.col("id").asc_nulls_first())
               .mapInArrow(_open_groups(percent, size), "group long, other long, ids array<long>, bounds binary, "
@@ -178,8 +183,8 @@ def _places(members: DataFrame) -> DataFrame:
 def _open_groups(percent: int, size: int):
     """The links within each group, and for every group that it met the members that can link there.
 
-    Linked documents share one of their first shingles. So only members with a shingle through
-    which the two groups met can have links between them, and only their sets travel.
+    Linked documents share some of their first shingles. So only members with enough of the shingles
+    through which the two groups met can have links between them, and only their sets travel.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,19 +194,19 @@ def _open_groups(percent: int, size: int):
             bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype("i4").tobytes()
             group = _Group(ids, bounds, np.concatenate(sets).tobytes())
             yield _group_row(last, links=compare_groups(group, None, percent).to_dict("records"))
-            for other, met_by in asked:
-                yield _group_row(last, other, *group.members_with(np.array(met_by, "i8").view("u8")))
+            for other, met_by, needed in asked:
+                yield _group_row(last, other, *group.members_with(np.array(met_by, "i8").view("u8"), needed))
 
         for batch in in_parts(batches):
             values, bounds = _sets(batch, size)
-            rows = zip(*(batch.column(c).to_pylist() for c in ("id", "group", "other", "met_by")))
-            for row, (i, own, other, met_by) in enumerate(rows):
+            rows = zip(*(batch.column(c).to_pylist() for c in ("id", "group", "other", "met_by", "needed")))
+            for row, (i, own, other, met_by, needed) in enumerate(rows):
                 if own != last:
                     if ids:
                         yield from opened()
                     last, asked, ids, sets = own, [], [], []
                 if other is not None:
-                    asked.append((other, met_by))
+                    asked.append((other, met_by, needed))
                 else:
                     ids.append(i)
                     sets.append(values[bounds[row]: bounds[row + 1]])
@@ -230,9 +235,10 @@ class _Group:
         self.union, counts = np.unique(self.shingles, return_counts=True)
         self.repeated = self.union[counts > 1]
 
-    def members_with(self, wanted: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
-        """Ids, bounds and shingles of the members that have any of the wanted shingles."""
-        chosen = np.unique(self.owner[np.isin(self.shingles, wanted)])
+    def members_with(self, wanted: np.ndarray, least: int) -> tuple[np.ndarray, bytes, bytes]:
+        """Ids, bounds and shingles of the members that have at least so many of the wanted shingles."""
+        found = self.owner[np.isin(self.shingles, wanted)]
+        chosen = np.flatnonzero(np.bincount(found, minlength=len(self.ids)) >= least)
         bounds = np.concatenate([[0], np.cumsum(self.sizes[chosen])]).astype("i4").tobytes()
         return self.ids[chosen], bounds, self.shingles[np.isin(self.owner, chosen)].tobytes()
 

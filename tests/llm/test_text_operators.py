@@ -6,6 +6,7 @@ import math
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,26 @@ def test_similar_documents_equal_all_pairs(documents):
     assert similar_documents(documents.limit(0), 70, 4).count() == 0
 
 
+@pytest.mark.parametrize("percent, size", [(85, 4), (30, 3)])
+def test_groups_of_changed_copies_equal_all_pairs(spark, percent, size):
+    rng = np.random.default_rng(2)
+    rows = []
+    for length in rng.choice([5, 7, 12, 30, 80], 40):
+        base = [f"w{i}" for i in rng.integers(0, 400, length)]
+        for _ in range(rng.integers(1, 7)):
+            words = list(base)
+            for place in rng.integers(0, length, rng.integers(0, 4)):
+                words[place] = f"x{rng.integers(50)}"
+            rows.append((len(rows), " ".join(words)))
+    sets = [{tuple(w[i: i + size]) for i in range(len(w) - size + 1)} for w in (t.split() for _, t in rows)]
+    linked = np.array([[100 * len(a & b) >= percent * len(a | b) for b in sets] for a in sets])
+    least = np.arange(len(rows))
+    for _ in rows:
+        least = np.where(linked, least, len(rows)).min(axis=1)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), percent, size)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(least.tolist()))
+
+
 def test_repeated_passages_equal_a_scan_of_all_windows(documents):
     first, want = {}, {}
     rows = sorted(documents.select("doc_id", "text").collect())
