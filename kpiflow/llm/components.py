@@ -82,6 +82,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels = (labels.join(step.withColumnRenamed("a", "root"), "root", "left")
                       .select("id", F.coalesce("to", "root").alias("root")))
         turn += 1
+        if turn % 4 == 0:  # a plan of all rounds would fill the driver
+            labels = cut_lineage(labels)
     labels = cut_lineage(labels)
     least = labels.groupBy("root").agg(F.min("id").alias("component_id"))
     return labels.join(least, "root").select("id", "component_id")
