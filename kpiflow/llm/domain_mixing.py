@@ -10,7 +10,7 @@ aggregation to one residual per domain.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiflow.llm.components import cut_lineage
@@ -20,8 +20,10 @@ BUCKETS = 4_096
 #: Words are far from independent: a text counts as at most so many of them.
 EVIDENCE_WORDS = 50
 #: Gradient steps at most. They end when no domain misses its target by more than this share of all
-#: tokens, or when a step takes less than a fiftieth off the squared error.
-STEPS, TOLERANCE, GAIN = 60, 1e-4, 0.02
+#: tokens, or when steps no longer lead anywhere: one takes less than this share off the squared error.
+STEPS, TOLERANCE, GAIN = 200, 1e-4, 1e-4
+#: Steps whose rates are one expression; then the rates are written, so that plans stay small.
+STEPS_IN_PLAN = 8
 
 #: Target shares of tokens by language.
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
@@ -61,32 +63,41 @@ def domain_posteriors(documents: DataFrame, labelled: DataFrame, domains: list[s
                               for k in range(len(domains))))
 
 
-def fit_rates(posteriors: DataFrame, weights: list[float], least: float) -> Column:
-    """An expression over the posteriors for each document's rate, which is `least` or more.
+def fit_rates(posteriors: DataFrame, weights: list[float], least: float) -> DataFrame:
+    """Add a rate to each document, which is `least` or more.
 
     Targets are the weights' shares of a total that suffices for every domain at rate 1, so that
     domains short of their share are repeated and the others are used as they are.
+
+    Domains overlap where documents belong to several. Errors are measured by the inverse of the matrix of
+    these overlaps: then a full gradient step never overshoots, and meets the targets at once unless
+    rates come to their lower bound.
     """
-    k = range(len(weights))
-    first = posteriors.agg(*(F.sum(F.col("tokens") * F.col(f"p{i}")) for i in k),
-                           *(F.sum(F.col("tokens") * F.col(f"p{i}") * F.col(f"p{i}")) for i in k)).first()
-    have, curve = np.array(first[: len(k)], dtype=float), np.array(first[len(k):], dtype=float)
-    share = np.array(weights) / sum(weights)
+    shares = [F.col(f"p{i}") for i in range(len(weights))]
+    n, start = len(shares), max(1.0, least)
+    first = posteriors.agg(*(F.sum(F.col("tokens") * p) for p in shares),
+                           *(F.sum(F.col("tokens") * p * q) for p in shares for q in shares)).first()
+    rated = posteriors.withColumn("rate", F.lit(start))
+    have, overlap = np.array(first[:n], dtype=float) * start, np.array(first[n:], dtype=float).reshape(n, n)
     if not np.isfinite(have).all() or have.sum() <= 0:
-        return F.lit(1.0)
+        return rated
+    share = np.array(weights) / sum(weights)
     target = share * max(h / s for h, s in zip(have, share) if s > 0)
-    rate, missing = F.lit(1.0), have - target
-    for _ in range(STEPS):
+    inverse = np.linalg.inv(overlap + np.eye(n) * overlap.trace() * 1e-6)
+    missing = have - target
+    for turn in range(1, STEPS + 1):
         if np.abs(missing).max() <= TOLERANCE * target.sum():
             break
-        step = missing / np.maximum(curve, 1.0)
-        rate = F.greatest(F.lit(float(least)), rate - sum((F.col(f"p{i}") * float(step[i]) for i in k), F.lit(0.0)))
-        sums = posteriors.select("*", rate.alias("rate")).agg(
-            *(F.sum(F.col("rate") * F.col("tokens") * F.col(f"p{i}")) for i in k)).first()
-        before, missing = missing, np.array(sums, dtype=float) - target
-        if (missing ** 2).sum() > (1 - GAIN) * (before ** 2).sum():
+        step = inverse @ missing
+        rated = rated.withColumn("rate", F.greatest(
+            F.lit(float(least)), F.col("rate") - sum((p * float(s) for p, s in zip(shares, step)), F.lit(0.0))))
+        if turn % STEPS_IN_PLAN == 0:
+            rated = cut_lineage(rated)
+        sums = rated.agg(*(F.sum(F.col("rate") * F.col("tokens") * p) for p in shares)).first()
+        before, missing = missing @ inverse @ missing, np.array(sums, dtype=float) - target
+        if missing @ inverse @ missing > (1 - GAIN) * before:
             break
-    return rate
+    return rated
 
 
 def mix_domains(documents: DataFrame, labelled: DataFrame, weights: dict[str, float],
@@ -100,9 +111,9 @@ def mix_domains(documents: DataFrame, labelled: DataFrame, weights: dict[str, fl
     """
     names = sorted(weights)
     posteriors = cut_lineage(domain_posteriors(documents, labelled, names))
-    rate = fit_rates(posteriors, [weights[n] for n in names], least_rate)
     domains = F.create_map(*(x for k, n in enumerate(names) for x in (F.lit(n), F.col(f"p{k}"))))
-    rated = posteriors.select("doc_id", "tokens", domains.alias("domains"), rate.alias("rate"))
+    rated = (fit_rates(posteriors, [weights[n] for n in names], least_rate)
+             .select("doc_id", "tokens", domains.alias("domains"), "rate"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     return (documents.select("doc_id").join(rated, "doc_id", "left")
             .select("doc_id", F.coalesce("tokens", F.lit(0)).alias("tokens"), "domains",

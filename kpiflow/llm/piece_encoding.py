@@ -5,8 +5,12 @@ The pieces that match a text form a lattice, in which a segmentation is a path.
 from the end backwards, which meets the segmentations in order of score.
 
 No piece has a space after another character, so a text falls into units, each of spaces and
-what follows them, and each distinct unit is segmented once and remembered. The best
-segmentations of a whole text differ in few units: those whose second best is closest.
+what follows them, and each distinct unit is segmented once and remembered. Long units, as in
+languages without spaces, are cut again wherever no piece can cross. The best segmentations of a
+whole text differ in few units: those whose second best is closest.
+
+A segmentation scores the sum of its pieces' log probabilities. Models built by merging pairs
+give each piece its rank instead, and the probability is estimated from that (see RANK_OFFSET).
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiflow.llm.subwords import ranges
-from kpiflow.llm.words import hash_spans, in_parts, utf8
+from kpiflow.llm.words import cut_batch, hash_spans, in_parts, utf8
 
 #: Bytes of units (filled up to the same length) that one pass over the lattice takes.
 PASS_BYTES = 400_000
@@ -31,6 +35,12 @@ PASS_BYTES = 400_000
 KNOWN_IDS = 2_000_000
 #: Bytes of text that are encoded at once.
 PART_BYTES = 2 << 20
+#: Units of more bytes are cut where no piece crosses.
+LONG_UNIT = 24
+#: Pieces thin out with their rank as words do: the weight of a piece is 1 / (its rank + this offset).
+RANK_OFFSET = 300
+#: Ids that are decoded at once.
+PART_IDS = 1 << 20
 NEVER = -np.inf
 
 ENCODED = ("ids array<int>, score double, alternatives array<struct<score: double, "
@@ -56,6 +66,10 @@ class Pieces:
         if any(b" " in text.lstrip(b" ") for text in self.by_text):
             raise ValueError("a piece has a space after another character")
         self.scores = np.array([read.get_score(i) for i in range(size)])
+        ranks = -self.scores[list(self.by_text.values())]
+        if (ranks == ranks.round()).all():
+            weights = 1 / (np.clip(-self.scores, 0, size) + RANK_OFFSET)
+            self.scores = np.log(weights / weights.sum())
         self.unknown = float(self.scores.min()) - 10
         begun = {text[:k]: -1 for text in self.by_text for k in range(1, len(text))} | self.by_text
         data, sizes = np.frombuffer(b"".join(begun), np.uint8), np.array(list(map(len, begun)))
@@ -64,6 +78,26 @@ class Pieces:
         self.longest = int(sizes.max())
         self.keys, self.ids = keys[order], np.array(list(begun.values()))[order]  # -1: only the start of pieces
 
+    def _begun(self, data: np.ndarray, rows: np.ndarray, begin: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows whose `size` bytes from `begin` on start a piece, and the piece's id if they are all of it, else -1."""
+        keys = hash_spans(data, begin, begin + size)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[at] == keys
+        return rows[found], self.ids[at[found]]
+
+    def free_places(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The places from each `begin` up to its `end` that neither a piece nor a character crosses."""
+        places, stops = ranges(begin, end - begin), np.repeat(end, end - begin)
+        free = (data[places] & 0xC0) != 0x80
+        reach, rows = places.copy(), np.flatnonzero(free)
+        for size in range(1, self.longest + 1):
+            rows = rows[places[rows] + size <= stops[rows]]
+            rows, ids = self._begun(data, rows, places[rows], size)
+            whole = rows[ids >= 0]
+            reach[whole] = places[whole] + size
+        free[1:] &= np.maximum.accumulate(reach)[:-1] <= places[1:]
+        return places[free]
+
     def best(self, data: np.ndarray, begin: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For units of one length: ids (in order), their counts, scores, and what the second best lacks."""
         n = len(begin)
@@ -79,10 +113,7 @@ class Pieces:
             starts = ~inside[i]
             rows = np.flatnonzero(starts)
             for size in range(1, min(length - i, self.longest) + 1):
-                keys = hash_spans(data, begin[rows] + i, begin[rows] + i + size)
-                at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                going = self.keys[at] == keys
-                rows, ids = rows[going], self.ids[at[going]]
+                rows, ids = self._begun(data, rows, begin[rows] + i, size)
                 if not len(rows):
                     break
                 whole, ids = rows[ids >= 0], ids[ids >= 0]
@@ -147,7 +178,8 @@ class Pieces:
             if place == 0:
                 ids = []
                 while path:
-                    ids, path = ids + path[0], path[1]
+                    ids += path[0]
+                    path = path[1]
                 found.append((behind, ids))
                 continue
             for i, score, ids in into[place]:
@@ -194,7 +226,7 @@ class Segmented:
         return np.searchsorted(self.hashes, hashes)[which]
 
 
-def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _units(texts: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Texts with a space before each; where their units begin and end, and the texts' bounds in these."""
     data, offsets = utf8(texts)
     sizes = np.diff(offsets)
@@ -205,12 +237,18 @@ def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     first[1:] &= ~space[:-1]
     first[starts] = True
     begin = np.flatnonzero(first)
-    return spaced, begin, np.append(begin[1:], len(spaced)), np.searchsorted(begin, np.append(starts, len(spaced)))
+    end = np.append(begin[1:], len(spaced))
+    long = end - begin > LONG_UNIT
+    if long.any():
+        first[pieces.free_places(spaced, begin[long], end[long])] = True
+        begin = np.flatnonzero(first)
+        end = np.append(begin[1:], len(spaced))
+    return spaced, begin, end, np.searchsorted(begin, np.append(starts, len(spaced)))
 
 
 def encode_batch(known: Segmented, texts: pa.Array, n: int) -> list[pa.Array]:
     """Best ids, their score and the n - 1 next best segmentations of every text."""
-    data, begin, end, bounds = _units(texts)
+    data, begin, end, bounds = _units(texts, known.pieces)
     unit = known.places(data, begin, end)
     counts, score, lack = known.counts[unit], known.scores[unit], known.lacks[unit]
     flat = known.ids[ranges(known.starts[unit], counts)]
@@ -271,7 +309,7 @@ def decode_texts(encoded: DataFrame, model: str, text_column: str = "text") -> D
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value)
-        for batch in batches:
+        for batch in (part for whole in batches for part in cut_batch(whole, whole.column("ids").offsets.to_numpy(), PART_IDS)):
             ids = batch.column("ids")
             known = ids.drop_null()
             texts = iter(decode_batch(pieces, pa.ListArray.from_arrays(known.offsets, known.values)))

@@ -75,15 +75,19 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]: at[-1]], at - at[0]
 
 
+def cut_batch(batch: pa.RecordBatch, offsets: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose rows, by their offsets, take at most so much, or one row that alone takes more."""
+    begin = 0
+    while begin < len(batch):
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + most, "right")) - 1)
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def in_parts(batches: Iterable[pa.RecordBatch], most: int = 6 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has at most so many bytes of text, or one row that alone has more."""
     for batch in batches:
-        _, offsets = utf8(batch.column(column))
-        begin = 0
-        while begin < len(batch):
-            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + most, "right")) - 1)
-            yield batch.slice(begin, end - begin)
-            begin = end
+        yield from cut_batch(batch, utf8(batch.column(column))[1], most)
 
 
 def split_words(texts: pa.Array, lower: bool) -> Words:

@@ -7,15 +7,17 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kpiflow.llm import language_model
-from kpiflow.llm.domain_mixing import mix_domains, repeat_documents
+from kpiflow.llm.domain_mixing import fit_rates, mix_domains, repeat_documents
 from kpiflow.llm.jaccard_join import similar_documents
 from kpiflow.llm.language_model import score_texts
 from kpiflow.llm.line_dedup import remove_repeated_lines
-from kpiflow.llm.piece_encoding import Pieces, decode_texts, default_model, encode_texts
+from kpiflow.llm.piece_encoding import (Pieces, Segmented, decode_batch, decode_texts, default_model, encode_batch,
+                                        encode_texts)
 from kpiflow.llm.quality_model import score_quality, train_quality_network
 from kpiflow.llm.substring_dedup import remove_repeated_passages
 
@@ -175,26 +177,56 @@ def test_pieces_round_trip_and_come_best_first(documents):
         assert scores == sorted(scores, reverse=True)
 
 
-def test_n_best_equals_all_segmentations():
+@pytest.fixture(scope="module")
+def pieces():
     with open(default_model(), "rb") as file:
-        pieces = Pieces(file.read())
-
-    def every(text):
-        if not text:
-            return [0.0]
-        out = []
-        for k in range(1, len(text) + 1):
-            piece = pieces.by_text.get(text[:k].encode())
-            if piece is not None or k == 1:
-                score = pieces.unknown if piece is None else pieces.scores[piece]
-                out += [score + rest for rest in every(text[k:])]
-        return out
+        return Pieces(file.read())
+
+
+def _segmentations(pieces, text):
+    """(score, ids) of every way to cut a text into pieces; characters without one are spelt in bytes."""
+    if not text:
+        return [(0.0, [])]
+    out = []
+    for k in range(1, len(text) + 1):
+        part = text[:k].encode()
+        piece = pieces.by_text.get(part)
+        if piece is not None or k == 1:
+            score = pieces.unknown if piece is None else pieces.scores[piece]
+            ids = pieces.byte_ids[list(part)].tolist() if piece is None else [piece]
+            out += [(score + rest, ids + more) for rest, more in _segmentations(pieces, text[k:])]
+    return out
 
+
+def test_n_best_equals_all_segmentations(pieces):
     for unit in (" thonst", "  a\nB", " \U0001F600x", " "):
-        want = sorted(every(unit), reverse=True)[:5]
+        want = sorted((s for s, _ in _segmentations(pieces, unit)), reverse=True)[:5]
         assert [s for s, _ in pieces.n_best(unit.encode(), 5)] == pytest.approx(want)
 
 
+def test_whole_texts_equal_all_segmentations(pieces):
+    texts = ["the cat  sat", "on a mat", "\u4e2d\u56fd\u4eba\u6c11\u5927\u5b66\u7684\u4e00\u4e2a\u5b66\u751f", "x\ny \U0001F600 z", ""]
+    ids, scores, others = (x.to_pylist() for x in encode_batch(Segmented(pieces), pa.array(texts), 3))
+    for text, own, score, more in zip(texts, ids, scores, others):
+        every = _segmentations(pieces, " " + text)
+        assert [score, *(m["score"] for m in more)] == pytest.approx(sorted((s for s, _ in every), reverse=True)[:3])
+        assert score == pytest.approx(max(s for s, i in every if i == own))
+
+
+def test_common_words_are_one_piece(pieces):
+    ids = encode_batch(Segmented(pieces), pa.array(["The committee was there"]), 1)[0].to_pylist()[0]
+    assert [pieces.texts[i] for i in ids] == [b" The", b" committee", b" was", b" there"]
+
+
+def test_long_texts_without_spaces_fall_into_short_units(pieces):
+    # Invented text: 60,000 characters in no order, and one that repeats a single letter.
+    rng = np.random.default_rng(1)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x5E00, 60_000))), "q" * 3_000]
+    known = Segmented(pieces)
+    ids = encode_batch(known, pa.array(texts), 2)[0]
+    assert decode_batch(pieces, ids) == texts and len(known.hashes) > 1_000
+
+
 def test_repeated_lines_go_but_for_the_first(spark):
     passage = "\n".join(f"passage line {i}" for i in range(40))
     rows = [(1, "start\n" + passage), (2, "other\nlines\n" + passage + "\nend"), (3, None), (4, ""), (5, "one line")]
@@ -233,6 +265,18 @@ def test_mix_reaches_its_targets(spark):
     assert repeat_documents(documents, mixed).select("doc_id").distinct().count() == 402
 
 
+def test_rates_reach_targets_of_overlapping_domains(spark):
+    rng = np.random.default_rng(3)
+    tokens, parts = rng.integers(1, 2_000, 3_000), rng.dirichlet([0.5] * 4, 3_000)
+    rows = [(int(t), *map(float, p)) for t, p in zip(tokens, parts)]
+    posteriors = spark.createDataFrame(rows, "tokens long, p0 double, p1 double, p2 double, p3 double")
+    for weights in ([0.4, 0.3, 0.2, 0.1], [0.1, 0.1, 0.2, 0.6]):
+        rated = fit_rates(posteriors, weights, 0.0).toPandas()
+        assert (rated["rate"] >= 0).all()
+        totals = (rated[["p0", "p1", "p2", "p3"]].mul(rated["rate"] * rated["tokens"], axis=0)).sum()
+        assert (totals / totals.sum()).tolist() == pytest.approx(weights, abs=0.001)
+
+
 def test_quality_of_held_out_texts(spark):
     # Invented texts: poor ones are full of symbols.
     def text(i):
