@@ -172,9 +172,9 @@ class Pieces:
         forward = [0.0] + [NEVER] * length
         for j in bounds[1:]:
             forward[j] = max(forward[i] + s for i, s, _ in into[j])
-        found, ahead, turn = [], [(-forward[length], 0, length, 0.0, None)], 0
+        found, ahead, turn = [], [(-forward[length], length, 0, 0.0, None)], 0
         while ahead and len(found) < n:
-            _, _, place, behind, path = heapq.heappop(ahead)
+            _, place, _, behind, path = heapq.heappop(ahead)
             if place == 0:
                 ids = []
                 while path:
@@ -184,8 +184,9 @@ class Pieces:
                 continue
             for i, score, ids in into[place]:
                 turn += 1
-                heapq.heappush(ahead, (-(forward[i] + score + behind), turn, i, score + behind, (ids, path)))
-        return found
+                total = round(forward[i] + score + behind, 6)  # of equal ones, that nearest to the start goes first
+                heapq.heappush(ahead, (-total, i, turn, score + behind, (ids, path)))
+        return sorted(found, key=lambda way: -way[0])
 
 
 class Segmented:
