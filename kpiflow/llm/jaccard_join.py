@@ -82,8 +82,8 @@ def _repeated(texts: DataFrame, size: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], ["cell", "n"])
 
     counted = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    found, cells = counted.toPandas(), np.zeros(SKETCH_CELLS, dtype=np.int64)
-    cells[found["cell"]] = found["n"]
+    found, cells = counted.toArrow(), np.zeros(SKETCH_CELLS, dtype=np.int64)
+    cells[found["cell"].to_numpy()] = found["n"].to_numpy()
     return cells
 
 
