@@ -56,9 +56,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     by round, so that chains shrink as fast as stars) and keeps the links between the
     nodes that are left, a constant share fewer each time. Counts and minima are
     pre-aggregated, so a node with very many links is no bottleneck.
+
+    Each round's tables are written and read again. A checkpoint would keep what Spark knows of their
+    partitioning, which multiplies with every join and after some rounds takes minutes to plan.
     """
     a, b = links.columns
-    edges = cut_lineage(links.select(F.col(a).alias("a"), F.col(b).alias("b"))
+    edges = stored(links.select(F.col(a).alias("a"), F.col(b).alias("b"))
                         .where("a <> b").distinct())
     if edges.isEmpty():
         return _no_labels(links.sparkSession)
@@ -70,8 +73,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 .select("a", F.when(F.struct(F.xxhash64("a", F.lit(turn)).alias("p"),
                                              F.col("a").alias("b")) < F.col("near"), F.col("a"))
                         .otherwise(F.col("near.b")).alias("to")))
-        step = cut_lineage(step)
-        edges = cut_lineage(
+        step = stored(step)
+        edges = stored(
             edges.join(step, "a").select(F.col("to").alias("x"), "b")
             .join(step.withColumnRenamed("a", "b"), "b")
             .select(F.least("x", "to").alias("a"), F.greatest("x", "to").alias("b"))
@@ -83,8 +86,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                       .select("id", F.coalesce("to", "root").alias("root")))
         turn += 1
         if turn % 4 == 0:  # a plan of all rounds would fill the driver
-            labels = cut_lineage(labels)
-    labels = cut_lineage(labels)
+            labels = stored(labels)
+    labels = stored(labels)
     least = labels.groupBy("root").agg(F.min("id").alias("component_id"))
     return labels.join(least, "root").select("id", "component_id")
 
