@@ -21,6 +21,8 @@ from kpiflow.llm.vectors import is_finite, matrix, unpack
 
 #: Vectors of a shard, of a tree's leaf, and queries that travel together.
 SHARD_ROWS, LEAF_ROWS, QUERY_ROWS = 16_384, 256, 4_096
+#: About so many queries search a shard in one task; further ones search a copy of it.
+TASK_QUERIES = 65_536
 
 
 def scaled_integers(rows: np.ndarray) -> np.ndarray:
@@ -94,8 +96,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, id_column:
     usable = vectors.where(is_finite(F.col(vector_column))).select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("v"),
         F.coalesce(is_query, F.lit(False)).alias("asks"))
-    size = usable.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width")).first()
+    size = usable.agg(F.count("*").alias("n"), F.count_if("asks").alias("asked"), F.max(F.size("v")).alias("width")).first()
     shards, width = -(-size["n"] // SHARD_ROWS) or 1, size["width"] or 0
+    turns = -(-size["asked"] // TASK_QUERIES) or 1
+
+    def copies(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def pack(rows_in_block: int):
         def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,26 +121,28 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, id_column:
 
     kind = "ids binary, rows binary"
     stored = (usable.select("id", "v").repartition(shards, "id").mapInPandas(pack(SHARD_ROWS), kind)
-              .select((F.spark_partition_id() % shards).alias("shard"), "ids", "rows"))
-    asked = (usable.where("asks").select("id", "v").repartition(-(-shards // 4), "id")
+              .select((F.spark_partition_id() % shards).alias("shard"), copies(turns).alias("turn"), "ids", "rows"))
+    asked = (usable.where("asks").select("id", "v").repartition(max(turns, -(-shards // 4)), "id")
              .mapInPandas(pack(QUERY_ROWS), kind)
-             .select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-                     F.col("ids").alias("query_ids"), F.col("rows").alias("queries")))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        built, tree = None, None
-        for batch in batches:
-            for row in batch.itertuples():
-                if row.ids != built:
-                    built, tree = row.ids, KdTree(np.frombuffer(row.ids, "i8"), unpack(row.rows, width))
-                found = list(tree.search(np.frombuffer(row.query_ids, "i8"), unpack(row.queries, width), k))
-                yield pd.DataFrame({"query_id": np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]),
-                                    "vec_id": np.concatenate([i for _, i, _ in found]),
-                                    "score": np.concatenate([s for _, _, s in found]).astype("i8")})
-
+             .select(copies(shards).alias("shard"), (F.spark_partition_id() % turns).alias("turn"), "ids", "rows"))
+
+    def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for block in vectors.itertuples():
+            tree = KdTree(np.frombuffer(block.ids, "i8"), unpack(block.rows, width))
+            for asking in queries.itertuples():
+                found += tree.search(np.frombuffer(asking.ids, "i8"), unpack(asking.rows, width), k)
+        if not found:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="i8")
+        return pd.DataFrame({"query_id": np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]),
+                             "vec_id": np.concatenate([i for _, i, _ in found]),
+                             "score": np.concatenate([s for _, _, s in found]).astype("i8")})
+
+    # Grouping shuffles both sides. A join would broadcast the queries, whose copies Spark's size estimate leaves out.
+    found = (stored.groupBy("shard", "turn").cogroup(asked.groupBy("shard", "turn"))
+             .applyInPandas(search, "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (stored.join(asked, "shard").mapInPandas(search, "query_id long, vec_id long, score long")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kpiflow.llm import warc
+from kpiflow.llm import vector_search, warc
 from kpiflow.llm.components import connected_components
 from kpiflow.llm.vector_dedup import near_duplicate_vectors
 from kpiflow.llm.vector_search import top_inner_products
@@ -57,6 +57,18 @@ def test_search_equals_a_full_sort(vectors):
     assert sorted(r for r in got if r[0] != 2050) == sorted(want)
 
 
+def test_search_never_broadcasts_the_queries(vectors):
+    found = top_inner_products(vectors[1], F.col("vec_id") % 50 == 0, 5)
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+
+
+def test_queries_searching_in_turns_find_the_same(vectors, monkeypatch):
+    want = top_inner_products(vectors[1], F.col("vec_id") % 50 == 0, 5).collect()
+    monkeypatch.setattr(vector_search, "TASK_QUERIES", 6)
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
+    assert sorted(top_inner_products(vectors[1], F.col("vec_id") % 50 == 0, 5).collect()) == sorted(want)
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3), (5, None)]
     got = {r["id"]: r["component_id"] for r in
