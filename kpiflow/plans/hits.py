@@ -104,10 +104,20 @@ def catalog_coverage_daily(spark: SparkSession, source_dir: str) -> DataFrame:
             .withColumn("coverage", (F.col("matched_hits") / F.col("hits")).cast("double")))
 
 
+def row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a whole row, NULLs and microseconds included: equal only for exact copies."""
+    exact = [F.unix_micros(n).alias(n) if kind == "timestamp" else F.col(n) for n, kind in df.dtypes]
+    return F.unhex(F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256))
+
+
 def duplicate_hit_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Redelivered hits per feed and day: extra rows per hit id and exact copies."""
+    """Redelivered hits per feed and day: extra rows per hit id and exact copies.
+
+    Rows are compared by digest, so that whole hits needn't be shuffled.
+    """
     hits = Tables(spark, source_dir).hits()
-    whole = hits.groupBy(*hits.columns).agg(F.count(F.lit(1)).alias("copies"))
+    whole = (hits.select("feed", "day_dt", "hit_id", row_digest(hits).alias("digest"))
+             .groupBy("feed", "day_dt", "hit_id", "digest").agg(F.count(F.lit(1)).alias("copies")))
     per_id = (whole.groupBy("feed", "day_dt", "hit_id")
               .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
     out = (per_id.groupBy("feed", "day_dt")
