@@ -1,8 +1,9 @@
 """Keep one row per key: the earliest (or latest) version by a time column.
 
 Implemented as a grouped minimum (maximum) over a struct that leads with the
-time column, so ties break deterministically on the remaining columns and no
-window sort over whole partitions is needed.
+time column, so ties break deterministically on the remaining columns. Rows go
+to their key's partition as they are read: most keys have one row, so sorting
+and combining them before the shuffle would save nothing and spill.
 """
 
 from __future__ import annotations
@@ -16,6 +17,6 @@ def first_by_time(df: DataFrame, key: str, time_col: str, latest: bool = False)
     others = [c for c in df.columns if c not in (key, time_col)]
     pick = F.max if latest else F.min
     packed = pick(F.struct(F.col(time_col), *[F.col(c) for c in others])).alias("_row")
-    out = df.groupBy(key).agg(packed)
+    out = df.repartition(key).groupBy(key).agg(packed)
     return out.select(key, *[F.col(f"_row.{c}").alias(c) for c in [time_col] + others]) \
               .select(*df.columns)
