@@ -55,12 +55,13 @@ def read_table_or_none(spark: SparkSession, path: str, schema: T.StructType) ->
     return df.select(*schema.fieldNames())
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_cols, rebalance: bool = True) -> None:
     """Replace exactly the partitions present in ``df``; others stay as they were.
 
     The rebalance hint lets adaptive execution group rows by partition value
     into evenly sized tasks, so each partition gets few files and a large
-    one is still split across tasks.
+    one is still split across tasks. Without ``rebalance`` every task writes
+    the rows it has, which saves a shuffle where all belong to one partition.
     """
     conf = df.sparkSession.conf
     # Streaming micro-batches run with adaptive execution off, which would
@@ -74,7 +75,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols) -> None:
     for k, v in overrides.items():
         conf.set(k, v)
     try:
-        (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+        dealt = df.hint("rebalance", *partition_cols) if rebalance else df
+        (dealt.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols).parquet(path))
     finally:

@@ -213,15 +213,13 @@ def run_late_hit_split(spark: SparkSession, hits_path: str, work_dir: str,
     late = delay_us > F.lit(int(max_hours * 3_600_000_000))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        try:
-            overwrite_partitions(
-                tagged.where(late).select("hit_id", "feed", "day_dt", "hit_ts", "received_ts",
-                                          (delay_us / F.lit(3_600_000_000.0)).alias("delay_hours"),
-                                          "batch_id"), quarantine, ["batch_id"])
-            overwrite_partitions(tagged.where(~late | late.isNull()), passed, ["batch_id"])
-        finally:
-            tagged.unpersist()
+        # The batch is read twice: keeping or shuffling all its hits would cost more than its files.
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        overwrite_partitions(
+            tagged.where(late).select("hit_id", "feed", "day_dt", "hit_ts", "received_ts",
+                                      (delay_us / F.lit(3_600_000_000.0)).alias("delay_hours"),
+                                      "batch_id"), quarantine, ["batch_id"])
+        overwrite_partitions(tagged.where(~late | late.isNull()), passed, ["batch_id"], rebalance=False)
 
     run_to_completion(_stream(spark, hits_path, max_files), step,
                       os.path.join(work_dir, "_checkpoint_late"), "append")
