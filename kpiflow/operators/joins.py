@@ -1,7 +1,9 @@
 """Joins of facts to dimensions and dated snapshots.
 
 Spark broadcasts a dimension whose size in bytes is below its threshold; beyond
-it the join shuffles on the key, and adaptive execution splits hot keys.
+it the join shuffles on the key. A large catalog is then hashed instead of
+sorted: a key with a large share of all hits is streamed past it, where a sort
+would hold all of these hits in one task's memory.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key:
 
 
 CATALOG_KEY = "_catalog_guid"
+#: Catalogs of more rows are too large to broadcast.
+LARGE_CATALOG = 100_000
 
 
 def catalog_side(catalog: DataFrame) -> DataFrame:
@@ -33,7 +37,10 @@ def attach_catalog(hits: DataFrame, catalog: DataFrame, keep_match_flag: bool =
     Hits that match nothing keep NULL catalog columns; a key with two catalog
     rows yields two rows. The hit's own ``video_guid`` is kept.
     """
-    joined = left_join_dimension(hits, catalog_side(catalog), "video_guid", CATALOG_KEY)
+    side = catalog_side(catalog)
+    if catalog.count() > LARGE_CATALOG:
+        side = side.hint("shuffle_hash")
+    joined = left_join_dimension(hits, side, "video_guid", CATALOG_KEY)
     if keep_match_flag:
         joined = joined.withColumn("matched", F.col(CATALOG_KEY).isNotNull())
     return joined.drop(CATALOG_KEY)
