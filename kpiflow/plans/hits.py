@@ -86,8 +86,10 @@ def catalog_duplicate_guids(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_videos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Video keys seen in hits that no catalog record carries, with traffic and day span."""
     t = Tables(spark, source_dir)
-    keys = t.catalog().where(F.col("video_guid").isNotNull()).select("video_guid").distinct()
-    return _hits_per_video(t.hits()).join(keys, "video_guid", "left_anti") \
+    keys = (t.catalog().where(F.col("video_guid").isNotNull())
+            .select("video_guid", F.lit(True).alias("known")).distinct())
+    # An anti join would move below the sums and sort all hits of a hot key in one task.
+    return _hits_per_video(t.hits()).join(keys, "video_guid", "left").where(F.col("known").isNull()) \
         .select("video_guid", "hits", "starts", "first_day", "last_day")
 
 
