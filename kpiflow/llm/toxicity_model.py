@@ -4,19 +4,25 @@ Words share a table of learned vectors by their hash. Filters of several widths
 vectors of neighbouring words; each filter's highest response in the whole text goes into one
 probability. A short insult so counts as much in a long text as in a short one. The probability
 comes from the text alone; the decision compares it with a threshold fitted to the text's language.
+
+All labelled texts are learnt from. They are dealt to shares, each of which trains the network
+further in a task of its own; after every round the shares' changes are averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
+from kpiflow.llm.components import likely_wanted
 from kpiflow.llm.quality_model import held_out_fold
 from kpiflow.llm.words import LOWER, in_parts, split_words, utf8
 
@@ -26,6 +32,12 @@ BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 16, 16, (1, 2, 3), 16
 GAP = max(WIDTHS) - 1
 #: Places that the filters see in one pass.
 PART = 1 << 16
+#: Labelled texts of a share, rounds of training, and the least steps of a share in a round.
+SHARE_ROWS, ROUNDS, LEAST_STEPS = 8_000, 5, 120
+#: Numbers that are added up together when shares are combined.
+SLICE = 1 << 14
+#: Steps of the scores at which thresholds are tried.
+SCORE_STEPS = 10_000
 
 #: Bytes as words see them: lower case, ASCII punctuation as white space.
 FOLDED = LOWER.copy()
@@ -61,6 +73,23 @@ class WordNetwork:
         self.shift = np.zeros(len(WIDTHS) * FILTERS, "f4")
         self.out = (rng.standard_normal(len(self.shift)) * 0.1).astype("f4")
         self.bias = np.zeros(1, "f4")
+        self.past = [np.full(w.shape[:1] if w is self.words else w.shape, 1e-6, "f4") for w in self.weights]
+
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [self.words, *self.filters, self.shift, self.out, self.bias]
+
+    @property
+    def state(self) -> np.ndarray:
+        """All that training changes, in one row of numbers."""
+        return np.concatenate([w.ravel() for w in [*self.weights, *self.past]])
+
+    def change(self, by: np.ndarray) -> None:
+        """Add to every number of the state."""
+        at = 0
+        for weight in [*self.weights, *self.past]:
+            weight += by[at: at + weight.size].reshape(weight.shape)
+            at += weight.size
 
     def responses(self, places: np.ndarray) -> np.ndarray:
         """Every filter at every place that has a full window after it; none within gaps."""
@@ -70,15 +99,19 @@ class WordNetwork:
         found[places[:count] == BUCKETS] = -np.inf
         return found
 
-    def peaks(self, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Each filter's highest response in every text, part by part."""
+    def peaks(self, places: np.ndarray, starts: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+        """Each filter's highest response in every text, part by part; `at` receives their places."""
         highest = np.full((len(starts), len(self.shift)), -np.inf, "f4")
         for begin in range(0, len(places) - GAP, PART):
             end = min(begin + PART, len(places) - GAP)
             first, last = np.searchsorted(starts, [begin, end - 1], "right")
             cuts = np.append(begin, starts[first:last]) - begin
-            part = np.maximum.reduceat(self.responses(places[begin: end + GAP]), cuts, axis=0)
+            found = self.responses(places[begin: end + GAP])
+            part = np.maximum.reduceat(found, cuts, axis=0)
             own = slice(first - 1, last)
+            if at is not None:
+                inside = np.array([found[a:b].argmax(axis=0) + a for a, b in zip(cuts, np.append(cuts[1:], len(found)))])
+                at[own] = np.where(part > highest[own], inside + begin, at[own])
             highest[own] = np.maximum(highest[own], part)
         return highest
 
@@ -91,40 +124,34 @@ class WordNetwork:
             return np.empty(0)
         return 1 / (1 + np.exp(-self.log_odds(self.peaks(*spaced(buckets, bounds))).astype("f8")))
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int = 600, batch: int = 64, rate: float = 0.08,
-            least_texts: int = 6, seed: int = 11) -> WordNetwork:
-        """Train on the words of texts by stochastic gradients, each scaled by those before it.
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, rates: tuple[float, float], least_steps: int = LEAST_STEPS,
+            batch: int = 64, seed: int = 11) -> WordNetwork:
+        """See every text once, or more often for the least steps, by stochastic gradients scaled by those before.
 
-        Words found in fewer than `least_texts` texts keep a vector of zeros, so none is learnt by heart.
+        The rate falls from the first to the second of `rates`. Words whose vector is zero aren't learnt.
         """
         rng = np.random.default_rng(seed)
-        self.words[np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=BUCKETS + 1) < least_texts] = 0
         learnt = self.words.any(axis=1)
-        weights = [self.words, *self.filters, self.shift, self.out, self.bias]
-        past = [np.full(w.shape[:1] if w is self.words else w.shape, 1e-6, "f4") for w in weights]
-        share = np.clip(labels.mean(), 0.01, 0.99)
-        self.bias[:] = np.log(share / (1 - share))
-        order = np.concatenate([rng.permutation(len(texts)) for _ in range(-(-steps * batch // len(texts)))])[: steps * batch]
+        count = max(len(texts), least_steps * batch)
+        order = np.concatenate([rng.permutation(len(texts)) for _ in range(-(-count // len(texts)))])[:count]
         for at in range(0, len(order), batch):
             rows = order[at: at + batch]
             bounds = np.cumsum([0, *(len(texts[i]) for i in rows)])
             places, starts = spaced(np.concatenate([texts[i] for i in rows]), bounds)
-            step = rate * (1 - at / len(order))
+            step = rates[0] + (rates[1] - rates[0]) * at / len(order)
             (which, first), *gradients = self.gradients(places, starts, labels[rows])
             which, first = which[learnt[which]], first[learnt[which]]
-            past[0][which] += (first ** 2).mean(axis=1)
-            self.words[which] -= step * first / np.sqrt(past[0][which])[:, None]
-            for weight, seen, gradient in zip(weights[1:], past[1:], gradients):
+            self.past[0][which] += (first ** 2).mean(axis=1)
+            self.words[which] -= step * first / np.sqrt(self.past[0][which])[:, None]
+            for weight, seen, gradient in zip(self.weights[1:], self.past[1:], gradients):
                 seen += gradient ** 2
                 weight -= step * gradient / np.sqrt(seen)
         return self
 
     def gradients(self, places: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> list:
         """Gradients of the mean log loss: of the word vectors in use, the filters and the last layer."""
-        found = self.responses(places)
-        peaks = np.maximum.reduceat(found, starts, axis=0)
-        ends = np.append(starts[1:], len(found))
-        at = np.array([found[a:b].argmax(axis=0) + a for a, b in zip(starts, ends)])
+        at = np.repeat(starts[:, None], len(self.shift), axis=1)
+        peaks = self.peaks(places, starts, at)
         features = np.maximum(peaks + self.shift, 0)
         error = (1 / (1 + np.exp(-self.log_odds(peaks))) - labels).astype("f4") / len(labels)
         back = np.where(features > 0, error[:, None] * self.out, 0)
@@ -143,18 +170,15 @@ class WordNetwork:
 
 @dataclass
 class ToxicityModel:
-    """The network, the log-odds that undo its sample's mix of labels, and the thresholds of decisions."""
+    """The network and the thresholds of decisions."""
 
     network: WordNetwork
-    offset: float = 0.0
     threshold: float = 0.5
     by_language: dict[str, float] = field(default_factory=dict)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each whole text is toxic; null texts count as empty."""
-        odds = self.network.score(*word_buckets(texts))
-        odds = np.log(odds + 1e-12) - np.log(1 - odds + 1e-12) + self.offset
-        return 1 / (1 + np.exp(-odds))
+        return self.network.score(*word_buckets(texts))
 
 
 def best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
@@ -168,61 +192,105 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return float((scores[order[best]] + below) / 2)
 
 
-def _labelled_words(documents: DataFrame, picked: DataFrame, most_bytes: int, language: str | None) -> pa.Table:
-    """Word numbers, label and language of the picked documents."""
+def _labelled_words(documents: DataFrame, known: DataFrame, language: str | None, shares: int) -> DataFrame:
+    """Word numbers, language and label of all labelled documents, a share in each partition; a quarter is spare."""
     lang = F.col(language).cast("string") if language else F.lit(None).cast("string")
-    rows = (documents.select("doc_id", "text", lang.alias("lang"))
-            .where(F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes).join(F.broadcast(picked), "doc_id")
-            .select("doc_id", "text", "lang", "label"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text", lang.alias("lang"))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             buckets, bounds = word_buckets(batch.column("text"))
-            lists = pa.ListArray.from_arrays(pa.array(bounds.astype("i4")), pa.array(buckets))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, batch.column("lang"), batch.column("label")],
-                                             ["doc_id", "words", "lang", "label"])
-
-    return rows.mapInArrow(words, "doc_id bigint, words array<int>, lang string, label double").toArrow().sort_by("doc_id")
-
-
-def train_toxicity_model(documents: DataFrame, labels: DataFrame, sample_rows: int = 8_000, most_bytes: int = 32_768,
-                         least_toxic: int = 20, language: str | None = "lang") -> ToxicityModel:
-    """Train on at most `sample_rows` labelled documents of up to `most_bytes`, half of them toxic if there are enough.
-
-    `labels` has doc_id and toxic (1 or 0; null counts as unlabelled). Documents are picked by a
-    hash of their ids. A quarter of them fits the thresholds instead of the network: one for all
-    languages, and one for each language with `least_toxic` toxic documents among them. The scores
-    are corrected for the share of toxic documents among all labels. Without labelled documents
-    the model stays untrained, at even odds.
+            buckets = buckets.astype("u2")
+            packed = pa.array([buckets[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), packed, batch.column("lang")], ["id", "words", "lang"])
+
+    coded = likely_wanted(texts, known).select("id", "text", "lang").mapInArrow(words, "id long, words binary, lang string")
+    return (coded.join(known, "id").withColumn("spare", F.pmod(F.xxhash64(F.lit("spare"), "id"), F.lit(4)) == 0)
+            .repartition(shares, "id").sortWithinPartitions(F.xxhash64("id"), "id", "words"))
+
+
+def _combined(rows: DataFrame, work: Callable[[list[np.ndarray], np.ndarray], np.ndarray], mean: bool) -> np.ndarray:
+    """Add up the numbers that `work` makes of each share's texts and labels; for a mean, of the shares that have one but 0."""
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [], []
+        for batch in batches:
+            texts += [np.frombuffer(w, "u2") for w in batch.column("words").to_pylist()]
+            labels += batch.column("label").to_pylist()
+        if texts:
+            made = work(texts, np.array(labels)).astype("f4")
+            parts = [made[at: at + SLICE].tobytes() for at in range(0, len(made), SLICE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
+                                             ["slice", "part"])
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        made = np.stack([np.frombuffer(p, "f4") for p in sorted(parts["part"])]).astype("f8")
+        total = made.sum(axis=0) / (np.maximum((made != 0).sum(axis=0), 1) if mean else 1)
+        return pd.DataFrame({"slice": parts["slice"].iloc[:1], "part": [total.astype("f4").tobytes()]})
+
+    kind = "slice int, part binary"
+    found = rows.select("words", "label").mapInArrow(make, kind).groupBy("slice").applyInPandas(add, kind).collect()
+    return np.concatenate([np.frombuffer(r["part"], "f4") for r in sorted(found)]) if found else np.zeros(1, "f4")
+
+
+def _fit_thresholds(model: ToxicityModel, spare: DataFrame, least_toxic: int) -> None:
+    """Thresholds from the scores of all spare texts, counted by language and step of the score."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.frombuffer(w, "u2") for w in batch.column("words").to_pylist()]
+            if own:
+                scores = model.network.score(np.concatenate(own), np.cumsum([0, *map(len, own)]))
+                yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array((scores * SCORE_STEPS).astype("i4")),
+                                                  batch.column("label")], ["lang", "step", "label"])
+
+    found = (spare.select("words", "lang", "label").mapInArrow(score, "lang string, step int, label double")
+             .groupBy("lang", "step").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
+             .orderBy("lang", "step").toPandas())
+
+    def best(rows: pd.DataFrame) -> float:
+        rows = rows.groupby("step", as_index=False)[["toxic", "n"]].sum()
+        return best_threshold(rows["step"].to_numpy() / SCORE_STEPS, (rows["toxic"] / rows["n"]).to_numpy(), rows["n"].to_numpy())
+
+    if found["toxic"].sum():
+        model.threshold = best(found)
+        model.by_language = {name: best(own) for name, own in found.groupby("lang") if own["toxic"].sum() >= least_toxic}
+
+
+def train_toxicity_model(documents: DataFrame, labels: DataFrame, least_toxic: int = 20, language: str | None = "lang",
+                         rate: float = 0.08, least_texts: int = 6) -> ToxicityModel:
+    """Train on all labelled documents, whole.
+
+    `labels` has doc_id and toxic (1 or 0; null counts as unlabelled). A quarter of the documents,
+    by a hash of their ids, fits the thresholds instead of the network: one for all languages, and
+    one for each language with `least_toxic` toxic documents among them. Words found in fewer than
+    `least_texts` texts keep a vector of zeros, so none is learnt by heart. Without labelled
+    documents of both kinds the model stays untrained, at even odds.
     """
-    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("double").alias("label"))
-    shares = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    picked = (known.where("label = 1").orderBy(*order).limit(sample_rows // 2)
-              .unionByName(known.where("label = 0").orderBy(*order).limit(sample_rows // 2)))
-    rows = _labelled_words(documents, picked, most_bytes, language)
-    truth = rows["label"].to_numpy()
+    known = labels.where("toxic is not null").select(F.col("doc_id").cast("long").alias("id"),
+                                                     F.col("toxic").cast("double").alias("label"))
+    rows = _labelled_words(documents, known, language, -(-known.count() // SHARE_ROWS) or 1).persist(StorageLevel.DISK_ONLY)
     model = ToxicityModel(WordNetwork())
-    toxic = truth.sum()
-    if not 0 < toxic < len(truth):
+    network = model.network
+    try:
+        learnt = rows.where("not spare")
+        share = learnt.agg(F.avg("label")).first()[0] or 0
+        if not 0 < share < 1:
+            return model
+        seen = _combined(learnt, lambda texts, _: np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=BUCKETS + 1),
+                         mean=False)
+        network.words[seen < least_texts] = 0
+        network.bias[:] = np.log(share / (1 - share))
+        for turn in range(ROUNDS):
+            rates = rate * (1 - turn / ROUNDS), rate * (1 - (turn + 1) / ROUNDS)
+
+            def train(texts: list[np.ndarray], found: np.ndarray) -> np.ndarray:
+                before = network.state
+                return network.fit(texts, found, rates, seed=turn).state - before
+
+            network.change(_combined(learnt, train, mean=True))
+        _fit_thresholds(model, rows.where("spare"), least_toxic)
         return model
-    texts = [np.asarray(w, "i4") for w in rows["words"].to_numpy()]
-    spare = np.random.default_rng(3).random(len(texts)) < 0.25
-    model.network.fit([w for w, s in zip(texts, spare) if not s], truth[~spare])
-    model.offset = float(np.log(shares[1.0] / shares[0.0]) - np.log(toxic / (len(truth) - toxic)))
-    if truth[spare].sum():
-        own = [w for w, s in zip(texts, spare) if s]
-        scores = model.network.score(np.concatenate(own), np.cumsum([0, *map(len, own)]))
-        odds = np.log(scores + 1e-12) - np.log(1 - scores + 1e-12) + model.offset
-        scores, found = 1 / (1 + np.exp(-odds)), truth[spare]
-        weights = np.where(found == 1, shares[1.0] / toxic, shares[0.0] / (len(truth) - toxic))
-        model.threshold = best_threshold(scores, found, weights)
-        spoken = np.array(rows["lang"].to_pylist(), dtype=object)[spare]
-        for name in {n for n in spoken if n is not None}:
-            these = spoken == name
-            if found[these].sum() >= least_toxic:
-                model.by_language[name] = best_threshold(scores[these], found[these], weights[these])
-    return model
+    finally:
+        rows.unpersist()
 
 
 def find_toxic_texts(documents: DataFrame, model: ToxicityModel, language: str | None = "lang", score: str = "toxicity",

@@ -43,6 +43,21 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert np.mean([(got[r[0]]["toxicity"] >= 0.3) == bool(r[5]) for r in rows]) > 0.97
 
 
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity_model, "SHARE_ROWS", 150)
+    rows = _invented(600, 3)
+    padding = " w7 w8" * 8_000  # over 32,768 bytes
+    documents = spark.createDataFrame([(r[0], r[1] + padding * (r[4] % 50 == 0), *r[2:5]) for r in rows], COLUMNS)
+    labels = spark.createDataFrame([(r[0], r[5]) for r in rows], "doc_id long, toxic int")
+    kept = labels.where(F.pmod(F.xxhash64(F.lit("spare"), "doc_id"), F.lit(4)) != 0).count()
+    known = labels.select(F.col("doc_id").alias("id"), F.col("toxic").cast("double").alias("label"))
+    shares = toxicity_model._labelled_words(documents, known, "lang", 4)
+    assert shares.count() == len(rows) and shares.where("not spare").count() == kept
+    model = train_toxicity_model(documents, labels)
+    got = {r["doc_id"]: r["toxicity"] for r in find_toxic_texts(documents, model).collect()}
+    assert np.mean([(got[r[0]] >= 0.3) == bool(r[5]) for r in rows]) > 0.97
+
+
 def test_odd_rows_long_texts_and_languages(spark, model):
     long = " ".join(["w7 w8"] * 200_000)
     rows = [(1, None, "en"), (2, "", None), (3, " \n", "xx"), (4, long, "en"), (5, long + " zorgnik", "fr"), (None, "Zorgnik", None),
