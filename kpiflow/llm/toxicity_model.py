@@ -6,7 +6,8 @@ probability. A short insult so counts as much in a long text as in a short one.
 comes from the text alone; the decision compares it with a threshold fitted to the text's language.
 
 All labelled texts are learnt from. They are dealt to shares, each of which trains the network
-further in a task of its own; after every round the shares' changes are averaged.
+further in a task of its own; after every round the shares' changes are averaged. How many shares
+there are depends on the labelled texts alone, never on how Spark deals out its rows.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
-from kpiflow.llm.components import likely_wanted
+from kpiflow.llm.components import cut_lineage, freed_shuffles, likely_wanted
 from kpiflow.llm.quality_model import held_out_fold
 from kpiflow.llm.words import LOWER, in_parts, split_words, utf8
 
@@ -204,13 +204,33 @@ def _labelled_words(documents: DataFrame, known: DataFrame, language: str | None
             packed = pa.array([buckets[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), packed, batch.column("lang")], ["id", "words", "lang"])
 
+    def with_labels(texts: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
+        return texts.merge(labels[["id", "label"]], on="id")
+
+    share = F.pmod(F.xxhash64(F.lit("share"), "id"), F.lit(shares)).cast("int").alias("share")
     coded = likely_wanted(texts, known).select("id", "text", "lang").mapInArrow(words, "id long, words binary, lang string")
-    return (coded.join(known, "id").withColumn("spare", F.pmod(F.xxhash64(F.lit("spare"), "id"), F.lit(4)) == 0)
-            .repartition(shares, "id").sortWithinPartitions(F.xxhash64("id"), "id", "words"))
+    dealt = [rows.where("id is not null").select("*", share).repartitionById(shares, "share").groupBy("share")
+             for rows in (coded, known)]
+    return (dealt[0].cogroup(dealt[1]).applyInPandas(with_labels, "id long, words binary, lang string, share int, label double")
+            .drop("share").withColumn("spare", F.pmod(F.xxhash64(F.lit("spare"), "id"), F.lit(4)) == 0)
+            .sortWithinPartitions(F.xxhash64("id"), "id", "words"))
+
+
+def shortened(numbers: np.ndarray) -> np.ndarray:
+    """The upper half of each four-byte number: its sign, its exponent and eight binary digits."""
+    return ((numbers.view("u4") + np.uint32(1 << 15)) >> np.uint32(16)).astype("u2")
+
+
+def lengthened(halves: np.ndarray) -> np.ndarray:
+    """Four-byte numbers from their upper halves."""
+    return (halves.astype("u4") << np.uint32(16)).view("f4")
 
 
 def _combined(rows: DataFrame, work: Callable[[list[np.ndarray], np.ndarray], np.ndarray], mean: bool) -> np.ndarray:
-    """Add up the numbers that `work` makes of each share's texts and labels; for a mean, of the shares that have one but 0."""
+    """Add up the numbers that `work` makes of each share's texts and labels; for a mean, of the shares that have one but 0.
+
+    For a mean, numbers travel shortened: rounding evens out, and every share sends the whole network each round.
+    """
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels = [], []
         for batch in batches:
@@ -218,17 +238,20 @@ def _combined(rows: DataFrame, work: Callable[[list[np.ndarray], np.ndarray], np
             labels += batch.column("label").to_pylist()
         if texts:
             made = work(texts, np.array(labels)).astype("f4")
+            made = shortened(made) if mean else made
             parts = [made[at: at + SLICE].tobytes() for at in range(0, len(made), SLICE)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
                                              ["slice", "part"])
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
-        made = np.stack([np.frombuffer(p, "f4") for p in sorted(parts["part"])]).astype("f8")
+        made = np.stack([lengthened(np.frombuffer(p, "u2")) if mean else np.frombuffer(p, "f4") for p in sorted(parts["part"])])
+        made = made.astype("f8")
         total = made.sum(axis=0) / (np.maximum((made != 0).sum(axis=0), 1) if mean else 1)
         return pd.DataFrame({"slice": parts["slice"].iloc[:1], "part": [total.astype("f4").tobytes()]})
 
     kind = "slice int, part binary"
-    found = rows.select("words", "label").mapInArrow(make, kind).groupBy("slice").applyInPandas(add, kind).collect()
+    with freed_shuffles(rows.sparkSession):
+        found = rows.select("words", "label").mapInArrow(make, kind).groupBy("slice").applyInPandas(add, kind).collect()
     return np.concatenate([np.frombuffer(r["part"], "f4") for r in sorted(found)]) if found else np.zeros(1, "f4")
 
 
@@ -267,30 +290,27 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, least_toxic: i
     """
     known = labels.where("toxic is not null").select(F.col("doc_id").cast("long").alias("id"),
                                                      F.col("toxic").cast("double").alias("label"))
-    rows = _labelled_words(documents, known, language, -(-known.count() // SHARE_ROWS) or 1).persist(StorageLevel.DISK_ONLY)
+    rows = cut_lineage(_labelled_words(documents, known, language, -(-known.count() // SHARE_ROWS) or 1))
     model = ToxicityModel(WordNetwork())
     network = model.network
-    try:
-        learnt = rows.where("not spare")
-        share = learnt.agg(F.avg("label")).first()[0] or 0
-        if not 0 < share < 1:
-            return model
-        seen = _combined(learnt, lambda texts, _: np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=BUCKETS + 1),
-                         mean=False)
-        network.words[seen < least_texts] = 0
-        network.bias[:] = np.log(share / (1 - share))
-        for turn in range(ROUNDS):
-            rates = rate * (1 - turn / ROUNDS), rate * (1 - (turn + 1) / ROUNDS)
-
-            def train(texts: list[np.ndarray], found: np.ndarray) -> np.ndarray:
-                before = network.state
-                return network.fit(texts, found, rates, seed=turn).state - before
-
-            network.change(_combined(learnt, train, mean=True))
-        _fit_thresholds(model, rows.where("spare"), least_toxic)
+    learnt = rows.where("not spare")
+    share = learnt.agg(F.avg("label")).first()[0] or 0
+    if not 0 < share < 1:
         return model
-    finally:
-        rows.unpersist()
+    seen = _combined(learnt, lambda texts, _: np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=BUCKETS + 1),
+                     mean=False)
+    network.words[seen < least_texts] = 0
+    network.bias[:] = np.log(share / (1 - share))
+    for turn in range(ROUNDS):
+        rates = rate * (1 - turn / ROUNDS), rate * (1 - (turn + 1) / ROUNDS)
+
+        def train(texts: list[np.ndarray], found: np.ndarray) -> np.ndarray:
+            before = network.state
+            return network.fit(texts, found, rates, seed=turn).state - before
+
+        network.change(_combined(learnt, train, mean=True))
+    _fit_thresholds(model, rows.where("spare"), least_toxic)
+    return model
 
 
 def find_toxic_texts(documents: DataFrame, model: ToxicityModel, language: str | None = "lang", score: str = "toxicity",

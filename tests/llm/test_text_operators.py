@@ -5,6 +5,8 @@ import hashlib
 import math
 import os
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kpiflow.llm import language_model
+from kpiflow.llm.components import cut_lineage, stored
 from kpiflow.llm.domain_mixing import fit_rates, mix_domains, repeat_documents
 from kpiflow.llm.jaccard_join import similar_documents
 from kpiflow.llm.language_model import score_texts
@@ -286,3 +289,19 @@ def test_quality_of_held_out_texts(spark):
     network = train_quality_network(documents, labels, steps=60)
     scores = {r["doc_id"]: r["quality_score"] for r in score_quality(documents, network).collect()}
     assert all((scores[i] > 0.5) == (i % 3 > 0) for i in range(200, 300)) and 0 <= scores[999] <= 1
+
+
+@pytest.mark.parametrize("keep", [cut_lineage, stored])
+def test_kept_tables_leave_no_shuffle_files(spark, keep):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*")}
+
+    before = files()
+    kept = keep(spark.range(1_000).repartition(3, "id"))
+    until = time.monotonic() + 10  # Spark deletes them in the background
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert kept.count() == 1_000

@@ -122,3 +122,11 @@ def test_gradients_match_differences():
         less = loss()
         weight[at] = before
         assert (more - less) / (2 * step) == pytest.approx(float(gradient[at]), abs=2e-3)
+
+
+def test_changes_travel_at_half_their_size():
+    numbers = np.random.default_rng(1).standard_normal(1_000).astype("f4") * np.float32(1e-6)
+    halves = toxicity_model.shortened(numbers)
+    assert halves.nbytes * 2 == numbers.nbytes
+    np.testing.assert_allclose(toxicity_model.lengthened(halves), numbers, rtol=2 ** -8)
+    assert not toxicity_model.lengthened(toxicity_model.shortened(np.zeros(3, "f4"))).any()
