@@ -140,6 +140,28 @@ def test_rare_words_score_alike_whether_workers_hold_them_or_not(spark, monkeypa
     assert scores() == pytest.approx(held, rel=1e-5)
 
 
+def test_only_numbers_of_rare_words_travel_with_texts(spark, monkeypatch):
+    # Made-up texts; one row comes twice, and one id has two texts.
+    rows = [(i, " ".join(BASE[(i * k) % 60] for k in range(1, 9))) for i in range(1, 20)]
+    documents = spark.createDataFrame([*rows, rows[3], (4, "other words"), (None, rows[5][1])], "doc_id long, text string")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    kept, own_stored = [], language_model.stored
+
+    def stored(frame):
+        kept.append(own_stored(frame))
+        return kept[-1]
+
+    def scores():
+        scored = score_texts(documents, F.lit(False), vocabulary, rounds=0).collect()
+        return sorted((r["doc_id"] or -1, r["n_tokens"], r["n_known"], round(r["base_score"], 6)) for r in scored)
+
+    held = scores()
+    monkeypatch.setattr(language_model, "LEAST_SHARE", 0.05)
+    monkeypatch.setattr(language_model, "stored", stored)
+    assert scores() == held
+    assert dict(kept[-1].dtypes)["rare"] == "array<int>" and kept[-1].where("size(rare) > 0").count() == len(held)
+
+
 def test_rare_subwords_are_told_apart_in_the_context(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(vocabulary, "rb") as file:
