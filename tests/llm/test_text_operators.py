@@ -6,7 +6,9 @@ import math
 import os
 import re
 import time
+import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -193,6 +195,25 @@ def test_model_trains_on_all_of_a_long_text(spark, monkeypatch):
     assert moved[tables.rank[ids]].all()
 
 
+def test_memory_for_scoring_does_not_grow_with_the_batch():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    size, common, none = language_model.Subwords(ranks).size + 1, language_model.COMMON, (np.empty(0, "u8"), np.empty(0, "i8"))
+    even = np.full(common, 1 / common, "f4")
+    tables = language_model.Tables(np.minimum(np.arange(size), common - 1), even, np.ones(size, "f4"),
+                                   np.tile(even, (common, 1)), np.full(common, 0.5, "f4"), none, none)
+    texts = [" ".join(f"{i * k % 9973}" for k in range(1, 5_000)) for i in range(1, 160)]  # made-up words
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "held_out": [False] * len(texts), "text": texts,
+                                        "rare": pa.nulls(len(texts), pa.list_(pa.int32()))})
+    score = language_model._score(SimpleNamespace(value=tables), SimpleNamespace(value=ranks),
+                                  language_model.AttentionModel(), 10)
+    tracemalloc.start()
+    scored = sum(map(len, score(iter([batch]))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored == len(texts) and peak < 160e6, peak
+
+
 def test_pieces_round_trip_and_come_best_first(documents):
     encoded = encode_texts(documents, default_model(), n=3)
     back = {r["doc_id"]: r["text"] for r in decode_texts(encoded, default_model()).collect()}
