@@ -15,7 +15,7 @@ from kpiflow.functions.dates import (month_end_date, month_first_day, month_id,
 from kpiflow.functions.text import iso_date_or_null
 from kpiflow.operators.asof import latest_on_or_before
 from kpiflow.plans.pipeline import FEED_SCOPES, rule_rows
-from kpiflow.session import new_work_dir
+from kpiflow.session import checkpoint_root, new_work_dir
 from kpiflow.sources.tables import Tables
 
 DEFAULT_RUN_DATE = "2025-01-01"
@@ -133,6 +133,12 @@ def _partner_sums(rows: DataFrame, keys) -> DataFrame:
         (F.sum("total_sec") / F.lit(60.0)).cast("double").alias("total_min"))
 
 
+def _kept(sums: DataFrame) -> DataFrame:
+    """Partner sums worked out once: both the snapshot lookup and the naming read them."""
+    checkpoint_root(sums.sparkSession)
+    return sums.checkpoint()
+
+
 def name_daily_partners(daily: DataFrame, archive: DataFrame) -> DataFrame:
     """Daily partner sums with each partner's name and type in the snapshot of that day."""
     snaps = latest_on_or_before(daily.select("day_dt"), "day_dt", snapshot_dates(archive), "snapshot_date")
@@ -145,13 +151,14 @@ def daily_partner_network_kpi(spark: SparkSession, source_dir: str) -> DataFrame
     """Daily streams per partner, named by the snapshot in force on that day."""
     t = Tables(spark, source_dir)
     rows = rule_rows(t, FEED_SCOPES).withColumn("partner", F.col("partner").cast("string"))
-    return name_daily_partners(_partner_sums(rows, ["day_dt", "partner"]), t.archive())
+    return name_daily_partners(_kept(_partner_sums(rows, ["day_dt", "partner"])), t.archive())
+
 
 def monthly_partner_table(tables: Tables, start_month: int | None = None,
                           end_month: int | None = None) -> DataFrame:
     """Per month and partner: streams and minutes named by the start-of-month snapshot.
 
-    All months are computed in one plan; the snapshot lookup runs once per
+    The hits of all months are summed in one job; the snapshot lookup runs once per
     month over the distinct month ids.
     """
     rows = (rule_rows(tables, FEED_SCOPES)
@@ -162,7 +169,7 @@ def monthly_partner_table(tables: Tables, start_month: int | None = None,
         rows = rows.where(F.col("day_dt") >= F.lit(month_start_date(start_month)))
     if end_month is not None:
         rows = rows.where(F.col("day_dt") <= F.lit(month_end_date(end_month)))
-    monthly = _partner_sums(rows, ["month_id", "partner"])
+    monthly = _kept(_partner_sums(rows, ["month_id", "partner"]))
     snaps = month_snapshots(monthly.select("month_id").distinct(), tables.archive())
     named = _name_partners(monthly.join(snaps, "month_id", "left"), "snapshot_date",
                            tables.archive())

@@ -7,7 +7,7 @@ import io
 from table_compare import data_root
 from pyspark.sql import functions as F
 
-from kpiflow.plans import daily
+from kpiflow.plans import daily, network
 from kpiflow.plans.pipeline import FEED_SCOPES, daily_kpi_from_rows, rule_rows
 from kpiflow.sources.tables import Tables
 
@@ -51,3 +51,10 @@ def test_catalog_shuffle_path_when_over_the_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_partner_reports_read_the_hits_once(spark):
+    src = f"{data_root()}/sf0.01"
+    for named in (network.prior_month_partner_report(Tables(spark, src)), network.daily_partner_network_kpi(spark, src)):
+        assert "video_hits" not in _plan(named)  # the sums are worked out before names are looked up
+        assert named.count()
